@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwise.plans import climate
-from stationwise.sources.sinks import write_text
+from pyspark.sql import functions as F
+
+from stationwise.plans import climate, forecast, models
+from stationwise.sources.sinks import write_single_file, write_text
 from stationwise.sources.tables import (
-    read_precipitation, read_region_stations, read_temperature,
+    read_precipitation, read_region_stations, read_stations, read_targets, read_temperature,
 )
 
 
@@ -23,6 +25,13 @@ def _report(df: DataFrame, output: str | None) -> DataFrame:
     return df
 
 
+def _forecast_file(df: DataFrame, output: str | None, order=None) -> DataFrame:
+    order = order or ["target_id", F.desc("hour")]
+    if output:
+        write_single_file(df, output, order)
+    return df.orderBy(*order)
+
+
 # Yearly extremes
 
 def yearly_max_temperature(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -106,3 +115,98 @@ def regional_monthly_precipitation_joined(spark: SparkSession, tables_dir: str,
     return _report(climate.regional_monthly_precipitation(
         read_precipitation(spark, tables_dir), read_region_stations(spark, tables_dir), region_name,
         count_repeated_listings=True), output)
+
+
+# Forecasts
+
+def _forecast_inputs(spark: SparkSession, tables_dir: str):
+    return (read_temperature(spark, tables_dir), read_stations(spark, tables_dir),
+            read_targets(spark, tables_dir))
+
+
+def forecast_kernel_sum(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Each target's temperature at hours 24..4 as a kernel-weighted mean, the three kernels added."""
+    return _forecast_file(forecast.kernel_forecast(*_forecast_inputs(spark, tables_dir), kernel="sum"), output)
+
+
+def forecast_kernel_product(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Each target's temperature at hours 24..4 as a kernel-weighted mean, the three kernels multiplied."""
+    return _forecast_file(forecast.kernel_forecast(*_forecast_inputs(spark, tables_dir), kernel="product"), output)
+
+
+def forecast_kernels_sampled(spark: SparkSession, tables_dir: str, fraction: float = 0.05,
+                             seed: int | None = None) -> DataFrame:
+    """Both kernel forecasts from a Bernoulli sample of the readings (unseeded by default)."""
+    temps, stations, targets = _forecast_inputs(spark, tables_dir)
+    from stationwise.operators.sampling import sample_random
+    preds = forecast.kernel_forecasts(forecast.hourly_readings(sample_random(temps, fraction, seed), stations),
+                                      targets)
+    rows = preds.select(F.explode(F.array(
+        F.struct(F.lit("kernel_sum").alias("method"), F.col("pred_sum").alias("prediction")),
+        F.struct(F.lit("kernel_product").alias("method"), F.col("pred_product").alias("prediction")))).alias("m"),
+        "target_id", "hour")
+    return rows.select("m.method", "target_id", "hour", forecast.time_label("hour").alias("time_label"),
+                       "m.prediction").orderBy("method", "target_id", F.desc("hour"))
+
+
+def forecast_decision_tree(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Each target's temperature at hours 24..4 from a regression tree trained on earlier readings."""
+    return _forecast_file(models.tree_forecast(*_forecast_inputs(spark, tables_dir), method="decision_tree"), output)
+
+
+def forecast_random_forest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Each target's temperature at hours 24..4 from a five-tree regression forest."""
+    return _forecast_file(models.tree_forecast(*_forecast_inputs(spark, tables_dir), method="random_forest"), output)
+
+
+def forecast_all_methods(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """All four forecasts of every target and hour in one table, tagged by method."""
+    temps, stations, targets = _forecast_inputs(spark, tables_dir)
+    kern = forecast.kernel_forecasts(forecast.hourly_readings(temps, stations), targets)
+    parts = [kern.select(F.lit("kernel_sum").alias("method"), "target_id", "hour",
+                         forecast.time_label("hour").alias("time_label"), F.col("pred_sum").alias("prediction")),
+             kern.select(F.lit("kernel_product").alias("method"), "target_id", "hour",
+                         forecast.time_label("hour").alias("time_label"),
+                         F.col("pred_product").alias("prediction"))]
+    for method in ("decision_tree", "random_forest"):
+        parts.append(models.tree_forecast(temps, stations, targets, method=method)
+                     .select(F.lit(method).alias("method"), "target_id", "hour", "time_label", "prediction"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return _forecast_file(out, output, ["method", "target_id", F.desc("hour")])
+
+
+def forecast_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every forecast target expanded into its eleven forecast hours, 24 down to 4."""
+    return forecast.forecast_grid(read_targets(spark, tables_dir))
+
+
+def station_target_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Great-circle distance and Gaussian place weight from every station to every target."""
+    return forecast.station_target_distances(read_stations(spark, tables_dir), read_targets(spark, tables_dir))
+
+
+def nearest_stations_to_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five stations nearest to each forecast target."""
+    return forecast.nearest_stations(read_stations(spark, tables_dir), read_targets(spark, tables_dir))
+
+
+def season_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circular day distance and season weight of every observation date before each target date."""
+    return forecast.season_weights(read_temperature(spark, tables_dir), read_targets(spark, tables_dir))
+
+
+def forecast_kernel_bandwidth_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both kernel forecasts of every target and hour under 27 bandwidth settings."""
+    return forecast.bandwidth_sweep(*_forecast_inputs(spark, tables_dir))
+
+
+def forecast_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled feature rows of every reading before 2013-07-04."""
+    return models.training_set(read_temperature(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def forecast_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE on 2013 readings of tree and forest trained on earlier years, against the training mean."""
+    return models.holdout_error(read_temperature(spark, tables_dir), read_stations(spark, tables_dir))
