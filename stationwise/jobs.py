@@ -9,10 +9,10 @@ rows there as headerless ``;``-separated text, failing if the folder exists.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
-from stationwise.plans import climate, forecast, models
+from stationwise.operators.sampling import sample_hash, sample_random
+from stationwise.plans import climate, forecast, models, precipitation, profiles, quality, sketches
 from stationwise.sources.sinks import write_single_file, write_text
 from stationwise.sources.tables import (
     read_precipitation, read_region_stations, read_stations, read_targets, read_temperature,
@@ -138,7 +138,6 @@ def forecast_kernels_sampled(spark: SparkSession, tables_dir: str, fraction: flo
                              seed: int | None = None) -> DataFrame:
     """Both kernel forecasts from a Bernoulli sample of the readings (unseeded by default)."""
     temps, stations, targets = _forecast_inputs(spark, tables_dir)
-    from stationwise.operators.sampling import sample_random
     preds = forecast.kernel_forecasts(forecast.hourly_readings(sample_random(temps, fraction, seed), stations),
                                       targets)
     rows = preds.select(F.explode(F.array(
@@ -210,3 +209,157 @@ def forecast_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE on 2013 readings of tree and forest trained on earlier years, against the training mean."""
     return models.holdout_error(read_temperature(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+# Precipitation totals
+
+def daily_precipitation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precipitation total of every station on every day it reported."""
+    return precipitation.daily_precipitation_totals(read_precipitation(spark, tables_dir))
+
+
+def monthly_precipitation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precipitation total of every station in every month it reported."""
+    return precipitation.monthly_precipitation_totals(read_precipitation(spark, tables_dir))
+
+
+def wettest_day_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's day with its largest precipitation total."""
+    return precipitation.wettest_day_per_station(read_precipitation(spark, tables_dir))
+
+
+def all_regions_monthly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional monthly precipitation for every region at once, 1993-2016."""
+    return precipitation.all_regions_monthly_precipitation(read_precipitation(spark, tables_dir),
+                                                           read_region_stations(spark, tables_dir))
+
+
+def regional_yearly_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean yearly precipitation total over each region's reporting stations."""
+    return precipitation.regional_yearly_precipitation(read_precipitation(spark, tables_dir),
+                                                       read_region_stations(spark, tables_dir))
+
+
+def station_daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily lowest and highest temperature with the precipitation total, per station."""
+    return precipitation.station_daily_weather(read_temperature(spark, tables_dir),
+                                               read_precipitation(spark, tables_dir))
+
+
+# Temperature profiles
+
+def readings_calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every temperature reading with its calendar parts and hour split out."""
+    return profiles.readings_calendar_columns(read_temperature(spark, tables_dir))
+
+
+def station_monthly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's mean temperature for each calendar month over all years."""
+    return profiles.station_monthly_climatology(read_temperature(spark, tables_dir))
+
+
+def station_yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year: readings, reporting days, lowest, highest and mean temperature."""
+    return profiles.station_yearly_summary(read_temperature(spark, tables_dir))
+
+
+def monthly_temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station-month's mean temperature against the station's usual level for that month."""
+    return profiles.monthly_temperature_anomaly(read_temperature(spark, tables_dir))
+
+
+def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's mean temperature by hour of day."""
+    return profiles.hour_of_day_profile(read_temperature(spark, tables_dir))
+
+
+def regional_yearly_temperature_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest and lowest temperature of each region in each year."""
+    return profiles.regional_yearly_temperature_extremes(read_temperature(spark, tables_dir),
+                                                         read_region_stations(spark, tables_dir))
+
+
+def regional_monthly_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean over a region's reporting stations of their monthly mean temperatures."""
+    return profiles.regional_monthly_mean_temperature(read_temperature(spark, tables_dir),
+                                                      read_region_stations(spark, tables_dir))
+
+
+# Data quality and clean views
+
+def distinct_temperature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature readings with exact repeated rows removed."""
+    return quality.distinct_readings(read_temperature(spark, tables_dir))
+
+
+def latest_temperature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per reading key, keeping the most recently landed correction."""
+    return quality.latest_readings(read_temperature(spark, tables_dir))
+
+
+def yearly_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reading table and year, rows by quality flag and missing values."""
+    return quality.yearly_quality_counts(read_temperature(spark, tables_dir), read_precipitation(spark, tables_dir))
+
+
+def landing_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day, readings that arrived and how many of them were late."""
+    return quality.landing_lag_profile(read_temperature(spark, tables_dir), read_precipitation(spark, tables_dir))
+
+
+def check_station_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station ids listed more than once in the register, and whether the copies agree."""
+    return quality.check_station_register(read_stations(spark, tables_dir))
+
+
+def readings_without_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station ids that report readings but have no row in the station register."""
+    return quality.readings_without_station(read_temperature(spark, tables_dir),
+                                            read_precipitation(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def check_region_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region listings that are repeated or name no known station."""
+    return quality.check_region_lists(read_region_stations(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def station_data_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Span, volume, missing values, repeats and late rows of each station's temperature record."""
+    return quality.station_data_coverage(read_temperature(spark, tables_dir))
+
+
+# Sketches and samples
+
+def approx_monthly_station_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reporting stations per month."""
+    return sketches.approx_monthly_station_count(read_temperature(spark, tables_dir))
+
+
+def approx_yearly_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct station-days with a reading per year."""
+    return sketches.approx_yearly_station_days(read_temperature(spark, tables_dir))
+
+
+def approx_monthly_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of temperature per month."""
+    return sketches.approx_monthly_temperature_quantiles(read_temperature(spark, tables_dir))
+
+
+def approx_daily_precipitation_p99(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 99th percentile of each station's daily precipitation totals."""
+    return sketches.approx_daily_precipitation_p99(read_precipitation(spark, tables_dir))
+
+
+def approx_top_stations_by_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations holding a large share of all temperature rows, with their row counts."""
+    return sketches.top_stations_by_readings(read_temperature(spark, tables_dir))
+
+
+def sample_readings_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible 5% sample of temperature readings chosen by an MD5 hash with seed 42."""
+    return sample_hash(read_temperature(spark, tables_dir), 0.05, 42)
+
+
+def sample_readings_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded 5% Bernoulli sample of temperature readings."""
+    return sample_random(read_temperature(spark, tables_dir), 0.05, 42)
