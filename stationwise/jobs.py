@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwise.operators.sampling import sample_hash, sample_random
-from stationwise.plans import climate, forecast, models, precipitation, profiles, quality, sketches
+from stationwise.config import fresh_folder
+from stationwise.plans import climate, forecast, ingest, models, precipitation, profiles, quality, sketches
+from stationwise.sources.landed import parse_lines, quarantine
 from stationwise.sources.sinks import write_single_file, write_text
 from stationwise.sources.tables import (
-    read_precipitation, read_region_stations, read_stations, read_targets, read_temperature,
+    read_precipitation, read_raw_lines, read_region_stations, read_stations, read_targets, read_temperature,
 )
 
 
@@ -363,3 +365,39 @@ def sample_readings_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_readings_random(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A seeded 5% Bernoulli sample of temperature readings."""
     return sample_random(read_temperature(spark, tables_dir), 0.05, 42)
+
+
+# Landed text lines
+
+def parse_temperature_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed temperature readings from the well-formed landed temperature lines."""
+    return parse_lines(read_raw_lines(spark, tables_dir), "temperature", strict=strict)
+
+
+def parse_precipitation_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed precipitation readings from the well-formed landed precipitation lines."""
+    return parse_lines(read_raw_lines(spark, tables_dir), "precipitation", strict=strict)
+
+
+def parse_station_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Station ids with coordinates from the well-formed landed register lines."""
+    return parse_lines(read_raw_lines(spark, tables_dir), "stations", strict=strict)
+
+
+def parse_region_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Station ids with their region from the landed region-membership lines."""
+    return parse_lines(read_raw_lines(spark, tables_dir), "regions", strict=strict)
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line that fails its file's format, with the first reason it fails."""
+    return quarantine(read_raw_lines(spark, tables_dir))
+
+
+def ingest_landed_lines(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Load the landed lines into typed and quarantine tables under ``output_root``; counts per file.
+
+    Without ``output_root`` the tables go to a new folder under the session's checkpoint folder.
+    """
+    root = output_root or fresh_folder(spark, "ingest")
+    return ingest.ingest_lines(spark, read_raw_lines(spark, tables_dir), root)
