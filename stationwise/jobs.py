@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from stationwise.operators.sampling import sample_hash, sample_random
 from stationwise.config import fresh_folder
-from stationwise.plans import climate, forecast, ingest, models, precipitation, profiles, quality, sketches
+from stationwise.plans import (
+    climate, forecast, ingest, merge, models, precipitation, profiles, quality, reports, sketches,
+)
 from stationwise.sources.landed import parse_lines, quarantine
 from stationwise.sources.sinks import write_single_file, write_text
 from stationwise.sources.tables import (
@@ -401,3 +403,23 @@ def ingest_landed_lines(spark: SparkSession, tables_dir: str, output_root: str |
     """
     root = output_root or fresh_folder(spark, "ingest")
     return ingest.ingest_lines(spark, read_raw_lines(spark, tables_dir), root)
+
+
+# Maintained tables
+
+def incremental_merge_temperature(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+                                  days_per_commit: int = 1, max_commits: int | None = None) -> DataFrame:
+    """Merge the temperature readings' landing days, oldest first, into a keyed current-readings
+    table at ``table_dir`` (resuming after its last committed day) and return the table."""
+    table_dir = table_dir or fresh_folder(spark, "current_temperature")
+    merge.merge_landing_days(spark, read_temperature(spark, tables_dir), table_dir, days_per_commit, max_commits)
+    return merge.read_current_table(spark, table_dir)
+
+
+def run_climate_reports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the seven climate reports into their own folders under ``output_root``, skipping
+    reports already written; return the rows written per report."""
+    root = output_root or fresh_folder(spark, "climate_reports")
+    return reports.run_climate_reports(spark, read_temperature(spark, tables_dir),
+                                       read_precipitation(spark, tables_dir),
+                                       read_region_stations(spark, tables_dir), root)

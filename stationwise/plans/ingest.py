@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwise import schemas
-from stationwise.sources.landed import classify_lines, parse_lines, quarantine
+from stationwise.sources.landed import CLASSIFIED_LINES_SQL, classify_lines, parse_lines, quarantine
 from stationwise.sources.sinks import list_names, rename
 
 TYPED_TABLES = {
@@ -81,3 +81,11 @@ def stored_line_counts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL: lines, parsed lines and quarantined lines per landed file.
+INGEST_LANDED_LINES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT source_file, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_quarantined
+FROM r GROUP BY source_file
+"""

@@ -137,7 +137,7 @@ def quarantine(raw: DataFrame, classified: bool = False) -> DataFrame:
 
 
 # Reference SQL: the same rules over the raw_lines table.
-_CLASSIFIED_SQL = r"""
+CLASSIFIED_LINES_SQL = r"""
 WITH b AS (SELECT *, CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS b0
            FROM raw_lines),
 c AS (SELECT *, string_split(text, ';') AS f, len(string_split(text, ';')) AS n
@@ -163,28 +163,28 @@ r AS (SELECT *, CASE
   ELSE 'unknown_file' END AS reason
   FROM c)"""
 
-PARSE_TEMPERATURE_LINES_SQL = _CLASSIFIED_SQL + """
+PARSE_TEMPERATURE_LINES_SQL = CLASSIFIED_LINES_SQL + """
 SELECT line_id, f[1] AS station, CAST(try_strptime(f[2], '%Y-%m-%d') AS DATE) AS obs_date,
        CAST(substr(f[3], 1, 2) AS INTEGER) AS obs_hour, CAST(trim(f[4]) AS DOUBLE) AS temp
 FROM r WHERE source_file = 'temperature-readings.csv' AND reason IS NULL
 """
 
-PARSE_PRECIPITATION_LINES_SQL = _CLASSIFIED_SQL + """
+PARSE_PRECIPITATION_LINES_SQL = CLASSIFIED_LINES_SQL + """
 SELECT line_id, f[1] AS station, CAST(try_strptime(f[2], '%Y-%m-%d') AS DATE) AS obs_date,
        CAST(trim(f[4]) AS DOUBLE) AS prec
 FROM r WHERE source_file = 'precipitation-readings.csv' AND reason IS NULL
 """
 
-PARSE_STATION_LINES_SQL = _CLASSIFIED_SQL + """
+PARSE_STATION_LINES_SQL = CLASSIFIED_LINES_SQL + """
 SELECT line_id, f[1] AS station, CAST(trim(f[4]) AS DOUBLE) AS lat, CAST(trim(f[5]) AS DOUBLE) AS lon
 FROM r WHERE source_file = 'stations.csv' AND reason IS NULL
 """
 
-PARSE_REGION_LINES_SQL = _CLASSIFIED_SQL + """
+PARSE_REGION_LINES_SQL = CLASSIFIED_LINES_SQL + """
 SELECT line_id, f[1] AS station, f[2] AS region_name
 FROM r WHERE source_file = 'stations-region.csv' AND reason IS NULL
 """
 
-QUARANTINE_MALFORMED_LINES_SQL = _CLASSIFIED_SQL + """
+QUARANTINE_MALFORMED_LINES_SQL = CLASSIFIED_LINES_SQL + """
 SELECT line_id, source_file, reason, line FROM r WHERE reason IS NOT NULL
 """
