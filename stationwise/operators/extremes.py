@@ -2,9 +2,11 @@
 
 Both operators first reduce the readings to one value per group with a partial
 hash aggregation, then join that small table back to the readings. The join
-side is broadcast only after its size is checked (it has one row per group,
-such as one per year); otherwise it is a shuffle join. No group's rows are
-ever gathered into one task, so a hot year or station does not overload it.
+side has one row per group. It is broadcast when the caller proves a bound on
+the number of groups (a year range of N years has at most N); otherwise
+adaptive execution measures it and picks a broadcast or a shuffle join. No
+group's rows are ever gathered into one task, so a hot year or station does
+not overload it.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.config import MAX_BROADCAST_ROWS, fits_broadcast
+from stationwise.config import MAX_BROADCAST_ROWS
 
 
 def _extreme(col: str, which: str):
@@ -23,27 +25,26 @@ def _extreme(col: str, which: str):
     raise ValueError(f"which must be 'max' or 'min', not {which!r}")
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def rows_at_extreme(df: DataFrame, keys: list[str], col: str, which: str = "max",
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Every row whose ``col`` equals its group's extreme; ties and repeats each give a row."""
+                    max_groups: int | None = None) -> DataFrame:
+    """Every row whose ``col`` equals its group's extreme; ties and repeats each give a row.
+
+    ``max_groups`` is a proven upper bound on the number of groups, if known.
+    """
     renamed = [f"__key{i}" for i in range(len(keys))]
     best = (df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)])
               .agg(_extreme(col, which).alias("__extreme")))
-    best = _maybe_broadcast(best, max_broadcast_rows)
+    if max_groups is not None and max_groups <= MAX_BROADCAST_ROWS:
+        best = F.broadcast(best)
     cond = [F.col(k) == F.col(r) for k, r in zip(keys, renamed)] + [F.col(col) == F.col("__extreme")]
     return df.join(best, cond, "left_semi")
 
 
 def one_row_at_extreme(df: DataFrame, keys: list[str], col: str, which: str = "max",
-                       tie_col: str = "station",
-                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                       tie_col: str = "station", max_groups: int | None = None) -> DataFrame:
     """One row per group: the extreme and the smallest ``tie_col`` among rows reaching it.
 
     Text is compared in binary (code point) order, as Spark orders strings.
     """
-    at = rows_at_extreme(df.select(*keys, col, tie_col), keys, col, which, max_broadcast_rows)
-    return at.groupBy(*keys).agg(F.first(col).alias(col), F.min(tie_col).alias(tie_col))
+    at = rows_at_extreme(df.select(*keys, col, tie_col), keys, col, which, max_groups)
+    return at.groupBy(*keys).agg(F.max(col).alias(col), F.min(tie_col).alias(tie_col))

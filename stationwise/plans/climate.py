@@ -43,10 +43,11 @@ def yearly_temperature_extreme(temps: DataFrame, which: str = "max",
     station text, then temperature, both descending, as the RDD lab printed them.
     """
     rows = _year_temps(temps, years)
+    n_years = None if years is None else years[1] - years[0] + 1
     if ties == "all":
-        out = rows_at_extreme(rows, ["year"], "temp", which)
+        out = rows_at_extreme(rows, ["year"], "temp", which, max_groups=n_years)
     elif ties == "one":
-        out = one_row_at_extreme(rows, ["year"], "temp", which, tie_col="station")
+        out = one_row_at_extreme(rows, ["year"], "temp", which, tie_col="station", max_groups=n_years)
     else:
         raise ValueError("ties must be 'all' or 'one'")
     out = out.select("year", "station", "temp")
@@ -66,9 +67,10 @@ def yearly_min_temperature(temps: DataFrame, years=DEFAULT_EXTREME_YEARS, ties:
 def yearly_extremes(temps: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
     """Highest and lowest temperature of every year, each with one station that read it."""
     rows = _year_temps(temps, years)
-    hi = one_row_at_extreme(rows, ["year"], "temp", "max").select(
+    n_years = None if years is None else years[1] - years[0] + 1
+    hi = one_row_at_extreme(rows, ["year"], "temp", "max", max_groups=n_years).select(
         "year", F.col("temp").alias("max_temp"), F.col("station").alias("max_station"))
-    lo = one_row_at_extreme(rows, ["year"], "temp", "min").select(
+    lo = one_row_at_extreme(rows, ["year"], "temp", "min", max_groups=n_years).select(
         "year", F.col("temp").alias("min_temp"), F.col("station").alias("min_station"))
     return (hi.join(lo, "year").select("year", "max_temp", "max_station", "min_temp", "min_station")
             .orderBy("year"))

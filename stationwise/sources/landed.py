@@ -100,7 +100,8 @@ def classify_lines(raw: DataFrame) -> DataFrame:
 def _strict(df: DataFrame) -> DataFrame:
     fail = F.raise_error(F.concat(F.lit("malformed line "), F.col("line_id").cast("string"),
                                   F.lit(" ("), F.col("reason"), F.lit(")")))
-    return df.withColumn("line_id", F.when(F.col("reason").isNull(), F.col("line_id")).otherwise(fail))
+    # A filter, not a projected column, so no later column pruning can skip the check.
+    return df.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(fail))
 
 
 def parse_lines(raw: DataFrame, kind: str, strict: bool = False, classified: bool = False) -> DataFrame:
