@@ -1,9 +1,12 @@
 """Joins with the station register and region lists.
 
 Dimension tables grow with the data (each new batch of readings brings its own
-stations), so none is broadcast blindly. Adaptive query execution turns a
-shuffle join into a broadcast join when the dimension's measured size is
-small; the explicit hints below are given only after a bounded row check.
+stations), so none is broadcast blindly: a dimension is broadcast only after a
+bounded row check. Above the bound, a lookup join salts the fact rows with a
+deterministic hash and replicates each dimension row once per salt, so a
+station holding a third of all readings is spread over many tasks instead of
+one. The salt is a hash of the row, never a random number, so a task re-run
+after a lost executor produces exactly the same rows.
 """
 
 from __future__ import annotations
@@ -35,6 +38,25 @@ def station_coordinates(stations: DataFrame, on_conflict: str = "raise") -> Data
     return agg.select("station", "lat", "lon")
 
 
+# Salts per key for lookup joins that cannot broadcast their dimension.
+LOOKUP_SALTS = 64
+
+
+def lookup_join(facts: DataFrame, dim: DataFrame, key: str = "station", how: str = "inner",
+                salts: int = LOOKUP_SALTS, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Many-to-one join of fact rows to a dimension holding one row per ``key``.
+
+    Broadcast when the dimension has a checked size; otherwise a salted shuffle
+    join whose hot keys are split ``salts`` ways.
+    """
+    if fits_broadcast(dim, max_broadcast_rows):
+        return facts.join(F.broadcast(dim), key, how)
+    salted_facts = facts.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]),
+                                                     F.lit(salts)))
+    salted_dim = dim.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return salted_facts.join(salted_dim, [key, "__salt"], how).drop("__salt")
+
+
 def attach_coordinates(df: DataFrame, coords: DataFrame, strict: bool = True) -> DataFrame:
     """Add the station's ``lat`` and ``lon`` to every row.
 
@@ -42,8 +64,8 @@ def attach_coordinates(df: DataFrame, coords: DataFrame, strict: bool = True) ->
     otherwise rows of unknown stations are dropped (inner join).
     """
     if not strict:
-        return df.join(coords, "station", "inner")
-    joined = df.join(coords.withColumn("__known", F.lit(True)), "station", "left")
+        return lookup_join(df, coords, "station", "inner")
+    joined = lookup_join(df, coords.withColumn("__known", F.lit(True)), "station", "left")
     return joined.withColumn(
         "lat", F.when(F.col("__known").isNull(), F.raise_error(F.concat(
             F.lit("no station register row for station "), F.col("station"))))
@@ -69,13 +91,32 @@ def region_listing_counts(region_stations: DataFrame, region_name: str) -> DataF
 
 def semi_join_members(df: DataFrame, members: DataFrame,
                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Keep rows whose station is a member. Membership is tested, so repeats never multiply rows."""
+    """Keep rows whose station is a member. Membership is tested, so repeats never multiply rows.
+
+    Meant for tables already reduced to a few rows per station, or for member
+    lists of a checked size (broadcast); see :func:`aggregate_members`.
+    """
     ids = members.select("station").distinct()
     if fits_broadcast(ids, max_broadcast_rows):
         ids = F.broadcast(ids)
     return df.join(ids, "station", "left_semi")
 
 
+def aggregate_members(readings: DataFrame, members: DataFrame, aggregate,
+                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``aggregate`` applied to the members' readings, keyed by station.
+
+    A member list of checked size is broadcast and applied before aggregating,
+    so non-members are dropped in the scan tasks. A larger list is applied after
+    aggregating, so the join sees one row per station and period, never the raw
+    readings of a hot station.
+    """
+    ids = members.select("station").distinct()
+    if fits_broadcast(ids, max_broadcast_rows):
+        return aggregate(readings.join(F.broadcast(ids), "station", "left_semi"))
+    return aggregate(readings).join(ids, "station", "left_semi")
+
+
 def join_station_summaries(left: DataFrame, right: DataFrame) -> DataFrame:
     """Inner join of two per-station tables on the station id."""
     return left.join(right, "station", "inner")

@@ -18,7 +18,7 @@ from stationwise.operators.aggregates import (
 from stationwise.operators.extremes import one_row_at_extreme, rows_at_extreme
 from stationwise.operators.filters import filter_band, filter_threshold, filter_years, with_value
 from stationwise.operators.joins import (
-    join_station_summaries, region_listing_counts, region_members, semi_join_members,
+    aggregate_members, join_station_summaries, region_listing_counts, region_members,
 )
 
 DEFAULT_EXTREME_YEARS = (1950, 2014)
@@ -128,12 +128,13 @@ def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame
     Stations silent in a month are left out, not counted as zero. A station
     listed twice counts once, unless ``count_repeated_listings`` is set, in which
     case it enters the mean once per listing (the DataFrame lab's inner join).
-    The readings are restricted to members before aggregating, and the monthly
-    totals stay exact decimals until the final division.
+    Members are applied before aggregating when the list is small enough to
+    broadcast, after it otherwise; the monthly totals stay exact decimals until
+    the final division.
     """
     readings = with_value(filter_years(precip, years), "prec")
-    readings = semi_join_members(readings, region_members(region_stations, region_name))
-    totals = monthly_totals(readings, scale=scale, exact_decimal=True)
+    totals = aggregate_members(readings, region_members(region_stations, region_name),
+                               lambda rows: monthly_totals(rows, scale=scale, exact_decimal=True))
     weight = None
     if count_repeated_listings:
         totals = totals.join(region_listing_counts(region_stations, region_name), "station")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationwise import schemas
+from stationwise.config import fits_broadcast
 from stationwise.functions.calendar import in_years, midnight_after, month, year
 from stationwise.functions.exact import MEASUREMENT_SCALE, as_decimal
 from stationwise.operators.joins import region_members
@@ -102,8 +103,10 @@ def start_regional_monthly_precipitation(spark: SparkSession, source_dir: str, s
     """Keep each member station's exact monthly total; the region mean follows from them."""
     rows = read_landed(spark, source_dir, schemas.PRECIPITATION, files_per_batch)
     members = region_members(region_stations, region_name).select("station")
+    if fits_broadcast(members):
+        members = F.broadcast(members)
     agg = (rows.where(in_years(years) & F.col("prec").isNotNull())
-           .join(F.broadcast(members), "station", "left_semi")
+           .join(members, "station", "left_semi")
            .groupBy("station", year().alias("year"), month().alias("month"))
            .agg(F.sum(as_decimal("prec", MEASUREMENT_SCALE)).alias("total")))
     return _start_changelog(agg, state_dir, "regional_monthly_precipitation", trigger)

@@ -93,3 +93,16 @@ def test_bands_and_region(spark):
     assert_rows_equal(climate.regional_monthly_precipitation(prec, regions, "R",
                                                              count_repeated_listings=True).collect(),
                       [(1993, 1, 110.0), (2016, 12, 0.0)])
+
+
+def test_member_aggregation_same_either_way(spark):
+    from stationwise.operators.aggregates import monthly_totals
+    from stationwise.operators.joins import aggregate_members, region_members
+    data = tables_dir("odd")
+    precip = spark.read.parquet(f"{data}/precipitation_readings.parquet")
+    regions = spark.read.parquet(f"{data}/region_stations.parquet")
+    members = region_members(regions, climate.DEFAULT_REGION)
+    small = aggregate_members(precip, members, monthly_totals)
+    large = aggregate_members(precip, members, monthly_totals, max_broadcast_rows=0)
+    assert_rows_equal(small.collect(), large.collect())
+    assert small.count() > 0

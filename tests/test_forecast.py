@@ -177,3 +177,16 @@ def test_all_methods_rows(spark):
     ks = {(r.target_id, r.hour) for r in jobs.forecast_kernel_sum(spark, tables_dir("sf0.001")).collect()}
     assert by_method["kernel_sum"] == ks
     assert_rows_equal([(r.method,) for r in rows], sorted((r.method,) for r in rows), ordered=True)
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from stationwise.operators.joins import lookup_join
+    # Invented rows: one hot key holding most facts, one key missing from the dimension.
+    facts = spark.createDataFrame([("hot", i) for i in range(500)] + [("cold", 1), ("none", 2)],
+                                  "station string, v int")
+    dim = spark.createDataFrame([("hot", 1.0), ("cold", 2.0)], "station string, lat double")
+    plain = sorted(tuple(r) for r in facts.join(dim, "station", "left").collect())
+    salted = sorted(tuple(r) for r in lookup_join(facts, dim, "station", "left", max_broadcast_rows=1).collect())
+    assert salted == plain
+    inner = lookup_join(facts, dim, "station", "inner", salts=8, max_broadcast_rows=0)
+    assert inner.count() == 501 and "__salt" not in inner.columns
