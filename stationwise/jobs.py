@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stationwise.operators.sampling import sample_hash, sample_random
 from stationwise.config import fresh_folder
 from stationwise.plans import (
-    climate, forecast, ingest, merge, models, precipitation, profiles, quality, reports, sketches,
+    climate, forecast, indices, ingest, merge, models, precipitation, profiles, quality, reports, sketches,
 )
 from stationwise.sources.landed import parse_lines, quarantine
 from stationwise.sources.sinks import write_single_file, write_text
@@ -423,3 +423,22 @@ def run_climate_reports(spark: SparkSession, tables_dir: str, output_root: str |
     return reports.run_climate_reports(spark, read_temperature(spark, tables_dir),
                                        read_precipitation(spark, tables_dir),
                                        read_region_stations(spark, tables_dir), root)
+
+
+# Climate indices and register checks
+
+def longest_dry_spell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year, the longest run of consecutive days with zero precipitation."""
+    return indices.longest_dry_spell(read_precipitation(spark, tables_dir))
+
+
+def summer_and_frost_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year, days above 25 degrees at their warmest and below 0 at their coldest."""
+    return indices.summer_and_frost_days(read_temperature(spark, tables_dir))
+
+
+def readings_outside_station_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings dated outside the station's span of operation in the register."""
+    return quality.readings_outside_station_activity(read_temperature(spark, tables_dir),
+                                                     read_precipitation(spark, tables_dir),
+                                                     read_stations(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stationwise.functions.calendar import midnight_after, year
 from stationwise.operators.dedup import distinct_rows, latest_per_key, reading_version_order
+from stationwise.operators.joins import lookup_join
 
 READING_KEY = ["station", "obs_date", "obs_time"]
 # Days after the end of the observation day from which a landed row counts as late.
@@ -121,6 +122,29 @@ def station_data_coverage(temps: DataFrame, late_after_days: int = LATE_AFTER_DA
                     F.col("n_late").cast("long")))
 
 
+def _outside_activity(readings: DataFrame, activity: DataFrame, source: str) -> DataFrame:
+    per_day = readings.groupBy("station", "obs_date").agg(F.count(F.lit(1)).alias("n"))
+    joined = lookup_join(per_day, activity, "station", "inner")
+    outside = (F.col("obs_date") < F.col("active_from")) | (F.col("obs_date") > F.col("active_to"))
+    return (joined.where(outside).groupBy("station", "active_from", "active_to")
+            .agg(F.sum("n").alias("n_rows"), F.min("obs_date").alias("first_date"),
+                 F.max("obs_date").alias("last_date"))
+            .select(F.lit(source).alias("source"), "station", "n_rows", "first_date", "last_date",
+                    "active_from", "active_to"))
+
+
+def readings_outside_station_activity(temps: DataFrame, precip: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per reading table and station: readings dated before the station's first day of
+    operation or after its last (an open end means still active).
+
+    Readings are first reduced to one row per station and day; the register's
+    identical copies collapse to one activity span per station.
+    """
+    activity = stations.select("station", "active_from", "active_to").distinct()
+    return _outside_activity(temps, activity, "temperature").unionByName(
+        _outside_activity(precip, activity, "precipitation"))
+
+
 DISTINCT_TEMPERATURE_READINGS_SQL = "SELECT DISTINCT * FROM temperature_readings"
 
 LATEST_TEMPERATURE_READINGS_SQL = """
@@ -184,3 +208,14 @@ SELECT t.station, min(obs_date) AS first_date, max(obs_date) AS last_date, count
        count(*) FILTER (WHERE ingested_at >= CAST(obs_date + INTERVAL 8 DAY AS TIMESTAMP)) AS n_late
 FROM temperature_readings t JOIN d ON t.station = d.station GROUP BY t.station
 """
+
+READINGS_OUTSIDE_STATION_ACTIVITY_SQL = """
+WITH a AS (SELECT DISTINCT station, active_from, active_to FROM stations),
+r AS (SELECT 'temperature' AS source, station, obs_date FROM temperature_readings
+      UNION ALL SELECT 'precipitation', station, obs_date FROM precipitation_readings)
+SELECT r.source, r.station, count(*) AS n_rows, min(r.obs_date) AS first_date, max(r.obs_date) AS last_date,
+       a.active_from, a.active_to
+FROM r JOIN a ON r.station = a.station
+WHERE r.obs_date < a.active_from OR r.obs_date > a.active_to
+GROUP BY r.source, r.station, a.active_from, a.active_to
+"""

@@ -3,7 +3,7 @@ import math
 import pytest
 
 from stationwise import jobs
-from stationwise.plans import precipitation, profiles, quality
+from stationwise.plans import indices, precipitation, profiles, quality
 
 from conftest import assert_matches_sql, duck_rows, tables_dir
 
@@ -29,6 +29,9 @@ CASES = [
     (jobs.readings_without_station, quality.READINGS_WITHOUT_STATION_SQL),
     (jobs.check_region_lists, quality.CHECK_REGION_LISTS_SQL),
     (jobs.station_data_coverage, quality.STATION_DATA_COVERAGE_SQL),
+    (jobs.readings_outside_station_activity, quality.READINGS_OUTSIDE_STATION_ACTIVITY_SQL),
+    (jobs.longest_dry_spell, indices.LONGEST_DRY_SPELL_SQL),
+    (jobs.summer_and_frost_days, indices.SUMMER_AND_FROST_DAYS_SQL),
 ]
 
 
@@ -106,3 +109,18 @@ def test_random_sample_size(spark):
     n = duck_rows("SELECT count(*) FROM temperature_readings", data)[0][0]
     got = jobs.sample_readings_random(spark, tables_dir(data)).count()
     assert abs(got - 0.05 * n) <= 5 * math.sqrt(0.0475 * n)
+
+
+def test_dry_spell_runs(spark):
+    import datetime as dt
+    # Invented daily amounts: a 3-day dry run broken by rain, a missing day and a new year.
+    at = dt.datetime(2020, 1, 1)
+    days = [(dt.date(2000, 1, 1), 0.0), (dt.date(2000, 1, 2), 0.0), (dt.date(2000, 1, 3), 0.0),
+            (dt.date(2000, 1, 4), 1.2), (dt.date(2000, 1, 5), 0.0), (dt.date(2000, 1, 7), 0.0),
+            (dt.date(2000, 12, 30), 0.0), (dt.date(2000, 12, 31), 0.0), (dt.date(2001, 1, 1), 0.0),
+            (dt.date(2000, 2, 1), None)]
+    rows = [("9", d, "06:00:00", v, "G", at) for d, v in days] + [("9", dt.date(2000, 1, 1), "07:00:00", 0.0, "G", at)]
+    precip = spark.createDataFrame(rows, "station string, obs_date date, obs_time string, prec double, "
+                                         "quality string, ingested_at timestamp_ntz")
+    got = {(r.year): (r.longest_dry_days, r.first_day) for r in indices.longest_dry_spell(precip).collect()}
+    assert got == {2000: (3, dt.date(2000, 1, 1)), 2001: (1, dt.date(2001, 1, 1))}
