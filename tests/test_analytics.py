@@ -98,10 +98,10 @@ def test_top_stations(spark):
     assert all(counts[s] >= 0.005 * total and abs(c - counts[s]) <= 0.001 * total for s, c in got.items())
 
 
-def test_hash_sample_matches_sql(spark):
-    sql = ("SELECT * FROM temperature_readings WHERE substr(md5(station || '|' || strftime(obs_date, '%Y-%m-%d') "
-           "|| '|' || CAST(CAST(substr(obs_time, 1, 2) AS INT) AS VARCHAR) || '|42'), 1, 4) < '0ccd'")
-    assert_matches_sql(jobs.sample_readings_hash(spark, tables_dir("odd")), sql, "odd")
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_hash_sample_matches_sql(spark, data):
+    from stationwise.operators.sampling import SAMPLE_READINGS_HASH_SQL
+    assert_matches_sql(jobs.sample_readings_hash(spark, tables_dir(data)), SAMPLE_READINGS_HASH_SQL, data)
 
 
 def test_random_sample_size(spark):
