@@ -174,10 +174,7 @@ def forecast_all_methods(spark: SparkSession, tables_dir: str, output: str | Non
     for method in ("decision_tree", "random_forest"):
         parts.append(models.tree_forecast(temps, stations, targets, method=method)
                      .select(F.lit(method).alias("method"), "target_id", "hour", "time_label", "prediction"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _forecast_file(out, output, ["method", "target_id", F.desc("hour")])
+    return _forecast_file(forecast.union_forecasts(*parts), output, ["method", "target_id", F.desc("hour")])
 
 
 def forecast_grid(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,6 +117,13 @@ def aggregate_members(readings: DataFrame, members: DataFrame, aggregate,
     return aggregate(readings).join(ids, "station", "left_semi")
 
 
+def inner_join_members(df: DataFrame, region_stations: DataFrame, region_name: str) -> DataFrame:
+    """Rows of member stations joined to every listing of the region, so a station listed
+    k times appears k times (the weighting of a plain inner join with the list)."""
+    listings = region_stations.where(F.col("region_name") == region_name).select("station")
+    return df.join(listings, "station", "inner")
+
+
 def join_station_summaries(left: DataFrame, right: DataFrame) -> DataFrame:
     """Inner join of two per-station tables on the station id."""
     return left.join(right, "station", "inner")

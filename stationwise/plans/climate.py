@@ -20,6 +20,7 @@ from stationwise.operators.filters import filter_band, filter_threshold, filter_
 from stationwise.operators.joins import (
     aggregate_members, join_station_summaries, region_listing_counts, region_members,
 )
+from stationwise.operators.ordering import sort_by_measure, sort_by_station_and_value
 
 DEFAULT_EXTREME_YEARS = (1950, 2014)
 DEFAULT_MEAN_YEARS = (1960, 2014)
@@ -52,8 +53,8 @@ def yearly_temperature_extreme(temps: DataFrame, which: str = "max",
         raise ValueError("ties must be 'all' or 'one'")
     out = out.select("year", "station", "temp")
     if order == "station":
-        return out.orderBy(F.desc("station"), F.desc("temp"), "year")
-    return out.orderBy(F.desc("temp"), "year", "station")
+        return sort_by_station_and_value(out, "temp", ["year"])
+    return sort_by_measure(out, "temp", ["year", "station"])
 
 
 def yearly_max_temperature(temps: DataFrame, years=DEFAULT_EXTREME_YEARS, ties: str = "all") -> DataFrame:
@@ -85,7 +86,7 @@ def monthly_warm_readings(temps: DataFrame, threshold: float = 10.0, inclusive:
                           years=DEFAULT_EXTREME_YEARS) -> DataFrame:
     """Readings above ``threshold`` per month (``>=`` when inclusive), largest count first."""
     counts = group_count(_warm_rows(temps, threshold, inclusive, years), ["year", "month"], "n_readings")
-    return counts.orderBy(F.desc("n_readings"), "year", "month")
+    return sort_by_measure(counts, "n_readings", ["year", "month"])
 
 
 def monthly_warm_stations(temps: DataFrame, threshold: float = 10.0, inclusive: bool = False,
@@ -93,7 +94,7 @@ def monthly_warm_stations(temps: DataFrame, threshold: float = 10.0, inclusive:
     """Distinct stations with a reading above ``threshold`` per month, largest count first."""
     counts = group_count_distinct(_warm_rows(temps, threshold, inclusive, years),
                                   ["year", "month"], "station", "n_stations")
-    return counts.orderBy(F.desc("n_stations"), "year", "month")
+    return sort_by_measure(counts, "n_stations", ["year", "month"])
 
 
 def monthly_station_mean(temps: DataFrame, years=DEFAULT_MEAN_YEARS,
@@ -102,7 +103,7 @@ def monthly_station_mean(temps: DataFrame, years=DEFAULT_MEAN_YEARS,
     rows = with_value(filter_years(temps, years), "temp")
     out = (rows.groupBy(year().alias("year"), month().alias("month"), "station")
            .agg(exact_mean("temp", scale).alias("avg_temp")))
-    return out.orderBy(F.desc("avg_temp"), "year", "month", "station")
+    return sort_by_measure(out, "avg_temp", ["year", "month", "station"])
 
 
 def stations_in_bands(temps: DataFrame, precip: DataFrame, temp_band=(25.0, 30.0),
@@ -115,8 +116,8 @@ def stations_in_bands(temps: DataFrame, precip: DataFrame, temp_band=(25.0, 30.0
                     "max_temp", temp_band[0], temp_band[1], inclusive)
     p = filter_band(max_daily_total(precip, scale=scale), "max_daily_prec",
                     prec_band[0], prec_band[1], inclusive)
-    return (join_station_summaries(t, p).select("station", "max_temp", "max_daily_prec")
-            .orderBy(F.desc("max_daily_prec"), "station"))
+    return sort_by_measure(join_station_summaries(t, p).select("station", "max_temp", "max_daily_prec"),
+                           "max_daily_prec", ["station"])
 
 
 def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame,
@@ -140,7 +141,7 @@ def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame
         totals = totals.join(region_listing_counts(region_stations, region_name), "station")
         weight = "n_listed"
     out = mean_of_station_totals(totals, ["year", "month"], "monthly_prec", "avg_prec", weight=weight)
-    return out.orderBy(F.desc("avg_prec"), "year", "month")
+    return sort_by_measure(out, "avg_prec", ["year", "month"])
 
 
 # Reference SQL for the reports above, over tables registered under their stored names.

@@ -2,6 +2,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationwise import jobs
 from stationwise.plans import forecast, models
@@ -190,3 +191,28 @@ def test_salted_lookup_join_equals_plain_join(spark):
     assert salted == plain
     inner = lookup_join(facts, dim, "station", "inner", salts=8, max_broadcast_rows=0)
     assert inner.count() == 501 and "__salt" not in inner.columns
+
+
+def test_forecast_properties(spark):
+    temps, stations, targets = _fixture(spark)
+    base = {(r.target_id, r.hour): r.prediction
+            for r in forecast.kernel_forecast(temps, stations, targets, kernel="product").collect()}
+    # Readings on or after the target day change nothing.
+    at = dt.datetime(2020, 1, 1)
+    later = temps.union(spark.createDataFrame([("100", dt.date(2013, 7, 4), "01:00:00", 99.0, "G", at),
+                                               ("300", dt.date(2014, 1, 1), "02:00:00", -99.0, "G", at)],
+                                              temps.schema))
+    again = {(r.target_id, r.hour): r.prediction
+             for r in forecast.kernel_forecast(later, stations, targets, kernel="product").collect()}
+    assert again.keys() == base.keys()
+    assert all((v is None and again[k] is None) or math.isclose(v, again[k], rel_tol=1e-12) for k, v in base.items())
+    # Constant readings forecast that constant under both kernels.
+    const = temps.withColumn("temp", F.when(F.col("temp").isNotNull(), F.lit(7.5)))
+    for kernel in ("sum", "product"):
+        for r in forecast.kernel_forecast(const, stations, targets, kernel=kernel).collect():
+            assert r.prediction is None or math.isclose(r.prediction, 7.5, rel_tol=1e-12)
+    # Weighted means stay within the readings' range.
+    lo, hi = -5.0, 27.0
+    for kernel in ("sum", "product"):
+        assert all(r.prediction is None or lo - 1e-9 <= r.prediction <= hi + 1e-9
+                   for r in forecast.kernel_forecast(temps, stations, targets, kernel=kernel).collect())
