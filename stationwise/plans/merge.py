@@ -7,14 +7,13 @@ smallest quality flag (NULL lowest). Because that choice is a maximum under a
 fixed order, merging the landing days one at a time or several per commit
 gives the same table, and re-merging a day changes nothing.
 
-Each commit writes a complete new version of the table into its own folder
-and then records, in one atomically created file, the version folder and the
-last landing day merged. A run resumes from the newest record; a version
-folder without a record (a stop part way) is simply never read.
-
-A merge only reshuffles what can change: the batch's keys are looked up in
-the current table (a broadcast semi-join when the batch's keys have a checked
-size), and unchanged rows stream straight to the new version.
+The table is split by observation month. A commit rewrites only the months its
+landing days touch (a day's rows are mostly recent, plus a few late ones), each
+into a new version folder, and then records in one atomically created file the
+last landing day merged and, for every month, the version folder holding it.
+A run resumes from the newest record; folders written by a run that stopped
+before recording are never read. So each commit costs the size of the months
+it touches, not of the whole table.
 """
 
 from __future__ import annotations
@@ -39,25 +38,40 @@ def _commits(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/_commits"
 
 
+def _month(col: str = "obs_date"):
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
 def last_commit(spark: SparkSession, table_dir: str) -> dict | None:
-    """The newest commit record: ``{"seq", "version", "last_day"}``, or None before the first."""
+    """The newest commit record: ``{"seq", "last_day", "months": {month: version}}``, or None."""
     names = [n for n in list_names(spark, _commits(table_dir)) if n.endswith(".json")]
     if not names:
         return None
     return json.loads(read_small_file(spark, f"{_commits(table_dir)}/{max(names)}"))
 
 
+def _read_months(spark: SparkSession, table_dir: str, months: dict, only=None) -> DataFrame:
+    paths = [f"{table_dir.rstrip('/')}/{version}/month={m}" for m, version in sorted(months.items())
+             if only is None or m in only]
+    if not paths:
+        return spark.createDataFrame([], schemas.TEMPERATURE)
+    return spark.read.schema(schemas.TEMPERATURE).parquet(*paths)
+
+
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The committed current-readings table (empty before the first commit)."""
     commit = last_commit(spark, table_dir)
-    if commit is None:
-        return spark.createDataFrame([], schemas.TEMPERATURE)
-    return spark.read.schema(schemas.TEMPERATURE).parquet(f"{table_dir.rstrip('/')}/{commit['version']}")
+    return _read_months(spark, table_dir, {} if commit is None else commit["months"])
 
 
 def merge_batch(current: DataFrame, batch: DataFrame,
                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The current table with a batch of landed rows merged in."""
+    """The current table with a batch of landed rows merged in.
+
+    Only keys present in the batch are reshuffled; the batch's keys are looked
+    up in the current rows with a broadcast semi-join when their number is
+    checked to be small, and unchanged rows stream straight through.
+    """
     keys = batch.select(*KEY).distinct()
     if fits_broadcast(keys, max_broadcast_rows):
         keys = F.broadcast(keys)
@@ -84,18 +98,23 @@ def merge_landing_days(spark: SparkSession, readings: DataFrame, table_dir: str,
     # The landing days form a calendar, bounded by the span of the data, not by its volume.
     days = sorted(r[0] for r in pending.collect())
     seq = 0 if commit is None else commit["seq"]
+    months = {} if commit is None else dict(commit["months"])
     done = 0
     for start in range(0, len(days), days_per_commit):
         if max_commits is not None and done >= max_commits:
             break
         first, last = days[start], days[min(start + days_per_commit, len(days)) - 1]
         batch = readings.where(landing.between(F.lit(first), F.lit(last)))
-        merged = merge_batch(read_current_table(spark, table_dir), batch)
+        # Observation months are a calendar too: at most twelve per year of data.
+        touched = sorted(r[0] for r in batch.select(_month().alias("m")).distinct().collect())
+        current = _read_months(spark, table_dir, months, only=set(touched))
+        merged = merge_batch(current, batch).withColumn("month", _month())
         seq += 1
         version = f"v{seq:010d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(f"{table_dir}/{version}")
-        commit = {"seq": seq, "version": version, "last_day": last.isoformat()}
-        write_new_file(spark, f"{_commits(table_dir)}/{seq:010d}.json", json.dumps(commit))
+        merged.write.mode("errorifexists").partitionBy("month").parquet(f"{table_dir}/{version}")
+        months.update({m: version for m in touched})
+        commit = {"seq": seq, "last_day": last.isoformat(), "months": months}
+        write_new_file(spark, f"{_commits(table_dir)}/{seq:010d}.json", json.dumps(commit, sort_keys=True))
         done += 1
     return commit
 
