@@ -26,6 +26,7 @@ from stationwise.functions.calendar import in_years, midnight_after, month, year
 from stationwise.functions.exact import MEASUREMENT_SCALE, as_decimal
 from stationwise.operators.joins import region_members
 from stationwise.plans.quality import LATE_AFTER_DAYS
+from stationwise.sources.sinks import list_names
 from stationwise.streaming.changelog import batch_writer, read_current
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -142,15 +143,17 @@ def read_station_latest_reading(spark: SparkSession, state_dir: str) -> DataFram
 def start_daily_precipitation_totals(spark: SparkSession, source_dir: str, state_dir: str,
                                      late_after_days: int = LATE_AFTER_DAYS, files_per_batch: int = 1,
                                      trigger=None) -> list[StreamingQuery]:
-    """Daily totals of on-time rows; rows landing at or after midnight starting the eighth
-    day after their observation day are late and go, unchanged, to a side table.
+    """Daily totals of on-time rows, each day emitted once when it closes; rows landing at
+    or after midnight starting the eighth day after their observation day are late and
+    go, unchanged, to a side table.
 
     Lateness is decided per row from its own timestamps, so it does not depend
-    on how the stream is split into batches. A day closes when the landing
-    clock passes its deadline; its state is then evicted. The watermark runs on
-    ``emit_at = least(deadline, landing day + 8 days)``, whose maximum never
-    runs ahead of the landing clock, so no on-time row can ever fall behind it.
-    Returns the totals query and the late-rows query.
+    on how the stream is split into batches. Days are kept in the aggregation's
+    checkpointed state until the watermark passes their deadline, then written
+    once to the closed-days table (an exactly-once file sink) and dropped from
+    state. The watermark runs on ``emit_at = least(deadline, landing day + 8
+    days)``, whose maximum never runs ahead of the landing clock, so no on-time
+    row can fall behind it. Returns the totals query and the late-rows query.
     """
     p = _paths(state_dir)
     rows = read_landed(spark, source_dir, schemas.PRECIPITATION, files_per_batch)
@@ -161,20 +164,43 @@ def start_daily_precipitation_totals(spark: SparkSession, source_dir: str, state
               .outputMode("append").trigger(**(trigger or AVAILABLE_NOW)).start())
     # Watermarks run on zoned timestamps; the conversion keeps the order of landing times.
     emit_at = F.least(deadline, F.date_add(F.to_date("ingested_at"), late_after_days).cast("timestamp_ntz"))
-    emit_at = emit_at.cast("timestamp")
     on_time = (rows.where(~late & F.col("prec").isNotNull())
-               .withColumn("emit_at", emit_at)
+               .withColumn("emit_at", emit_at.cast("timestamp"))
                .withWatermark("emit_at", f"{late_after_days} days"))
     agg = (on_time.groupBy("station", "obs_date", "emit_at")
            .agg(F.sum(as_decimal("prec", MEASUREMENT_SCALE)).alias("total"), F.count(F.lit(1)).alias("n_rows")))
-    totals_q = _start_changelog(agg, state_dir, "daily_precipitation_totals", trigger)
+    totals_q = (agg.writeStream.queryName("daily_precipitation_totals").format("parquet")
+                .option("path", p["rows"]).option("checkpointLocation", p["checkpoint"])
+                .outputMode("append").trigger(**(trigger or AVAILABLE_NOW)).start())
     return [totals_q, late_q]
 
 
-def read_daily_precipitation_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    cur = read_current(spark, _paths(state_dir)["changes"], ["station", "obs_date", "emit_at"],
-                       "station string, obs_date date, emit_at timestamp, total decimal(28,1), n_rows bigint")
-    return (cur.groupBy("station", "obs_date")
+def read_closed_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Totals of the days already closed and emitted by the stream."""
+    schema = "station string, obs_date date, emit_at timestamp, total decimal(28,1), n_rows bigint"
+    path = _paths(state_dir)["rows"]
+    if not list_names(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_open_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Totals of the days still open, read from the aggregation's checkpointed state."""
+    checkpoint = _paths(state_dir)["checkpoint"]
+    if not list_names(spark, f"{checkpoint}/commits"):
+        return spark.createDataFrame(
+            [], "station string, obs_date date, emit_at timestamp, total decimal(28,1), n_rows bigint")
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.station", "key.obs_date", "key.emit_at", F.col("value.sum").alias("total"),
+                        F.col("value.count").alias("n_rows"))
+
+
+def read_daily_precipitation_totals(spark: SparkSession, state_dir: str, closed_only: bool = False) -> DataFrame:
+    """Current daily totals: closed days, plus (unless ``closed_only``) the days still open."""
+    parts = read_closed_days(spark, state_dir)
+    if not closed_only:
+        parts = parts.unionByName(read_open_days(spark, state_dir))
+    return (parts.groupBy("station", "obs_date")
             .agg(F.sum("total").cast("double").alias("daily_prec"), F.sum("n_rows").alias("n_rows")))
 
 
