@@ -3,13 +3,13 @@
 from stationwise.functions.calendar import (
     add_calendar_columns, day, in_years, midnight_after, month, obs_hour, year, year_month,
 )
-from stationwise.functions.exact import as_decimal, exact_mean, exact_sum
+from stationwise.functions.exact import as_decimal, as_units, exact_mean, exact_sum, exact_unit_sum
 from stationwise.functions.geo import (
     EARTH_RADIUS_KM, circular_day_distance, circular_hour_distance, gaussian, haversine_km,
 )
 
 __all__ = [
     "add_calendar_columns", "day", "in_years", "midnight_after", "month", "obs_hour", "year",
-    "year_month", "as_decimal", "exact_mean", "exact_sum", "EARTH_RADIUS_KM",
+    "year_month", "as_decimal", "as_units", "exact_mean", "exact_sum", "exact_unit_sum", "EARTH_RADIUS_KM",
     "circular_day_distance", "circular_hour_distance", "gaussian", "haversine_km",
 ]

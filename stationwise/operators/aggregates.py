@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.calendar import month, year
-from stationwise.functions.exact import MEASUREMENT_SCALE, as_decimal, exact_mean, exact_sum
+from stationwise.functions.exact import MEASUREMENT_SCALE, exact_mean, exact_sum, exact_unit_sum, units_to_value
 
 
 def group_max(df: DataFrame, keys: list[str], col: str, alias: str | None = None) -> DataFrame:
@@ -65,15 +65,16 @@ def max_daily_total(precip: DataFrame, value: str = "prec", out: str = "max_dail
 
 def monthly_totals(precip: DataFrame, value: str = "prec", out: str = "monthly_prec",
                    scale: int = MEASUREMENT_SCALE, with_days: bool = False,
-                   exact_decimal: bool = False) -> DataFrame:
+                   in_units: bool = False) -> DataFrame:
     """Exact total per station and calendar month over non-NULL values.
 
     One aggregation straight from the readings: summing daily totals first
-    gives the same exact result with an extra shuffle. With ``exact_decimal``
-    the total stays a decimal so later means over stations remain exact.
+    gives the same exact result with an extra shuffle. With ``in_units`` the
+    total stays an exact count of 10^-scale units, so later means over
+    stations remain exact (see :func:`mean_of_station_totals`).
     """
-    total = F.sum(as_decimal(value, scale))
-    aggs = [(total if exact_decimal else total.cast("double")).alias(out)]
+    total = exact_unit_sum(value, scale)
+    aggs = [(total if in_units else units_to_value(total, scale)).alias(out)]
     if with_days:
         aggs.append(F.count_distinct("obs_date").alias("n_days"))
     return (precip.where(F.col(value).isNotNull())
@@ -82,17 +83,24 @@ def monthly_totals(precip: DataFrame, value: str = "prec", out: str = "monthly_p
 
 
 def mean_of_station_totals(totals: DataFrame, keys: list[str], value: str, out: str,
-                           weight: str | None = None, with_count: str | None = None) -> DataFrame:
+                           weight: str | None = None, with_count: str | None = None,
+                           unit_scale: int | None = None) -> DataFrame:
     """Unweighted mean of per-station totals per key: stations without a total are left out.
 
-    With ``weight``, each station's total enters ``weight`` times.
+    With ``weight``, each station's total enters ``weight`` times. With
+    ``unit_scale``, totals are exact counts of 10^-unit_scale units and are
+    summed exactly before the one division.
     """
     v = F.col(value)
+
+    def as_value(total):
+        return units_to_value(total, unit_scale) if unit_scale is not None else total.cast("double")
+
     if weight is None:
-        mean = F.try_divide(F.sum(v).cast("double"), F.count(v).cast("double"))
+        mean = F.try_divide(as_value(F.sum(v)), F.count(v).cast("double"))
     else:
         w = F.col(weight)
-        mean = F.try_divide(F.sum(v * w).cast("double"), F.sum(w).cast("double"))
+        mean = F.try_divide(as_value(F.sum(v * w)), F.sum(w).cast("double"))
     aggs = [mean.alias(out)]
     if with_count:
         aggs.append(F.count(v).alias(with_count))

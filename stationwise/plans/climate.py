@@ -130,17 +130,18 @@ def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame
     listed twice counts once, unless ``count_repeated_listings`` is set, in which
     case it enters the mean once per listing (the DataFrame lab's inner join).
     Members are applied before aggregating when the list is small enough to
-    broadcast, after it otherwise; the monthly totals stay exact decimals until
+    broadcast, after it otherwise; the monthly totals stay exact unit counts until
     the final division.
     """
     readings = with_value(filter_years(precip, years), "prec")
     totals = aggregate_members(readings, region_members(region_stations, region_name),
-                               lambda rows: monthly_totals(rows, scale=scale, exact_decimal=True))
+                               lambda rows: monthly_totals(rows, scale=scale, in_units=True))
     weight = None
     if count_repeated_listings:
         totals = totals.join(region_listing_counts(region_stations, region_name), "station")
         weight = "n_listed"
-    out = mean_of_station_totals(totals, ["year", "month"], "monthly_prec", "avg_prec", weight=weight)
+    out = mean_of_station_totals(totals, ["year", "month"], "monthly_prec", "avg_prec", weight=weight,
+                                 unit_scale=scale)
     return sort_by_measure(out, "avg_prec", ["year", "month"])
 
 

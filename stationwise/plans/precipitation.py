@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.calendar import month, year
-from stationwise.functions.exact import MEASUREMENT_SCALE, as_decimal
+from stationwise.functions.exact import MEASUREMENT_SCALE, exact_unit_sum
 from stationwise.operators.aggregates import daily_totals, mean_of_station_totals, monthly_totals
 from stationwise.operators.extremes import one_row_at_extreme
 from stationwise.operators.filters import filter_years, with_value
@@ -41,7 +41,7 @@ def wettest_day_per_station(precip: DataFrame, scale: int = MEASUREMENT_SCALE) -
 def _station_period_totals(precip: DataFrame, years, by_month: bool, scale: int) -> DataFrame:
     rows = with_value(filter_years(precip, years), "prec")
     keys = ["station", year().alias("year")] + ([month().alias("month")] if by_month else [])
-    return rows.groupBy(*keys).agg(F.sum(as_decimal("prec", scale)).alias("total"))
+    return rows.groupBy(*keys).agg(exact_unit_sum("prec", scale).alias("total"))
 
 
 def regions_precipitation(precip: DataFrame, region_stations: DataFrame, years=None, by_month: bool = True,
@@ -52,7 +52,7 @@ def regions_precipitation(precip: DataFrame, region_stations: DataFrame, years=N
     members = region_members(region_stations)
     joined = totals.join(members, "station")
     keys = ["region_name", "year"] + (["month"] if by_month else [])
-    return mean_of_station_totals(joined, keys, "total", "avg_prec", with_count="n_stations")
+    return mean_of_station_totals(joined, keys, "total", "avg_prec", with_count="n_stations", unit_scale=scale)
 
 
 def all_regions_monthly_precipitation(precip: DataFrame, region_stations: DataFrame,

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationwise import schemas
 from stationwise.config import fits_broadcast
 from stationwise.functions.calendar import in_years, midnight_after, month, year
-from stationwise.functions.exact import MEASUREMENT_SCALE, as_decimal
+from stationwise.functions.exact import MEASUREMENT_SCALE, exact_unit_sum, units_to_value
 from stationwise.operators.joins import region_members
 from stationwise.plans.quality import LATE_AFTER_DAYS
 from stationwise.sources.sinks import list_names
@@ -109,15 +109,16 @@ def start_regional_monthly_precipitation(spark: SparkSession, source_dir: str, s
     agg = (rows.where(in_years(years) & F.col("prec").isNotNull())
            .join(members, "station", "left_semi")
            .groupBy("station", year().alias("year"), month().alias("month"))
-           .agg(F.sum(as_decimal("prec", MEASUREMENT_SCALE)).alias("total")))
+           .agg(exact_unit_sum("prec", MEASUREMENT_SCALE).alias("total")))
     return _start_changelog(agg, state_dir, "regional_monthly_precipitation", trigger)
 
 
 def read_regional_monthly_precipitation(spark: SparkSession, state_dir: str) -> DataFrame:
     cur = read_current(spark, _paths(state_dir)["changes"], ["station", "year", "month"],
-                       "station string, year int, month int, total decimal(28,1)")
+                       "station string, year int, month int, total bigint")
     return (cur.groupBy("year", "month")
-            .agg(F.try_divide(F.sum("total").cast("double"), F.count(F.lit(1)).cast("double")).alias("avg_prec")))
+            .agg(F.try_divide(units_to_value(F.sum("total"), MEASUREMENT_SCALE),
+                              F.count(F.lit(1)).cast("double")).alias("avg_prec")))
 
 
 # Latest reading per station
@@ -168,7 +169,7 @@ def start_daily_precipitation_totals(spark: SparkSession, source_dir: str, state
                .withColumn("emit_at", emit_at.cast("timestamp"))
                .withWatermark("emit_at", f"{late_after_days} days"))
     agg = (on_time.groupBy("station", "obs_date", "emit_at")
-           .agg(F.sum(as_decimal("prec", MEASUREMENT_SCALE)).alias("total"), F.count(F.lit(1)).alias("n_rows")))
+           .agg(exact_unit_sum("prec", MEASUREMENT_SCALE).alias("total"), F.count(F.lit(1)).alias("n_rows")))
     totals_q = (agg.writeStream.queryName("daily_precipitation_totals").format("parquet")
                 .option("path", p["rows"]).option("checkpointLocation", p["checkpoint"])
                 .outputMode("append").trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -177,7 +178,7 @@ def start_daily_precipitation_totals(spark: SparkSession, source_dir: str, state
 
 def read_closed_days(spark: SparkSession, state_dir: str) -> DataFrame:
     """Totals of the days already closed and emitted by the stream."""
-    schema = "station string, obs_date date, emit_at timestamp, total decimal(28,1), n_rows bigint"
+    schema = "station string, obs_date date, emit_at timestamp, total bigint, n_rows bigint"
     path = _paths(state_dir)["rows"]
     if not list_names(spark, path):
         return spark.createDataFrame([], schema)
@@ -189,7 +190,7 @@ def read_open_days(spark: SparkSession, state_dir: str) -> DataFrame:
     checkpoint = _paths(state_dir)["checkpoint"]
     if not list_names(spark, f"{checkpoint}/commits"):
         return spark.createDataFrame(
-            [], "station string, obs_date date, emit_at timestamp, total decimal(28,1), n_rows bigint")
+            [], "station string, obs_date date, emit_at timestamp, total bigint, n_rows bigint")
     state = spark.read.format("statestore").load(checkpoint)
     return state.select("key.station", "key.obs_date", "key.emit_at", F.col("value.sum").alias("total"),
                         F.col("value.count").alias("n_rows"))
@@ -201,7 +202,8 @@ def read_daily_precipitation_totals(spark: SparkSession, state_dir: str, closed_
     if not closed_only:
         parts = parts.unionByName(read_open_days(spark, state_dir))
     return (parts.groupBy("station", "obs_date")
-            .agg(F.sum("total").cast("double").alias("daily_prec"), F.sum("n_rows").alias("n_rows")))
+            .agg(units_to_value(F.sum("total"), MEASUREMENT_SCALE).alias("daily_prec"),
+                 F.sum("n_rows").alias("n_rows")))
 
 
 def read_late_precipitation(spark: SparkSession, state_dir: str) -> DataFrame:
