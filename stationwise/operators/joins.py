@@ -43,13 +43,16 @@ LOOKUP_SALTS = 64
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str = "station", how: str = "inner",
-                salts: int = LOOKUP_SALTS, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                salts: int = LOOKUP_SALTS, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                bound: DataFrame | None = None) -> DataFrame:
     """Many-to-one join of fact rows to a dimension holding one row per ``key``.
 
     Broadcast when the dimension has a checked size; otherwise a salted shuffle
-    join whose hot keys are split ``salts`` ways.
+    join whose hot keys are split ``salts`` ways. ``bound`` is a table with at
+    least as many rows as the dimension (such as the raw table it was
+    de-duplicated from), checked instead of the dimension when that is cheaper.
     """
-    if fits_broadcast(dim, max_broadcast_rows):
+    if fits_broadcast(dim if bound is None else bound, max_broadcast_rows):
         return facts.join(F.broadcast(dim), key, how)
     salted_facts = facts.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]),
                                                      F.lit(salts)))
@@ -57,15 +60,18 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str = "station", how: str
     return salted_facts.join(salted_dim, [key, "__salt"], how).drop("__salt")
 
 
-def attach_coordinates(df: DataFrame, coords: DataFrame, strict: bool = True) -> DataFrame:
+def attach_coordinates(df: DataFrame, coords: DataFrame, strict: bool = True,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Add the station's ``lat`` and ``lon`` to every row.
 
     Strict mode keeps every row and raises when a station has no coordinates;
-    otherwise rows of unknown stations are dropped (inner join).
+    otherwise rows of unknown stations are dropped (inner join). ``bound`` is
+    passed on to :func:`lookup_join` (the station register the coordinates
+    came from).
     """
     if not strict:
-        return lookup_join(df, coords, "station", "inner")
-    joined = lookup_join(df, coords.withColumn("__known", F.lit(True)), "station", "left")
+        return lookup_join(df, coords, "station", "inner", bound=bound)
+    joined = lookup_join(df, coords.withColumn("__known", F.lit(True)), "station", "left", bound=bound)
     return joined.withColumn(
         "lat", F.when(F.col("__known").isNull(), F.raise_error(F.concat(
             F.lit("no station register row for station "), F.col("station"))))
@@ -103,16 +109,17 @@ def semi_join_members(df: DataFrame, members: DataFrame,
 
 
 def aggregate_members(readings: DataFrame, members: DataFrame, aggregate,
-                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                      max_broadcast_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """``aggregate`` applied to the members' readings, keyed by station.
 
     A member list of checked size is broadcast and applied before aggregating,
     so non-members are dropped in the scan tasks. A larger list is applied after
     aggregating, so the join sees one row per station and period, never the raw
-    readings of a hot station.
+    readings of a hot station. ``bound`` is a table with at least as many rows
+    as the member list, checked instead of it when cheaper.
     """
     ids = members.select("station").distinct()
-    if fits_broadcast(ids, max_broadcast_rows):
+    if fits_broadcast(ids if bound is None else bound, max_broadcast_rows):
         return aggregate(readings.join(F.broadcast(ids), "station", "left_semi"))
     return aggregate(readings).join(ids, "station", "left_semi")
 

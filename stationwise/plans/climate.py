@@ -134,8 +134,9 @@ def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame
     the final division.
     """
     readings = with_value(filter_years(precip, years), "prec")
+    listings = region_stations.where(F.col("region_name") == region_name)
     totals = aggregate_members(readings, region_members(region_stations, region_name),
-                               lambda rows: monthly_totals(rows, scale=scale, in_units=True))
+                               lambda rows: monthly_totals(rows, scale=scale, in_units=True), bound=listings)
     weight = None
     if count_repeated_listings:
         totals = totals.join(region_listing_counts(region_stations, region_name), "station")

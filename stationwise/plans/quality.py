@@ -122,9 +122,9 @@ def station_data_coverage(temps: DataFrame, late_after_days: int = LATE_AFTER_DA
                     F.col("n_late").cast("long")))
 
 
-def _outside_activity(readings: DataFrame, activity: DataFrame, source: str) -> DataFrame:
+def _outside_activity(readings: DataFrame, activity: DataFrame, stations: DataFrame, source: str) -> DataFrame:
     per_day = readings.groupBy("station", "obs_date").agg(F.count(F.lit(1)).alias("n"))
-    joined = lookup_join(per_day, activity, "station", "inner")
+    joined = lookup_join(per_day, activity, "station", "inner", bound=stations)
     outside = (F.col("obs_date") < F.col("active_from")) | (F.col("obs_date") > F.col("active_to"))
     return (joined.where(outside).groupBy("station", "active_from", "active_to")
             .agg(F.sum("n").alias("n_rows"), F.min("obs_date").alias("first_date"),
@@ -141,8 +141,8 @@ def readings_outside_station_activity(temps: DataFrame, precip: DataFrame, stati
     identical copies collapse to one activity span per station.
     """
     activity = stations.select("station", "active_from", "active_to").distinct()
-    return _outside_activity(temps, activity, "temperature").unionByName(
-        _outside_activity(precip, activity, "precipitation"))
+    return _outside_activity(temps, activity, stations, "temperature").unionByName(
+        _outside_activity(precip, activity, stations, "precipitation"))
 
 
 DISTINCT_TEMPERATURE_READINGS_SQL = "SELECT DISTINCT * FROM temperature_readings"
