@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Largest dimension (in rows) that a job broadcasts after checking its size.
 # Above this the job falls back to a shuffle join, so nothing unbounded is
 # ever shipped to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
