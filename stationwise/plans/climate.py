@@ -41,7 +41,7 @@ def yearly_temperature_extreme(temps: DataFrame, which: str = "max",
     ``ties="all"`` returns every reading at the extreme, repeated rows included;
     ``ties="one"`` returns one row per year with the smallest station id among
     those that reached it. Rows come hottest first; ``order="station"`` sorts by
-    station text, then temperature, both descending, as the RDD lab printed them.
+    station text, then temperature, both descending (the order of the (station, value) pairs).
     """
     rows = _year_temps(temps, years)
     n_years = None if years is None else years[1] - years[0] + 1
@@ -128,7 +128,7 @@ def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame
 
     Stations silent in a month are left out, not counted as zero. A station
     listed twice counts once, unless ``count_repeated_listings`` is set, in which
-    case it enters the mean once per listing (the DataFrame lab's inner join).
+    case it enters the mean once per listing, as a plain inner join with the list weighs it.
     Members are applied before aggregating when the list is small enough to
     broadcast, after it otherwise; the monthly totals stay exact unit counts until
     the final division.
@@ -146,7 +146,7 @@ def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame
     return sort_by_measure(out, "avg_prec", ["year", "month"])
 
 
-# Reference SQL for the reports above, over tables registered under their stored names.
+# The reports above in plain SQL, over tables registered under their stored names.
 
 YEARLY_MAX_TEMPERATURE_SQL = """
 WITH r AS (

@@ -83,7 +83,7 @@ def stored_line_counts(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# Reference SQL: lines, parsed lines and quarantined lines per landed file.
+# The same result in plain SQL: lines, parsed lines and quarantined lines per landed file.
 INGEST_LANDED_LINES_SQL = CLASSIFIED_LINES_SQL + """
 SELECT source_file, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_valid,
        count(*) FILTER (WHERE reason IS NOT NULL) AS n_quarantined

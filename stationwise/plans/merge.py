@@ -119,7 +119,7 @@ def merge_landing_days(spark: SparkSession, readings: DataFrame, table_dir: str,
     return commit
 
 
-# Reference SQL: after every landing day is merged, the table equals the latest version per key.
+# The same result in plain SQL: after every landing day is merged, the table equals the latest version per key.
 INCREMENTAL_MERGE_TEMPERATURE_SQL = """
 SELECT station, obs_date, obs_time, temp, quality, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY station, obs_date, obs_time

@@ -58,7 +58,7 @@ def _count_sql(name: str, sql: str) -> str:
     return f"SELECT '{name}' AS report, count(*) AS n_rows FROM ({sql.strip()})"
 
 
-# Reference SQL: rows per report after a complete run.
+# The same result in plain SQL: rows per report after a complete run.
 RUN_CLIMATE_REPORTS_SQL = "\nUNION ALL\n".join([
     _count_sql("yearly_max_temperature", climate.YEARLY_MAX_TEMPERATURE_SQL),
     _count_sql("yearly_min_temperature", climate.YEARLY_MIN_TEMPERATURE_SQL),

@@ -137,7 +137,7 @@ def quarantine(raw: DataFrame, classified: bool = False) -> DataFrame:
     return df.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason", "line")
 
 
-# Reference SQL: the same rules over the raw_lines table.
+# The same result in plain SQL: the same rules over the raw_lines table.
 CLASSIFIED_LINES_SQL = r"""
 WITH b AS (SELECT *, CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS b0
            FROM raw_lines),

@@ -58,8 +58,8 @@ def test_extremes_ties_and_bounds(spark):
                       [(2013, "100", 27.0), (1950, "200", 25.0), (2014, "300", -20.0)], ordered=True)
     assert_rows_equal(climate.yearly_min_temperature(temps).collect(),
                       [(1950, "100", 10.0), (2013, "100", 14.0), (2014, "300", -20.0)])
-    lab1 = climate.yearly_temperature_extreme(temps, "max", years=None, ties="one", order="station")
-    assert [r.station for r in lab1.collect()] == ["300", "300", "200", "100", "100"]
+    by_station = climate.yearly_temperature_extreme(temps, "max", years=None, ties="one", order="station")
+    assert [r.station for r in by_station.collect()] == ["300", "300", "200", "100", "100"]
 
 
 def test_warm_counts_threshold(spark):

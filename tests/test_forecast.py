@@ -216,3 +216,17 @@ def test_forecast_properties(spark):
     for kernel in ("sum", "product"):
         assert all(r.prediction is None or lo - 1e-9 <= r.prediction <= hi + 1e-9
                    for r in forecast.kernel_forecast(temps, stations, targets, kernel=kernel).collect())
+
+
+def test_large_target_sets_run_in_batches(spark, monkeypatch):
+    temps, stations, targets = _fixture(spark)
+    more = targets.union(spark.createDataFrame([(3, "r", 60.0, 17.0, dt.date(2013, 7, 5)),
+                                                (4, "s", 58.0, 16.0, dt.date(2001, 1, 1))], targets.schema))
+    whole = {(r.target_id, r.hour): r.prediction for r in forecast.kernel_forecast(temps, stations, more).collect()}
+    monkeypatch.setattr(forecast, "TARGET_BATCH_ROWS", 1)
+    assert len(forecast._target_batches(more)) == 8
+    batched = {(r.target_id, r.hour): r.prediction for r in forecast.kernel_forecast(temps, stations, more).collect()}
+    assert batched.keys() == whole.keys()
+    assert all(math.isclose(batched[k], v, rel_tol=1e-12) for k, v in whole.items())
+    d = forecast.station_target_distances(stations, more).count()
+    assert d == 3 * 4
