@@ -439,3 +439,13 @@ def readings_outside_station_activity(spark: SparkSession, tables_dir: str) -> D
     return quality.readings_outside_station_activity(read_temperature(spark, tables_dir),
                                                      read_precipitation(spark, tables_dir),
                                                      read_stations(spark, tables_dir))
+
+
+def station_precipitation_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's mean monthly precipitation total per calendar month."""
+    return precipitation.station_precipitation_climatology(read_precipitation(spark, tables_dir))
+
+
+def temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings far from their station's usual temperature for the month and hour."""
+    return quality.temperature_outliers(read_temperature(spark, tables_dir))

@@ -66,6 +66,14 @@ def regional_yearly_precipitation(precip: DataFrame, region_stations: DataFrame)
         "region_name", "year", "avg_prec", "n_stations")
 
 
+def station_precipitation_climatology(precip: DataFrame, scale: int = MEASUREMENT_SCALE) -> DataFrame:
+    """Each station's mean monthly total per calendar month, over the years it reported that month."""
+    totals = monthly_totals(precip, scale=scale, in_units=True)
+    return (mean_of_station_totals(totals, ["station", "month"], "monthly_prec", "avg_monthly_prec",
+                                   with_count="n_years", unit_scale=scale)
+            .select("station", "month", "avg_monthly_prec", "n_years"))
+
+
 def station_daily_weather(temps: DataFrame, precip: DataFrame, scale: int = MEASUREMENT_SCALE) -> DataFrame:
     """Per station and day: lowest and highest temperature and the precipitation total,
     for days present in both tables. Both sides are aggregated on the same key, so the
@@ -122,3 +130,11 @@ p AS (SELECT station, obs_date, CAST(sum(CAST(prec AS DECIMAL(18,1))) AS DOUBLE)
 SELECT t.station, t.obs_date, t.min_temp, t.max_temp, p.daily_prec
 FROM t JOIN p ON t.station = p.station AND t.obs_date = p.obs_date
 """
+
+STATION_PRECIPITATION_CLIMATOLOGY_SQL = """
+WITH t AS (SELECT station, year(obs_date) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+                  sum(CAST(prec AS DECIMAL(18,1))) AS total
+           FROM precipitation_readings WHERE prec IS NOT NULL GROUP BY 1, 2, 3)
+SELECT station, month, CAST(sum(total) AS DOUBLE) / count(*) AS avg_monthly_prec, count(*) AS n_years
+FROM t GROUP BY station, month
+"""

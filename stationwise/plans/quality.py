@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwise.functions.calendar import midnight_after, year
+from stationwise.functions.calendar import midnight_after, month, obs_hour, year
+from stationwise.functions.exact import exact_mean
 from stationwise.operators.dedup import distinct_rows, latest_per_key, reading_version_order
 from stationwise.operators.joins import lookup_join
 
@@ -145,6 +146,33 @@ def readings_outside_station_activity(temps: DataFrame, precip: DataFrame, stati
         _outside_activity(precip, activity, stations, "precipitation"))
 
 
+# Standard deviations from a station's usual temperature for the month and hour
+# beyond which a reading is reported as an outlier.
+OUTLIER_SIGMAS = 4.0
+
+
+def temperature_outliers(temps: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """Readings more than ``sigmas`` standard deviations from the mean of their station's
+    readings in the same calendar month and hour of day, with their quality flag.
+
+    The norms are one aggregation (one row per station, month and hour); they are
+    joined back to the readings with a lookup join that is broadcast when small
+    and salted when large, so a hot station's readings never meet in one task.
+    """
+    rows = (temps.where(F.col("temp").isNotNull())
+            .withColumn("month", month()).withColumn("hour", obs_hour()))
+    norms = (rows.groupBy("station", "month", "hour")
+             .agg(exact_mean("temp").alias("mean_temp"), F.stddev_samp("temp").alias("sd_temp"))
+             .where(F.col("sd_temp") > 0)
+             .withColumn("__key", F.concat_ws("|", "station", "month", "hour"))
+             .drop("station", "month", "hour"))
+    keyed = rows.withColumn("__key", F.concat_ws("|", "station", "month", "hour"))
+    joined = lookup_join(keyed, norms, "__key", "inner")
+    z = (F.col("temp") - F.col("mean_temp")) / F.col("sd_temp")
+    return (joined.withColumn("z", z).where(F.abs(F.col("z")) > sigmas)
+            .select("station", "obs_date", "obs_time", "temp", "quality", "mean_temp", "sd_temp", "z"))
+
+
 DISTINCT_TEMPERATURE_READINGS_SQL = "SELECT DISTINCT * FROM temperature_readings"
 
 LATEST_TEMPERATURE_READINGS_SQL = """
@@ -219,3 +247,15 @@ FROM r JOIN a ON r.station = a.station
 WHERE r.obs_date < a.active_from OR r.obs_date > a.active_to
 GROUP BY r.source, r.station, a.active_from, a.active_to
 """
+
+TEMPERATURE_OUTLIERS_SQL = """
+WITH r AS (SELECT *, CAST(month(obs_date) AS INTEGER) AS m, CAST(substr(obs_time, 1, 2) AS INTEGER) AS h
+           FROM temperature_readings WHERE temp IS NOT NULL),
+s AS (SELECT station, m, h, CAST(sum(CAST(temp AS DECIMAL(18,1))) AS DOUBLE) / count(*) AS mean_temp,
+             stddev_samp(temp) AS sd_temp
+      FROM r GROUP BY station, m, h)
+SELECT r.station, r.obs_date, r.obs_time, r.temp, r.quality, s.mean_temp, s.sd_temp,
+       (r.temp - s.mean_temp) / s.sd_temp AS z
+FROM r JOIN s ON r.station = s.station AND r.m = s.m AND r.h = s.h
+WHERE s.sd_temp > 0 AND abs((r.temp - s.mean_temp) / s.sd_temp) > 4.0
+"""

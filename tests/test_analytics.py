@@ -32,6 +32,8 @@ CASES = [
     (jobs.readings_outside_station_activity, quality.READINGS_OUTSIDE_STATION_ACTIVITY_SQL),
     (jobs.longest_dry_spell, indices.LONGEST_DRY_SPELL_SQL),
     (jobs.summer_and_frost_days, indices.SUMMER_AND_FROST_DAYS_SQL),
+    (jobs.station_precipitation_climatology, precipitation.STATION_PRECIPITATION_CLIMATOLOGY_SQL),
+    (jobs.temperature_outliers, quality.TEMPERATURE_OUTLIERS_SQL),
 ]
 
 
