@@ -126,3 +126,30 @@ def test_dry_spell_runs(spark):
                                          "quality string, ingested_at timestamp_ntz")
     got = {(r.year): (r.longest_dry_days, r.first_day) for r in indices.longest_dry_spell(precip).collect()}
     assert got == {2000: (3, dt.date(2000, 1, 1)), 2001: (1, dt.date(2001, 1, 1))}
+
+
+def test_outside_activity_and_outliers_on_built_rows(spark):
+    import datetime as dt
+    from stationwise.plans import quality as q
+    # Invented register spans and readings around them.
+    at = dt.datetime(2020, 1, 1)
+    stations = spark.createDataFrame([
+        ("A", "a", None, 60.0, 15.0, dt.date(2000, 1, 1), dt.date(2000, 12, 31), None),
+        ("A", "a", None, 60.0, 15.0, dt.date(2000, 1, 1), dt.date(2000, 12, 31), None),
+        ("B", "b", None, 61.0, 16.0, dt.date(2005, 1, 1), None, None)],
+        "station string, name string, height double, lat double, lon double, active_from date, active_to date, "
+        "elevation double")
+    t_schema = "station string, obs_date date, obs_time string, temp double, quality string, ingested_at timestamp_ntz"
+    temps = spark.createDataFrame([(s, d, "12:00:00", 1.0, "G", at) for s, d in [
+        ("A", dt.date(1999, 12, 31)), ("A", dt.date(2000, 6, 1)), ("A", dt.date(2001, 1, 1)),
+        ("B", dt.date(2004, 12, 31)), ("B", dt.date(2020, 5, 5))]], t_schema)
+    precip = spark.createDataFrame([], t_schema.replace("temp", "prec"))
+    got = {(r.source, r.station): (r.n_rows, r.first_date, r.last_date)
+           for r in q.readings_outside_station_activity(temps, precip, stations).collect()}
+    assert got == {("temperature", "A"): (2, dt.date(1999, 12, 31), dt.date(2001, 1, 1)),
+                   ("temperature", "B"): (1, dt.date(2004, 12, 31), dt.date(2004, 12, 31))}
+    # Invented July noon readings: thirty near 20 degrees and one far above them.
+    rows = [("S", dt.date(1990 + i, 7, 1), "12:10:00", 20.0 + (i % 3) * 0.1, "G", at) for i in range(30)]
+    rows.append(("S", dt.date(2021, 7, 2), "12:40:00", 35.0, "Y", at))
+    out = q.temperature_outliers(spark.createDataFrame(rows, t_schema)).collect()
+    assert [(r.temp, r.quality) for r in out] == [(35.0, "Y")] and out[0].z > 4
