@@ -230,3 +230,17 @@ def test_large_target_sets_run_in_batches(spark, monkeypatch):
     assert all(math.isclose(batched[k], v, rel_tol=1e-12) for k, v in whole.items())
     d = forecast.station_target_distances(stations, more).count()
     assert d == 3 * 4
+
+
+def test_sampling_options(spark):
+    from stationwise.operators.sampling import sample_random
+    temps, stations, targets = _fixture(spark)
+    full = forecast.kernel_forecast(temps, stations, targets).collect()
+    assert forecast.kernel_forecast(temps, stations, targets, fraction=1.0, seed=None).collect() == full
+    assert sample_random(temps, 1.0) is temps
+    data = tables_dir("sf0.01")
+    t = spark.read.parquet(f"{data}/temperature_readings.parquet")
+    s = spark.read.parquet(f"{data}/stations.parquet")
+    g = spark.read.parquet(f"{data}/forecast_targets.parquet").where("target_id = 1")
+    rows = models.tree_forecast(t, s, g, fraction=0.05).collect()
+    assert len(rows) == 11
