@@ -259,3 +259,28 @@ def test_preaggregation_does_not_change_forecasts(spark):
     for k, (x, y) in a.items():
         assert math.isclose(x, b[k][0], rel_tol=1e-9)
         assert (y is None and b[k][1] is None) or math.isclose(y, b[k][1], rel_tol=1e-9)
+
+
+def test_edge_fixture_forecast_values(spark):
+    # Invented readings and stations; expected values computed separately from the definitions.
+    at = dt.datetime(2020, 1, 1)
+    temps = spark.createDataFrame([(s, d, t, v, "G", at) for s, d, t, v in [
+        ("100", dt.date(1949, 7, 1), "12:00:00", 24.0), ("100", dt.date(1950, 7, 1), "12:00:00", 10.0),
+        ("200", dt.date(1950, 7, 1), "12:00:00", 25.0), ("300", dt.date(1950, 7, 2), "12:00:00", 25.0),
+        ("200", dt.date(1950, 7, 2), "03:00:00", 11.0), ("100", dt.date(2013, 7, 3), "02:00:00", 14.0),
+        ("100", dt.date(2013, 7, 3), "12:00:00", 27.0), ("200", dt.date(2013, 7, 4), "01:00:00", 15.0),
+        ("300", dt.date(2014, 12, 31), "23:00:00", -20.0), ("300", dt.date(2015, 7, 1), "12:00:00", 31.0)]],
+        T_SCHEMA)
+    stations = spark.createDataFrame([
+        (s, "x", None, lat, lon, dt.date(1900, 1, 1), None, None)
+        for s, lat, lon in [("100", 59.4113, 18.0578), ("200", 58.4113, 18.0578), ("300", 67.0, 20.0)]],
+        "station string, name string, height double, lat double, lon double, active_from date, "
+        "active_to date, elevation double")
+    targets = spark.createDataFrame([(1, "p", 59.4113, 18.0578, dt.date(2013, 7, 4))],
+                                    "target_id long, place string, lat double, lon double, target_date date")
+    sums = {r.hour: r.prediction for r in forecast.kernel_forecast(temps, stations, targets, "sum").collect()}
+    prods = {r.hour: r.prediction for r in forecast.kernel_forecast(temps, stations, targets, "product").collect()}
+    expected = {4: (13.040458, 13.928663), 12: (13.573248, 12.287596), 14: (19.846921, 26.470758),
+                24: (18.816751, 13.990143)}
+    for hour, (s, p) in expected.items():
+        assert round(sums[hour], 6) == s and round(prods[hour], 6) == p, hour
