@@ -171,9 +171,10 @@ def forecast_all_methods(spark: SparkSession, tables_dir: str, output: str | Non
              kern.select(F.lit("kernel_product").alias("method"), "target_id", "hour",
                          forecast.time_label("hour").alias("time_label"),
                          F.col("pred_product").alias("prediction"))]
+    trees = models.tree_forecasts(temps, stations, targets)
     for method in ("decision_tree", "random_forest"):
-        parts.append(models.tree_forecast(temps, stations, targets, method=method)
-                     .select(F.lit(method).alias("method"), "target_id", "hour", "time_label", "prediction"))
+        parts.append(trees[method].select(F.lit(method).alias("method"), "target_id", "hour", "time_label",
+                                          "prediction"))
     return _forecast_file(forecast.union_forecasts(*parts), output, ["method", "target_id", F.desc("hour")])
 
 
