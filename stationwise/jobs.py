@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.operators.sampling import sample_hash, sample_random
 from stationwise.config import fresh_folder
+from stationwise.operators.sampling import sample_hash, sample_random
 from stationwise.plans import (
     climate, forecast, indices, ingest, merge, models, precipitation, profiles, quality, reports, sketches,
 )
@@ -138,18 +138,23 @@ def forecast_kernel_product(spark: SparkSession, tables_dir: str, output: str |
     return _forecast_file(forecast.kernel_forecast(*_forecast_inputs(spark, tables_dir), kernel="product"), output)
 
 
+def _by_kernel(preds: DataFrame) -> DataFrame:
+    """One row per kernel method from a table holding both kernels' predictions side by side."""
+    rows = preds.select(F.explode(F.array(
+        F.struct(F.lit("kernel_sum").alias("method"), F.col("pred_sum").alias("prediction")),
+        F.struct(F.lit("kernel_product").alias("method"), F.col("pred_product").alias("prediction")))).alias("m"),
+        "target_id", "hour")
+    return rows.select("m.method", "target_id", "hour", forecast.time_label("hour").alias("time_label"),
+                       "m.prediction")
+
+
 def forecast_kernels_sampled(spark: SparkSession, tables_dir: str, fraction: float = 0.05,
                              seed: int | None = None) -> DataFrame:
     """Both kernel forecasts from a Bernoulli sample of the readings (unseeded by default)."""
     temps, stations, targets = _forecast_inputs(spark, tables_dir)
     preds = forecast.kernel_forecasts(forecast.hourly_readings(sample_random(temps, fraction, seed), stations),
                                       targets)
-    rows = preds.select(F.explode(F.array(
-        F.struct(F.lit("kernel_sum").alias("method"), F.col("pred_sum").alias("prediction")),
-        F.struct(F.lit("kernel_product").alias("method"), F.col("pred_product").alias("prediction")))).alias("m"),
-        "target_id", "hour")
-    return rows.select("m.method", "target_id", "hour", forecast.time_label("hour").alias("time_label"),
-                       "m.prediction").orderBy("method", "target_id", F.desc("hour"))
+    return _by_kernel(preds).orderBy("method", "target_id", F.desc("hour"))
 
 
 def forecast_decision_tree(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -165,12 +170,7 @@ def forecast_random_forest(spark: SparkSession, tables_dir: str, output: str | N
 def forecast_all_methods(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """All four forecasts of every target and hour in one table, tagged by method."""
     temps, stations, targets = _forecast_inputs(spark, tables_dir)
-    kern = forecast.kernel_forecasts(forecast.hourly_readings(temps, stations), targets)
-    parts = [kern.select(F.lit("kernel_sum").alias("method"), "target_id", "hour",
-                         forecast.time_label("hour").alias("time_label"), F.col("pred_sum").alias("prediction")),
-             kern.select(F.lit("kernel_product").alias("method"), "target_id", "hour",
-                         forecast.time_label("hour").alias("time_label"),
-                         F.col("pred_product").alias("prediction"))]
+    parts = [_by_kernel(forecast.kernel_forecasts(forecast.hourly_readings(temps, stations), targets))]
     trees = models.tree_forecasts(temps, stations, targets)
     for method in ("decision_tree", "random_forest"):
         parts.append(trees[method].select(F.lit(method).alias("method"), "target_id", "hour", "time_label",
