@@ -112,15 +112,20 @@ def publish(spark: SparkSession, path: str, write) -> bool:
     """Write a folder with ``write(staging_path)`` and rename it to ``path``.
 
     Returns False without writing when ``path`` is already published, so a
-    restarted job skips finished outputs. A staging folder left by an earlier,
-    interrupted run is never reused or touched; each run stages under a new name.
+    restarted job skips finished outputs. The staging folder's name starts with
+    an underscore and has no ``=``, so Spark's file listing never reads it as
+    part of a table; a
+    staging folder left by an earlier, interrupted run is never reused or
+    touched, as each run stages under a new name.
     """
     path = path.rstrip("/")
     if is_published(spark, path):
         return False
     if path_exists(spark, path):
         raise RuntimeError(f"{path} exists but was not completely written")
-    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    parent, name = path.rsplit("/", 1)
+    # Spark skips names starting with an underscore unless they look like "key=value".
+    staging = f"{parent}/_staging-{name.replace('=', '-')}-{uuid.uuid4().hex}"
     write(staging)
     rename(spark, staging, path)
     return True

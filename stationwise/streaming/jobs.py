@@ -27,7 +27,7 @@ from stationwise.functions.exact import MEASUREMENT_SCALE, exact_unit_sum, units
 from stationwise.operators.joins import region_members
 from stationwise.plans.quality import LATE_AFTER_DAYS
 from stationwise.sources.sinks import list_names
-from stationwise.streaming.changelog import batch_writer, read_current
+from stationwise.streaming.changelog import batch_writer, compact, read_current
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -236,6 +236,24 @@ def read_distinct_precipitation(spark: SparkSession, state_dir: str) -> DataFram
     return spark.read.schema(schemas.PRECIPITATION).parquet(_paths(state_dir)["rows"])
 
 
+# Changelog keys and schemas of the update-mode jobs, for reading and compaction.
+CHANGELOGS = {
+    "yearly_max_temperature": (["year", "temp"], "year int, temp double, n bigint, station string"),
+    "monthly_warm_counts": (["year", "month", "station"], "year int, month int, station string, n bigint"),
+    "regional_monthly_precipitation": (["station", "year", "month"],
+                                       "station string, year int, month int, total bigint"),
+    "station_latest_reading": (["station"], "station string, latest struct<obs_date: date, obs_time: string, "
+                                            "ingested_at: timestamp_ntz, temp: double>"),
+}
+
+
+def compact_changelog(spark: SparkSession, state_dir: str, job: str) -> int | None:
+    """Snapshot the current result of an update-mode job (a key of ``CHANGELOGS``) so later
+    reads start from it; returns the last batch id covered."""
+    keys, schema = CHANGELOGS[job]
+    return compact(spark, _paths(state_dir)["changes"], keys, schema)
+
+
 def run_to_end(queries) -> None:
     """Wait for queries started with the default trigger to process all available files."""
     for q in (queries if isinstance(queries, list) else [queries]):

@@ -75,3 +75,12 @@ def test_views_and_schema(spark):
 def test_command_line_lists_every_job():
     jobs = available_jobs()
     assert "yearly_max_temperature" in jobs and "forecast_kernel_sum" in jobs and len(jobs) > 50
+
+
+def test_staging_folders_stay_out_of_tables(spark, scratch):
+    # A leftover staging folder, as an interrupted run would leave, is never read as table data.
+    table = f"{scratch}/log"
+    sinks.publish(spark, f"{table}/batch_id=0", lambda p: spark.range(2).write.parquet(p))
+    spark.range(5).write.parquet(f"{table}/_staging-batch_id-1-deadbeef")
+    df = spark.read.parquet(table)
+    assert df.count() == 2 and str(df.schema["batch_id"].dataType) == "IntegerType()"

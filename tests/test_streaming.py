@@ -67,3 +67,24 @@ def test_distinct_rows_and_latest_reading(spark, scratch):
     stream.run_to_end(stream.start_station_latest_reading(spark, tsrc, f"{scratch}/ts"))
     latest = stream.read_station_latest_reading(spark, f"{scratch}/ts").collect()
     assert [(r.station, r.obs_date, r.temp) for r in latest] == [("S", dt.date(2001, 3, 2), 5.0)]
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    d = dt.date(1999, 7, 1)
+    batches = [[("A", d, "12:00:00", 20.0, "G", _ts(d))],
+               [("B", d, "12:00:00", 25.0, "G", _ts(d)), ("A", d, "13:00:00", 25.0, "G", _ts(d))],
+               [("C", dt.date(1998, 7, 1), "12:00:00", 30.0, "G", _ts(d))]]
+    src = _land(spark, f"{scratch}/t", batches[:2], T_SCHEMA)
+    state = f"{scratch}/state"
+    stream.run_to_end(stream.start_yearly_max_temperature(spark, src, state))
+    before = stream.read_yearly_max_temperature(spark, state).collect()
+    assert stream.compact_changelog(spark, state, "yearly_max_temperature") == 1
+    assert_rows_equal(stream.read_yearly_max_temperature(spark, state).collect(), before)
+    assert [(r.max_temp, r.n_at_max, r.station) for r in before] == [(25.0, 2, "A")]
+    # Rows landing after the snapshot are read on top of it.
+    spark.createDataFrame(batches[2], T_SCHEMA).coalesce(1).write.parquet(f"{scratch}/tmp-late")
+    part = next(f for f in os.listdir(f"{scratch}/tmp-late") if f.endswith(".parquet"))
+    os.rename(f"{scratch}/tmp-late/{part}", f"{src}/landing-009.parquet")
+    stream.run_to_end(stream.start_yearly_max_temperature(spark, src, state))
+    got = {r.year: (r.max_temp, r.n_at_max, r.station) for r in stream.read_yearly_max_temperature(spark, state).collect()}
+    assert got == {1999: (25.0, 2, "A"), 1998: (30.0, 1, "C")}
