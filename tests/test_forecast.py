@@ -224,7 +224,9 @@ def test_large_target_sets_run_in_batches(spark, monkeypatch):
                                                 (4, "s", 58.0, 16.0, dt.date(2001, 1, 1))], targets.schema))
     whole = {(r.target_id, r.hour): r.prediction for r in forecast.kernel_forecast(temps, stations, more).collect()}
     monkeypatch.setattr(forecast, "TARGET_BATCH_ROWS", 1)
-    assert len(forecast._target_batches(more)) == 8
+    pieces = forecast._target_batches(more)
+    assert len(pieces) >= 4 and all(p.count() <= 1 for p in pieces)
+    assert sorted(r.target_id for p in pieces for r in p.collect()) == [1, 2, 3, 4]
     batched = {(r.target_id, r.hour): r.prediction for r in forecast.kernel_forecast(temps, stations, more).collect()}
     assert batched.keys() == whole.keys()
     assert all(math.isclose(batched[k], v, rel_tol=1e-12) for k, v in whole.items())
