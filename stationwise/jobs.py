@@ -450,3 +450,13 @@ def station_precipitation_climatology(spark: SparkSession, tables_dir: str) -> D
 def temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings far from their station's usual temperature for the month and hour."""
     return quality.temperature_outliers(read_temperature(spark, tables_dir))
+
+
+def regional_daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest and lowest temperature of each region on each day, over its member stations."""
+    return profiles.regional_daily_extremes(read_temperature(spark, tables_dir), read_region_stations(spark, tables_dir))
+
+
+def heat_wave_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more days with a regional maximum above 25 degrees, per region."""
+    return indices.heat_wave_spells(read_temperature(spark, tables_dir), read_region_stations(spark, tables_dir))

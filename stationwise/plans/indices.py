@@ -15,6 +15,7 @@ from stationwise.functions.calendar import year
 from stationwise.functions.exact import MEASUREMENT_SCALE
 from stationwise.operators.aggregates import daily_totals
 from stationwise.operators.filters import with_value
+from stationwise.plans.profiles import regional_daily_extremes
 
 # Daily maximum above which a day counts as a summer day, and daily minimum
 # below which it counts as a frost day, in degrees.
@@ -54,6 +55,24 @@ def summer_and_frost_days(temps: DataFrame, summer_max: float = SUMMER_DAY_MAX,
                  F.count_if(F.col("day_min") < frost_min).alias("frost_days")))
 
 
+def heat_wave_spells(temps: DataFrame, region_stations: DataFrame, threshold: float = SUMMER_DAY_MAX,
+                     min_days: int = 3) -> DataFrame:
+    """Per region, every run of at least ``min_days`` consecutive calendar days whose regional
+    maximum (over member stations) is above ``threshold``: first day, length and peak.
+
+    Readings are reduced to one row per region and day first, so the window over
+    each region's hot days holds at most one row per calendar day.
+    """
+    hot = (regional_daily_extremes(temps, region_stations)
+           .where(F.col("max_temp") > threshold).select("region_name", "obs_date", "max_temp"))
+    pos = F.row_number().over(Window.partitionBy("region_name").orderBy("obs_date"))
+    runs = (hot.withColumn("run", F.date_sub(F.col("obs_date"), pos))
+            .groupBy("region_name", "run")
+            .agg(F.min("obs_date").alias("first_day"), F.count(F.lit(1)).cast("int").alias("n_days"),
+                 F.max("max_temp").alias("peak_temp")))
+    return runs.where(F.col("n_days") >= min_days).select("region_name", "first_day", "n_days", "peak_temp")
+
+
 LONGEST_DRY_SPELL_SQL = """
 WITH d AS (SELECT station, obs_date, CAST(year(obs_date) AS INTEGER) AS year
            FROM precipitation_readings WHERE prec IS NOT NULL GROUP BY station, obs_date
@@ -74,3 +93,14 @@ SELECT station, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS n_days,
        count(*) FILTER (WHERE day_max > 25.0) AS summer_days, count(*) FILTER (WHERE day_min < 0.0) AS frost_days
 FROM d GROUP BY 1, 2
 """
+
+HEAT_WAVE_SPELLS_SQL = """
+WITH m AS (SELECT DISTINCT region_name, station FROM region_stations),
+s AS (SELECT station, obs_date, max(temp) AS max_temp FROM temperature_readings WHERE temp IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT m.region_name, s.obs_date, max(s.max_temp) AS max_temp FROM s JOIN m ON s.station = m.station
+      GROUP BY 1, 2 HAVING max(s.max_temp) > 25.0),
+i AS (SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY region_name ORDER BY obs_date) AS INTEGER) AS run
+      FROM d)
+SELECT region_name, min(obs_date) AS first_day, CAST(count(*) AS INTEGER) AS n_days, max(max_temp) AS peak_temp
+FROM i GROUP BY region_name, run HAVING count(*) >= 3
+"""

@@ -73,6 +73,17 @@ def regional_yearly_temperature_extremes(temps: DataFrame, region_stations: Data
                  F.count(F.lit(1)).alias("n_stations")))
 
 
+def regional_daily_extremes(temps: DataFrame, region_stations: DataFrame) -> DataFrame:
+    """Per region and day: the highest and lowest temperature over member stations and how many
+    members reported, to follow heat waves and cold spells across a region."""
+    per_station = (with_value(temps, "temp").groupBy("station", "obs_date")
+                   .agg(F.max("temp").alias("max_temp"), F.min("temp").alias("min_temp")))
+    joined = per_station.join(region_members(region_stations), "station")
+    return (joined.groupBy("region_name", "obs_date")
+            .agg(F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp"),
+                 F.count(F.lit(1)).alias("n_stations")))
+
+
 def regional_monthly_mean_temperature(temps: DataFrame, region_stations: DataFrame,
                                       scale: int = MEASUREMENT_SCALE) -> DataFrame:
     """Plain mean over a region's reporting members of their monthly mean temperatures."""
@@ -131,3 +142,11 @@ s AS (SELECT station, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_da
 SELECT m.region_name, s.year, s.month, avg(s.avg_temp) AS avg_temp, count(*) AS n_stations
 FROM s JOIN m ON s.station = m.station GROUP BY 1, 2, 3
 """
+
+REGIONAL_DAILY_EXTREMES_SQL = """
+WITH m AS (SELECT DISTINCT region_name, station FROM region_stations),
+s AS (SELECT station, obs_date, max(temp) AS max_temp, min(temp) AS min_temp
+      FROM temperature_readings WHERE temp IS NOT NULL GROUP BY 1, 2)
+SELECT m.region_name, s.obs_date, max(s.max_temp) AS max_temp, min(s.min_temp) AS min_temp, count(*) AS n_stations
+FROM s JOIN m ON s.station = m.station GROUP BY 1, 2
+"""

@@ -34,6 +34,8 @@ CASES = [
     (jobs.summer_and_frost_days, indices.SUMMER_AND_FROST_DAYS_SQL),
     (jobs.station_precipitation_climatology, precipitation.STATION_PRECIPITATION_CLIMATOLOGY_SQL),
     (jobs.temperature_outliers, quality.TEMPERATURE_OUTLIERS_SQL),
+    (jobs.regional_daily_extremes, profiles.REGIONAL_DAILY_EXTREMES_SQL),
+    (jobs.heat_wave_spells, indices.HEAT_WAVE_SPELLS_SQL),
 ]
 
 
