@@ -197,10 +197,15 @@ def read_open_days(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def read_daily_precipitation_totals(spark: SparkSession, state_dir: str, closed_only: bool = False) -> DataFrame:
-    """Current daily totals: closed days, plus (unless ``closed_only``) the days still open."""
+    """Current daily totals: closed days, plus (unless ``closed_only``) the days still open.
+
+    A day emitted as closed while the state was being read may still show in
+    the state; the closed total is final, so that open copy is dropped.
+    """
     parts = read_closed_days(spark, state_dir)
     if not closed_only:
-        parts = parts.unionByName(read_open_days(spark, state_dir))
+        keys = ["station", "obs_date", "emit_at"]
+        parts = parts.unionByName(read_open_days(spark, state_dir).join(parts.select(*keys), keys, "left_anti"))
     return (parts.groupBy("station", "obs_date")
             .agg(units_to_value(F.sum("total"), MEASUREMENT_SCALE).alias("daily_prec"),
                  F.sum("n_rows").alias("n_rows")))
