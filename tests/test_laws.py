@@ -82,3 +82,16 @@ def test_parsing_partitions_the_lines(spark, data):
         assert not ids & set(got)
         ids |= set(got)
     assert len(ids) == duck_rows("SELECT count(*) FROM raw_lines", name)[0][0]
+
+
+def test_sweep_default_rows_equal_forecasts(spark, data):
+    d, _ = data
+    sweep = {(r.target_id, r.hour): (r.pred_sum, r.pred_product)
+             for r in jobs.forecast_kernel_bandwidth_sweep(spark, d).collect()
+             if (r.h_distance, r.h_date, r.h_time) == (100, 10, 2)}
+    sums = {(r.target_id, r.hour): r.prediction for r in jobs.forecast_kernel_sum(spark, d).collect()}
+    prods = {(r.target_id, r.hour): r.prediction for r in jobs.forecast_kernel_product(spark, d).collect()}
+    assert sweep.keys() == sums.keys() == prods.keys()
+    for k, (s, p) in sweep.items():
+        assert math.isclose(s, sums[k], rel_tol=1e-9)
+        assert (p is None and prods[k] is None) or math.isclose(p, prods[k], rel_tol=1e-9)
