@@ -82,3 +82,20 @@ def test_ingest_is_idempotent(spark, scratch):
     assert all(r.n_rows == r.n_line_ids for r in counts.values())
     assert sum(r.n_rows for r in counts.values()) == sum(expected.values())
     assert counts["temperature"].n_rows == first[landed.KIND_FILES["temperature"]].n_valid
+
+
+def test_ingest_resumes_after_partial_run(spark, scratch):
+    from pyspark.sql import functions as F
+    data = tables_dir("sf0.01")
+    raw = spark.read.parquet(f"{data}/raw_lines.parquet")
+    root = f"{scratch}/partial"
+    classified = landed.classify_lines(raw)
+    bounds = raw.agg(F.min("line_id"), F.max("line_id")).first()
+    # A run that stopped after storing only the temperature table.
+    ingest._append_new(spark, root, "temperature", landed.parse_lines(classified, "temperature", classified=True),
+                       bounds[0], bounds[1])
+    report = {r.source_file: r for r in ingest.ingest_lines(spark, raw, root).collect()}
+    counts = {r.table: r for r in ingest.stored_line_counts(spark, root).collect()}
+    assert all(r.n_rows == r.n_line_ids for r in counts.values())
+    assert counts["temperature"].n_rows == report[landed.KIND_FILES["temperature"]].n_valid
+    assert sum(r.n_rows for r in counts.values()) == raw.count()
