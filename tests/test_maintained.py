@@ -57,3 +57,15 @@ def test_reports_resume(spark, scratch):
     lines = spark.read.text(f"{root}/monthly_warm_readings").collect()
     first = jobs.monthly_warm_readings(spark, data).first()
     assert lines[0].value == f"{first.year};{first.month};{first.n_readings}"
+
+
+def test_merge_ignores_unrecorded_versions(spark, scratch):
+    data = tables_dir("odd")
+    table = f"{scratch}/cur"
+    readings = read_temperature(spark, data)
+    merge.merge_landing_days(spark, readings, table, days_per_commit=5000, max_commits=1)
+    # A version written by a run that stopped before its commit record; it must never be read.
+    readings.limit(10).withColumn("month", readings.obs_date.cast("string").substr(1, 7)) \
+        .write.partitionBy("month").parquet(f"{table}/v9999999999-stray")
+    merge.merge_landing_days(spark, readings, table, days_per_commit=5000)
+    assert_rows_equal(merge.read_current_table(spark, table).collect(), quality.latest_readings(readings).collect())
