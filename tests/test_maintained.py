@@ -69,3 +69,13 @@ def test_merge_ignores_unrecorded_versions(spark, scratch):
         .write.partitionBy("month").parquet(f"{table}/v9999999999-stray")
     merge.merge_landing_days(spark, readings, table, days_per_commit=5000)
     assert_rows_equal(merge.read_current_table(spark, table).collect(), quality.latest_readings(readings).collect())
+
+
+def test_reports_ignore_leftover_staging(spark, scratch):
+    data = tables_dir("sf0.001")
+    root = f"{scratch}/reports"
+    # A half-written staging folder, as a stop during a write would leave.
+    spark.range(3).selectExpr("CAST(id AS STRING) AS value").write.text(f"{root}/_staging-yearly_max_temperature-0000")
+    got = {r.report: r.n_rows for r in jobs.run_climate_reports(spark, data, root).collect()}
+    assert got["yearly_max_temperature"] == jobs.yearly_max_temperature(spark, data).count()
+    assert len(got) == 7
