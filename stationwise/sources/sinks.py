@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationwise.config import fresh_folder
+
 
 def _delimited_line(df: DataFrame, sep: str = ";") -> Column:
     # NULL becomes an empty field so every line keeps its column positions.
@@ -131,34 +133,24 @@ def publish(spark: SparkSession, path: str, write) -> bool:
     return True
 
 
-def stage_table(df: DataFrame, purpose: str, sort_within: list[str] | None = None) -> tuple[DataFrame, str | None]:
+def stage_table(df: DataFrame, purpose: str, sort_within: list[str] | None = None) -> tuple[DataFrame, str]:
     """Write ``df`` once to a new folder under the session's checkpoint folder and read it back.
 
     The written table cuts the lineage: a task lost with its executor re-reads
     the table instead of recomputing every step before it, and later filters
     are pruned at the Parquet scan; a cache built on the re-read rows rebuilds a
     lost block from the table. Returns the re-read DataFrame and the folder
-    (to pass to :func:`drop_staged`). Without a checkpoint folder the rows are
-    persisted instead and the folder is None.
+    (to pass to :func:`drop_staged`).
     """
-    from pyspark import StorageLevel
-
-    from stationwise.config import fresh_folder
-
     spark = df.sparkSession
-    try:
-        path = fresh_folder(spark, purpose)
-    except RuntimeError:
-        return df.persist(StorageLevel.MEMORY_AND_DISK), None
+    path = fresh_folder(spark, purpose)
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
-def drop_staged(spark: SparkSession, df: DataFrame, path: str | None) -> None:
-    """Release what :func:`stage_table` made: the folder it wrote in this run, or the cached rows."""
+def drop_staged(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Release what :func:`stage_table` made: the folder it wrote in this run and any cached rows."""
     df.unpersist()
-    if path is None:
-        return
     fs, hpath, _ = _hadoop_fs(spark, path)
     fs.delete(hpath, True)
