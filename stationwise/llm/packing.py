@@ -22,7 +22,7 @@ from stationwise.llm.tokens import TextEncoder
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length int, ids_crc32 long"
 PLAN_COLUMNS = "length int, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
-RANK_GROUP = 100_000
+RANK_GROUP = 10_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, separator: int = 0,

@@ -64,7 +64,7 @@ def section_tokens(docs: DataFrame, tokenizer_file: str, sections: Callable[[str
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file, offsets=True)
+        encoder = TextEncoder(tokenizer_file, remember=300_000)
         for batch in batches:
             spans, counts = [], []
             for text in batch.column("text"):
