@@ -15,9 +15,9 @@ from stationwise.llm.common import WORD, read_table, staged
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
-RUN_DOCUMENTS = 100_000
+RUN_DOCUMENTS = 5_000
 SHUFFLE_ROUNDS = 24
-STRETCH = 65_536
+STRETCH = 8_192
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
@@ -107,14 +107,17 @@ def mix_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: i
                .withColumn("all_slots", F.sum("slots").over(Window.partitionBy())))
     # A source's slots are listed in stretches, so that a large source spreads over many tasks.
     stretch = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(STRETCH).cast("long")))
-    stretches = counted.withColumn("start", stretch).repartition("source_key", "start")
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = counted.withColumn("start", stretch).repartition(tasks, "source_key", "start")
     turns = F.sequence(F.col("start"), F.least(F.col("start") + STRETCH, F.col("slots")) - 1)
     slots = stretches.withColumn("turn", F.explode(turns)).withColumn("lap", F.floor(F.col("turn") / F.col("blocks")))
     place = shuffled(F.col("first_slot") + F.col("turn"), F.col("all_slots"))
     block = shuffled(F.col("turn") % F.col("blocks"), F.col("blocks"), F.col("source_key"), F.col("lap"))
-    return (slots.select(place.alias("place"), "source_key", "lap", block.alias("block"))
-            .select(F.floor(F.col("place") / shard_slots).alias("shard"), (F.col("place") % shard_slots).alias("slot"),
-                    "source_key", "lap", "block"))
+    mixed = (slots.select(place.alias("place"), "source_key", "lap", block.alias("block"))
+             .select(F.floor(F.col("place") / shard_slots).alias("shard"), (F.col("place") % shard_slots).alias("slot"),
+                     "source_key", "lap", "block"))
+    # Written down, its real size is known when it is joined; seen from the few sources it looks small.
+    return staged(mixed, "mix_slots")
 
 
 def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
