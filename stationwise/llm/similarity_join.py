@@ -25,6 +25,7 @@ SKETCH = 64
 # tenths would be as likely as 1 in 10**13, and is impossible below 150 shingles.
 SKETCH_SHARE = 0.3
 TREE_SHINGLES = 4_000_000
+MARKS = 1 << 20
 
 
 def shingle_sketches(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -113,6 +114,11 @@ def join_families(docs: DataFrame, members: DataFrame, width: int, percent: int)
     component. Those then visit all of its trees: a missing link has an end among them.
     """
 
+    # Most documents are in no family. A table of at most MARKS remainders, small
+    # enough for every task, keeps their texts from being shuffled.
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark")
+    docs = docs.withColumn("mark", mark).join(F.broadcast(members.select(mark).distinct()), "mark", "left_semi").drop("mark")
+
     def join(placed: DataFrame, purpose: str) -> DataFrame:
         return staged(join_in_trees(docs.join(placed, "doc_id"), width, percent), purpose)
 
