@@ -33,7 +33,7 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return np.stack([row.values.to_numpy(zero_copy_only=False) for row in lists]).astype(np.float32)
 
 
-def search_shards(rows: DataFrame, k: int, beam: int) -> DataFrame:
+def search_shards(rows: DataFrame, shards: int, k: int, beam: int) -> DataFrame:
     """Search every shard's graph for the shard's queries.
 
     ``rows`` holds ``shard``, ``embedding``, ``ids`` (the vectors that are equal
@@ -76,7 +76,7 @@ def search_shards(rows: DataFrame, k: int, beam: int) -> DataFrame:
                 [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                 ["query_id", "vec_id", "score"])
 
-    return (rows.repartition("shard").sortWithinPartitions("shard", F.col("query_id").asc_nulls_first())
+    return (rows.repartition(shards, "shard").sortWithinPartitions("shard", F.col("query_id").asc_nulls_first())
             .mapInArrow(search, FOUND))
 
 
@@ -103,7 +103,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = BEA
              .select(F.xxhash64("width", "number").alias("shard"), "embedding",
                      F.lit(None).cast("array<long>").alias("ids"), F.col("vec_id").alias("query_id")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (search_shards(base.union(asked), k, beam).withColumn("rank", F.row_number().over(best))
+    total = sizes.agg(F.sum("shards")).first()[0] or 1
+    return (search_shards(base.union(asked), total, k, beam).withColumn("rank", F.row_number().over(best))
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 

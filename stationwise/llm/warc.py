@@ -136,7 +136,8 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
 
     # An archive's records go to several readers, each with a stretch of the file.
     stretch = F.floor(F.col("offset") / (4 * READ_BYTES)).alias("stretch")
-    return (selected.select("archive", "offset", "length", stretch).repartition("archive", "stretch")
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    return (selected.select("archive", "offset", "length", stretch).repartition(1 + total // READ_BYTES, "archive", "stretch")
             .sortWithinPartitions("archive", "offset").drop("stretch").mapInArrow(read, RECORD))
 
 
