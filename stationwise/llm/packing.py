@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationwise.llm.common import read_table, staged, texts
-from stationwise.llm.tokens import TextEncoder
+from stationwise.llm.tokens import shared_encoder
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length int, ids_crc32 long"
 PLAN_COLUMNS = "length int, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, sep
     end = separator.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         for batch in batches:
             rows: list[list] = [[] for _ in range(5 + keep_ids)]
             for doc_id, text in zip(batch.column(0), batch.column(1)):

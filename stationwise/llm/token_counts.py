@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwise.llm.common import read_table, texts
-from stationwise.llm.tokens import TextEncoder
+from stationwise.llm.tokens import shared_encoder
 
 COLUMNS = "doc_id long, section int, start long, end long, tokens double"
 
@@ -64,7 +64,7 @@ def section_tokens(docs: DataFrame, tokenizer_file: str, sections: Callable[[str
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file, remember=300_000)
+        encoder = shared_encoder(tokenizer_file)
         for batch in batches:
             spans, counts = [], []
             for text in batch.column("text"):

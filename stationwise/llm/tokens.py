@@ -7,6 +7,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -42,7 +43,7 @@ class TextEncoder:
     never a token.
     """
 
-    def __init__(self, tokenizer_file: str, remember: int = 700_000):
+    def __init__(self, tokenizer_file: str, remember: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -78,3 +79,9 @@ class TextEncoder:
         spans = np.frombuffer(b"".join(known), np.int32).reshape(-1, 2).astype(np.int64)
         starts = np.fromiter(accumulate(map(len, chunks), initial=0), np.int64, len(chunks) + 1)[:-1]
         return spans + np.repeat(starts, [len(k) // 8 for k in known])[:, None]
+
+
+@cache
+def shared_encoder(tokenizer_file: str) -> TextEncoder:
+    """This process's encoder for a tokenizer; a worker's next task finds what earlier ones have learned."""
+    return TextEncoder(tokenizer_file)
