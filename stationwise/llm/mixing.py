@@ -172,14 +172,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
              .agg(F.array_sort(F.collect_list(F.struct("skip", "words"))).alias("taken_parts"))
              .withColumnsRenamed({"doc_id": "taken_id", "text_key": "taken_key"}))
     words = F.regexp_extract_all(F.col("text"), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    kept = F.array_join(F.transform("taken_parts", lambda p: F.array_join(
-        F.slice(F.col("taken_words"), p["skip"].cast("int") + 1, p["words"].cast("int")), "")), "")
+    # The text falls into words once; the outer transform gives them a name.
+    kept = F.transform(F.array(words), lambda w: F.array_join(F.transform("taken_parts", lambda p: F.array_join(
+        F.slice(w, p["skip"].cast("int") + 1, p["words"].cast("int")), "")), ""))[0]
     same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (text_key() == F.col("taken_key"))
-    mixed = (docs.dropDuplicates(["doc_id", "text"]).join(taken, same)
-             .withColumn("taken_words", words).withColumn("text", kept))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+    mixed = docs.dropDuplicates(["doc_id", "text"]).join(taken, same)
+    length = {"n_chars": F.length(kept).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    return mixed.select([({"text": kept} | length).get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
