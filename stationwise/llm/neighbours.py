@@ -44,13 +44,10 @@ def search_shards(rows: DataFrame, shards: int, k: int, beam: int) -> DataFrame:
     class Shard:
         def __init__(self, ids: list[list[int]], vectors: np.ndarray):
             self.ids, self.vectors = ids, vectors
-            # With one more component all vectors are equally long, which keeps the order by inner product.
-            lengths = (vectors.astype(float) ** 2).sum(1)
-            self.graph = SmallWorld(np.column_stack([vectors, np.sqrt(lengths.max() - lengths)]))
+            self.graph = SmallWorld(vectors)
 
         def answer(self, query_ids: list[int], queries: np.ndarray) -> Iterator[tuple[int, int, float]]:
-            wide = np.column_stack([queries, np.zeros(len(queries))])
-            for query_id, query, found in zip(query_ids, queries.astype(float), self.graph.search(wide, max(beam, k + 1))):
+            for query_id, query, found in zip(query_ids, queries.astype(float), self.graph.search(queries, max(beam, k + 1))):
                 found = found[found >= 0]
                 scores = self.vectors[found].astype(float) @ query
                 best = sorted((-s, i) for s, v in zip(scores.tolist(), found) for i in self.ids[v] if i != query_id)
