@@ -152,8 +152,7 @@ def forecast_kernels_sampled(spark: SparkSession, tables_dir: str, fraction: flo
                              seed: int | None = None) -> DataFrame:
     """Both kernel forecasts from a Bernoulli sample of the readings (unseeded by default)."""
     temps, stations, targets = _forecast_inputs(spark, tables_dir)
-    preds = forecast.kernel_forecasts(forecast.hourly_readings(sample_random(temps, fraction, seed), stations),
-                                      targets)
+    preds = forecast.kernel_forecasts(sample_random(temps, fraction, seed), stations, targets)
     return _by_kernel(preds).orderBy("method", "target_id", F.desc("hour"))
 
 
@@ -170,7 +169,7 @@ def forecast_random_forest(spark: SparkSession, tables_dir: str, output: str | N
 def forecast_all_methods(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """All four forecasts of every target and hour in one table, tagged by method."""
     temps, stations, targets = _forecast_inputs(spark, tables_dir)
-    parts = [_by_kernel(forecast.kernel_forecasts(forecast.hourly_readings(temps, stations), targets))]
+    parts = [_by_kernel(forecast.kernel_forecasts(temps, stations, targets))]
     trees = models.tree_forecasts(temps, stations, targets)
     for method in ("decision_tree", "random_forest"):
         parts.append(trees[method].select(F.lit(method).alias("method"), "target_id", "hour", "time_label",

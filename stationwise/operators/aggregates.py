@@ -8,19 +8,11 @@ moves, and no group is ever collected in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwise.functions.calendar import month, year
-from stationwise.functions.exact import MEASUREMENT_SCALE, exact_mean, exact_sum, exact_unit_sum, units_to_value
-
-
-def group_max(df: DataFrame, keys: list[str], col: str, alias: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.max(col).alias(alias or col))
-
-
-def group_min(df: DataFrame, keys: list[str], col: str, alias: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.min(col).alias(alias or col))
+from stationwise.functions.exact import MEASUREMENT_SCALE, exact_sum, exact_unit_sum, units_to_value
 
 
 def group_count(df: DataFrame, keys: list[str], alias: str = "count") -> DataFrame:
@@ -37,12 +29,6 @@ def group_count_distinct(df: DataFrame, keys: list[str], col: str, alias: str) -
     return df.groupBy(*keys).agg(F.count_distinct(col).alias(alias))
 
 
-def group_mean(df: DataFrame, keys: list[str], col: str, alias: str,
-               scale: int = MEASUREMENT_SCALE) -> DataFrame:
-    """Arithmetic mean of raw values per key, from an exact decimal sum."""
-    return df.groupBy(*keys).agg(exact_mean(col, scale).alias(alias))
-
-
 def daily_totals(precip: DataFrame, value: str = "prec", out: str = "daily_prec",
                  scale: int = MEASUREMENT_SCALE, with_count: bool = True) -> DataFrame:
     """Exact precipitation total per station and day over non-NULL values.
@@ -105,12 +91,3 @@ def mean_of_station_totals(totals: DataFrame, keys: list[str], value: str, out:
     if with_count:
         aggs.append(F.count(v).alias(with_count))
     return totals.groupBy(*keys).agg(*aggs)
-
-
-def weighted_mean(df: DataFrame, keys: list[str], value: str, weights: dict[str, str | Column]) -> DataFrame:
-    """Several sum(w * y) / sum(w) ratios from one aggregation; NULL where sum(w) is 0."""
-    aggs = []
-    for name, w in weights.items():
-        wc = F.col(w) if isinstance(w, str) else w
-        aggs.append(F.try_divide(F.sum(wc * F.col(value)), F.sum(wc)).alias(name))
-    return df.groupBy(*keys).agg(*aggs)

@@ -1,7 +1,7 @@
 """The rows at a group's extreme value.
 
-Both operators first reduce the readings to one value per group with a partial
-hash aggregation, then join that small table back to the readings. The join
+All rows at an extreme are found by reducing the readings to one value per group
+with a partial hash aggregation and joining that small table back to them. The join
 side has one row per group. It is broadcast when the caller proves a bound on
 the number of groups (a year range of N years has at most N); otherwise
 adaptive execution measures it and picks a broadcast or a shuffle join. No
@@ -40,11 +40,16 @@ def rows_at_extreme(df: DataFrame, keys: list[str], col: str, which: str = "max"
     return df.join(best, cond, "left_semi")
 
 
-def one_row_at_extreme(df: DataFrame, keys: list[str], col: str, which: str = "max",
-                       tie_col: str = "station", max_groups: int | None = None) -> DataFrame:
-    """One row per group: the extreme and the smallest ``tie_col`` among rows reaching it.
+def extremes_with_tie(df: DataFrame, keys: list[str], col: str, tie_col: str = "station") -> DataFrame:
+    """Per group ``max_<col>`` and ``min_<col>``, each with the smallest ``tie_col`` that reached it.
 
-    Text is compared in binary (code point) order, as Spark orders strings.
+    The rows are read once: they shrink to a highest and a lowest value per
+    group and ``tie_col``, which holds all that the answer needs. Text is
+    compared in binary (code point) order, as Spark orders strings.
     """
-    at = rows_at_extreme(df.select(*keys, col, tie_col), keys, col, which, max_groups)
-    return at.groupBy(*keys).agg(F.max(col).alias(col), F.min(tie_col).alias(tie_col))
+    each = df.groupBy(*keys, tie_col).agg(F.max(col).alias("__max"), F.min(col).alias("__min"))
+    best = each.groupBy(*keys).agg(F.min(F.struct((-F.col("__max")).alias("__negated"), F.col(tie_col).alias("tie"))).alias("__high"),
+                                   F.min(F.struct("__min", F.col(tie_col).alias("tie"))).alias("__low"))
+    # Subtracting from zero keeps a highest value of 0.0 from turning into -0.0.
+    return best.select(*keys, (F.lit(0.0) - F.col("__high.__negated")).alias(f"max_{col}"), F.col("__high.tie").alias(f"max_{tie_col}"),
+                       F.col("__low.__min").alias(f"min_{col}"), F.col("__low.tie").alias(f"min_{tie_col}"))

@@ -95,19 +95,6 @@ def region_listing_counts(region_stations: DataFrame, region_name: str) -> DataF
             .groupBy("station").agg(F.count(F.lit(1)).alias("n_listed")))
 
 
-def semi_join_members(df: DataFrame, members: DataFrame,
-                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Keep rows whose station is a member. Membership is tested, so repeats never multiply rows.
-
-    Meant for tables already reduced to a few rows per station, or for member
-    lists of a checked size (broadcast); see :func:`aggregate_members`.
-    """
-    ids = members.select("station").distinct()
-    if fits_broadcast(ids, max_broadcast_rows):
-        ids = F.broadcast(ids)
-    return df.join(ids, "station", "left_semi")
-
-
 def aggregate_members(readings: DataFrame, members: DataFrame, aggregate,
                       max_broadcast_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """``aggregate`` applied to the members' readings, keyed by station.
@@ -124,13 +111,6 @@ def aggregate_members(readings: DataFrame, members: DataFrame, aggregate,
     return aggregate(readings).join(ids, "station", "left_semi")
 
 
-def inner_join_members(df: DataFrame, region_stations: DataFrame, region_name: str) -> DataFrame:
-    """Rows of member stations joined to every listing of the region, so a station listed
-    k times appears k times (the weighting of a plain inner join with the list)."""
-    listings = region_stations.where(F.col("region_name") == region_name).select("station")
-    return df.join(listings, "station", "inner")
-
-
 def join_station_summaries(left: DataFrame, right: DataFrame) -> DataFrame:
     """Inner join of two per-station tables on the station id."""
     return left.join(right, "station", "inner")

@@ -15,7 +15,7 @@ from stationwise.functions.exact import MEASUREMENT_SCALE, exact_mean
 from stationwise.operators.aggregates import (
     group_count, group_count_distinct, max_daily_total, mean_of_station_totals, monthly_totals,
 )
-from stationwise.operators.extremes import one_row_at_extreme, rows_at_extreme
+from stationwise.operators.extremes import extremes_with_tie, rows_at_extreme
 from stationwise.operators.filters import filter_band, filter_threshold, filter_years, with_value
 from stationwise.operators.joins import (
     aggregate_members, join_station_summaries, region_listing_counts, region_members,
@@ -48,7 +48,8 @@ def yearly_temperature_extreme(temps: DataFrame, which: str = "max",
     if ties == "all":
         out = rows_at_extreme(rows, ["year"], "temp", which, max_groups=n_years)
     elif ties == "one":
-        out = one_row_at_extreme(rows, ["year"], "temp", which, tie_col="station", max_groups=n_years)
+        out = extremes_with_tie(rows, ["year"], "temp").select(
+            "year", F.col(f"{which}_station").alias("station"), F.col(f"{which}_temp").alias("temp"))
     else:
         raise ValueError("ties must be 'all' or 'one'")
     out = out.select("year", "station", "temp")
@@ -67,14 +68,8 @@ def yearly_min_temperature(temps: DataFrame, years=DEFAULT_EXTREME_YEARS, ties:
 
 def yearly_extremes(temps: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
     """Highest and lowest temperature of every year, each with one station that read it."""
-    rows = _year_temps(temps, years)
-    n_years = None if years is None else years[1] - years[0] + 1
-    hi = one_row_at_extreme(rows, ["year"], "temp", "max", max_groups=n_years).select(
-        "year", F.col("temp").alias("max_temp"), F.col("station").alias("max_station"))
-    lo = one_row_at_extreme(rows, ["year"], "temp", "min", max_groups=n_years).select(
-        "year", F.col("temp").alias("min_temp"), F.col("station").alias("min_station"))
-    return (hi.join(lo, "year").select("year", "max_temp", "max_station", "min_temp", "min_station")
-            .orderBy("year"))
+    return (extremes_with_tie(_year_temps(temps, years), ["year"], "temp")
+            .select("year", "max_temp", "max_station", "min_temp", "min_station").orderBy("year"))
 
 
 def _warm_rows(temps: DataFrame, threshold: float, inclusive: bool, years) -> DataFrame:

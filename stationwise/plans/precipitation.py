@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stationwise.functions.calendar import month, year
 from stationwise.functions.exact import MEASUREMENT_SCALE, exact_unit_sum
 from stationwise.operators.aggregates import daily_totals, mean_of_station_totals, monthly_totals
-from stationwise.operators.extremes import one_row_at_extreme
+from stationwise.operators.extremes import extremes_with_tie
 from stationwise.operators.filters import filter_years, with_value
 from stationwise.operators.joins import region_members
 
@@ -34,8 +34,8 @@ def monthly_precipitation_totals(precip: DataFrame, scale: int = MEASUREMENT_SCA
 def wettest_day_per_station(precip: DataFrame, scale: int = MEASUREMENT_SCALE) -> DataFrame:
     """Each station's day with the largest total, the earliest such day on a tie."""
     daily = daily_totals(precip, scale=scale, with_count=False)
-    return one_row_at_extreme(daily, ["station"], "daily_prec", "max", tie_col="obs_date").select(
-        "station", "obs_date", "daily_prec")
+    return extremes_with_tie(daily, ["station"], "daily_prec", tie_col="obs_date").select(
+        "station", F.col("max_obs_date").alias("obs_date"), F.col("max_daily_prec").alias("daily_prec"))
 
 
 def _station_period_totals(precip: DataFrame, years, by_month: bool, scale: int) -> DataFrame:

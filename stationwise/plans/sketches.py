@@ -17,12 +17,12 @@ from stationwise.functions.exact import MEASUREMENT_SCALE
 from stationwise.operators.aggregates import daily_totals
 from stationwise.operators.filters import with_value
 
-# Relative standard deviation of the distinct-count sketches. A quarter of the
-# allowed error keeps every estimate within bound with overwhelming probability.
-STATION_COUNT_RSD = 0.0125
-STATION_DAY_RSD = 0.005
+# Relative standard deviation of the distinct-count sketches: a sixth of the
+# allowed error or less, so that all of some thousand groups stay within bound.
+STATION_COUNT_RSD = 0.008
+STATION_DAY_RSD = 0.003
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group's rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_monthly_station_count(temps: DataFrame, rsd: float = STATION_COUNT_RSD) -> DataFrame:

@@ -1,8 +1,8 @@
 """Readers for the stored weather tables (one Parquet dataset per table).
 
-Each reader applies the declared schema, so a changed file layout fails loudly
-instead of being re-inferred, and Catalyst can push filters and column
-selections down into the Parquet scan.
+Each reader checks that the files hold the declared columns and applies their
+declared types, so a changed layout fails loudly instead of reading as NULL, and
+Catalyst can push filters and column selections down into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -17,8 +17,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table by name with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
+    """Read one stored table by name with its declared schema; raise if the files lack one of its columns."""
+    path, schema = table_path(tables_dir, name), schemas.TABLES[name]
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:

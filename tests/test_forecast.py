@@ -248,19 +248,13 @@ def test_sampling_options(spark):
     assert len(rows) == 11
 
 
-def test_preaggregation_does_not_change_forecasts(spark):
+def test_sum_kernel_is_the_same_with_and_without_the_product(spark):
     data = tables_dir("odd")
-    t = spark.read.parquet(f"{data}/temperature_readings.parquet")
-    s = spark.read.parquet(f"{data}/stations.parquet")
-    g = spark.read.parquet(f"{data}/forecast_targets.parquet")
-    a = {(r.target_id, r.hour): (r.pred_sum, r.pred_product)
-         for r in forecast.kernel_forecasts(forecast.hourly_readings(t, s, preaggregate=True), g).collect()}
-    b = {(r.target_id, r.hour): (r.pred_sum, r.pred_product)
-         for r in forecast.kernel_forecasts(forecast.hourly_readings(t, s, preaggregate=False), g).collect()}
-    assert a.keys() == b.keys()
-    for k, (x, y) in a.items():
-        assert math.isclose(x, b[k][0], rel_tol=1e-9)
-        assert (y is None and b[k][1] is None) or math.isclose(y, b[k][1], rel_tol=1e-9)
+    inputs = [spark.read.parquet(f"{data}/{name}.parquet") for name in ("temperature_readings", "stations", "forecast_targets")]
+    both = {(r.target_id, r.hour): r.pred_sum for r in forecast.kernel_forecasts(*inputs).collect()}
+    alone = {(r.target_id, r.hour): r.pred_sum for r in forecast.kernel_forecasts(*inputs, product=False).collect()}
+    assert both.keys() == alone.keys()
+    assert all(math.isclose(both[k], alone[k], rel_tol=1e-9) for k in both)
 
 
 def test_edge_fixture_forecast_values(spark):

@@ -38,6 +38,19 @@ def test_kernel_forecast_scans_readings_once(spark):
     assert "BroadcastNestedLoopJoin" in text
 
 
+def test_sum_forecast_pairs_no_reading_with_a_target(spark):
+    text = plan(jobs.forecast_kernel_sum(spark, tables_dir("sf0.01")))
+    below = text[text.index("BroadcastNestedLoopJoin"):].splitlines()[1]
+    assert "HashAggregate" in below or "Project" in below
+    assert all(line.count("temp#") == 0 for line in text.splitlines() if "BroadcastNestedLoopJoin" in line)
+    assert " * w_" not in text and "q_100_10" not in text
+
+
+def test_yearly_extremes_with_one_station_scan_once(spark):
+    for name in ("yearly_extremes_all_years", "yearly_max_temperature_one", "yearly_min_temperature_one"):
+        assert plan(getattr(jobs, name)(spark, tables_dir("sf0.01"))).count("temperature_readings.parquet") == 1
+
+
 def test_year_range_reaches_the_scan(spark):
     text = plan(jobs.monthly_station_mean(spark, tables_dir("sf0.01")))
     pushed = text[text.index("PushedFilters"):]
