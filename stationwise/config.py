@@ -39,10 +39,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/stationwise/{purpose}/{uuid.uuid4().hex}"
 
 
+def state_folder(spark: SparkSession, job: str) -> str:
+    """Where a job that keeps state between runs has it.
+
+    With the setting ``spark.stationwise.state.dir`` this is the job's own
+    folder there, so a run continues what an earlier one began; one such
+    directory belongs to one set of tables. Without it, the run starts anew.
+    """
+    root = spark.conf.get("spark.stationwise.state.dir", None)
+    return f"{root.rstrip('/')}/{job}" if root else fresh_folder(spark, job)
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    The check stops reading after ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large.
+    Meant for stored tables: the check stops reading after ``max_rows + 1`` rows.
+    A computed table would be computed for the check and again for its use.
     """
     return df.limit(max_rows + 1).count() <= max_rows

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.config import fresh_folder
+from stationwise.config import state_folder
 from stationwise.operators.sampling import sample_hash, sample_random
 from stationwise.plans import (
     climate, forecast, indices, ingest, merge, models, precipitation, profiles, quality, reports, sketches,
@@ -398,7 +398,7 @@ def ingest_landed_lines(spark: SparkSession, tables_dir: str, output_root: str |
 
     Without ``output_root`` the tables go to a new folder under the session's checkpoint folder.
     """
-    root = output_root or fresh_folder(spark, "ingest")
+    root = output_root or state_folder(spark, "ingest")
     return ingest.ingest_lines(spark, read_raw_lines(spark, tables_dir), root)
 
 
@@ -408,7 +408,7 @@ def incremental_merge_temperature(spark: SparkSession, tables_dir: str, table_di
                                   days_per_commit: int = 1, max_commits: int | None = None) -> DataFrame:
     """Merge the temperature readings' landing days, oldest first, into a keyed current-readings
     table at ``table_dir`` (resuming after its last committed day) and return the table."""
-    table_dir = table_dir or fresh_folder(spark, "current_temperature")
+    table_dir = table_dir or state_folder(spark, "current_temperature")
     merge.merge_landing_days(spark, read_temperature(spark, tables_dir), table_dir, days_per_commit, max_commits)
     return merge.read_current_table(spark, table_dir)
 
@@ -416,7 +416,7 @@ def incremental_merge_temperature(spark: SparkSession, tables_dir: str, table_di
 def run_climate_reports(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the seven climate reports into their own folders under ``output_root``, skipping
     reports already written; return the rows written per report."""
-    root = output_root or fresh_folder(spark, "climate_reports")
+    root = output_root or state_folder(spark, "climate_reports")
     return reports.run_climate_reports(spark, read_temperature(spark, tables_dir),
                                        read_precipitation(spark, tables_dir),
                                        read_region_stations(spark, tables_dir), root)
@@ -459,3 +459,13 @@ def regional_daily_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heat_wave_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of three or more days with a regional maximum above 25 degrees, per region."""
     return indices.heat_wave_spells(read_temperature(spark, tables_dir), read_region_stations(spark, tables_dir))
+
+
+def station_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, every run of more than seven days without a temperature while it was in operation."""
+    return quality.station_reporting_gaps(read_temperature(spark, tables_dir), read_stations(spark, tables_dir))
+
+
+def monthly_mean_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station months whose mean temperature changed after first publication."""
+    return quality.monthly_mean_revisions(read_temperature(spark, tables_dir))

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwise import schemas
-from stationwise.config import MAX_BROADCAST_ROWS, fits_broadcast
 from stationwise.operators.dedup import latest_per_key, reading_version_order
 from stationwise.sources.sinks import list_names, read_small_file, write_new_file
 
@@ -64,17 +63,13 @@ def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return _read_months(spark, table_dir, {} if commit is None else commit["months"])
 
 
-def merge_batch(current: DataFrame, batch: DataFrame,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
     """The current table with a batch of landed rows merged in.
 
-    Only keys present in the batch are reshuffled; the batch's keys are looked
-    up in the current rows with a broadcast semi-join when their number is
-    checked to be small, and unchanged rows stream straight through.
+    Rows whose key the batch lacks pass unchanged. Adaptive execution broadcasts
+    the batch's keys when they turn out few.
     """
     keys = batch.select(*KEY).distinct()
-    if fits_broadcast(keys, max_broadcast_rows):
-        keys = F.broadcast(keys)
     touched = current.join(keys, KEY, "left_semi")
     untouched = current.join(keys, KEY, "left_anti")
     merged = latest_per_key(touched.unionByName(batch.select(*COLUMNS)), KEY, reading_version_order("temp"))

@@ -8,7 +8,7 @@ de-duplicated and current-version views that other jobs can build on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwise.functions.calendar import midnight_after, month, obs_hour, year
@@ -155,24 +155,65 @@ def temperature_outliers(temps: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> Da
     """Readings more than ``sigmas`` standard deviations from the mean of their station's
     readings in the same calendar month and hour of day, with their quality flag.
 
-    The norms are one aggregation (one row per station, month and hour); they are
-    joined back to the readings with a lookup join that is broadcast when small
-    and salted when large, so a hot station's readings never meet in one task.
+    The norms are one aggregation (one row per station, month and hour), joined
+    back to the readings. Adaptive execution broadcasts them when they turn out
+    small and otherwise splits the partitions of stations with many readings.
     """
     rows = (temps.where(F.col("temp").isNotNull())
             .withColumn("month", month()).withColumn("hour", obs_hour()))
     norms = (rows.groupBy("station", "month", "hour")
              .agg(exact_mean("temp").alias("mean_temp"), F.stddev_samp("temp").alias("sd_temp"))
-             .where(F.col("sd_temp") > 0)
-             .withColumn("__key", F.concat_ws("|", "station", "month", "hour"))
-             .drop("station", "month", "hour"))
-    keyed = rows.withColumn("__key", F.concat_ws("|", "station", "month", "hour"))
-    joined = lookup_join(keyed, norms, "__key", "inner")
+             .where(F.col("sd_temp") > 0))
+    joined = rows.join(norms, ["station", "month", "hour"])
     z = (F.col("temp") - F.col("mean_temp")) / F.col("sd_temp")
     return (joined.withColumn("z", z).where(F.abs(F.col("z")) > sigmas)
             .select("station", "obs_date", "obs_time", "temp", "quality", "mean_temp", "sd_temp", "z"))
 
 
+# Longest run of days without a reading that is not reported.
+TOLERATED_GAP_DAYS = 7
+
+
+def station_reporting_gaps(temps: DataFrame, stations: DataFrame, tolerated_days: int = TOLERATED_GAP_DAYS) -> DataFrame:
+    """Runs of more than ``tolerated_days`` days without a temperature within a station's operation.
+
+    A station that is still active is followed up to the last day of all
+    readings. A missing value doesn't cover its day. Each station has at most
+    one row per calendar day when the days are compared with the next.
+    """
+    last_day = temps.agg(F.max("obs_date").alias("last_day"))
+    spans = (stations.select("station", "active_from", "active_to").distinct().crossJoin(F.broadcast(last_day))
+             .select("station", F.col("active_from").alias("start"), F.coalesce("active_to", "last_day").alias("end"))
+             .where(F.col("start") <= F.col("end")))
+    covered = (temps.where(F.col("temp").isNotNull()).select("station", "obs_date").distinct().join(spans, "station")
+               .where(F.col("obs_date").between(F.col("start"), F.col("end"))).select("station", "obs_date"))
+    edges = spans.select("station", F.explode(F.array(F.date_sub("start", 1), F.date_add("end", 1))).alias("obs_date"))
+    following = F.lead("obs_date").over(Window.partitionBy("station").orderBy("obs_date"))
+    return (covered.union(edges).withColumn("n_days", (F.datediff(following, "obs_date") - 1).cast("long"))
+            .where(F.col("n_days") > tolerated_days)
+            .select("station", F.date_add("obs_date", 1).alias("first_missing_day"), "n_days"))
+
+
+def monthly_mean_revisions(temps: DataFrame) -> DataFrame:
+    """Station months whose readings changed after the month was first published, on the 8th of the next.
+
+    Compares the version of every reading that was current then with the one
+    that is current now: both means, and how many readings were added, changed
+    and removed.
+    """
+    published = F.date_add(F.last_day("obs_date"), 8).cast("timestamp_ntz")
+    early = latest_readings(temps.where(F.col("ingested_at") < published))
+    keys = ["station", "obs_date", "obs_time"]
+    both = latest_readings(temps).select(*keys, "temp").join(
+        early.select(*keys, F.col("temp").alias("first_temp")), keys, "left")
+    now, first = F.col("temp"), F.col("first_temp")
+    return (both.groupBy("station", year().alias("year"), month().alias("month"))
+            .agg(exact_mean("first_temp").alias("first_avg"), exact_mean("temp").alias("current_avg"),
+                 F.count_if(now.isNotNull() & first.isNull()).alias("n_added"), F.count_if(now != first).alias("n_changed"),
+                 F.count_if(now.isNull() & first.isNotNull()).alias("n_removed"))
+            .where("n_added + n_changed + n_removed > 0"))
+
+
 DISTINCT_TEMPERATURE_READINGS_SQL = "SELECT DISTINCT * FROM temperature_readings"
 
 LATEST_TEMPERATURE_READINGS_SQL = """
