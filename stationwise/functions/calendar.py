@@ -34,6 +34,11 @@ def obs_hour(col: str = "obs_time") -> Column:
     return F.substring(col, 1, 2).cast("int")
 
 
+def hour_of_reading(readings: DataFrame) -> Column:
+    """Hour of day of each reading: its ``obs_hour`` where the table has one, as text readers give, else from ``obs_time``."""
+    return F.col("obs_hour") if "obs_hour" in readings.columns else obs_hour()
+
+
 def add_calendar_columns(df: DataFrame, date_col: str = "obs_date",
                          time_col: str | None = "obs_time") -> DataFrame:
     """Add ``year``, ``month``, ``day``, ``year_month`` and, with a time column, ``obs_hour``."""

@@ -39,6 +39,11 @@ def read_stations_text(spark: SparkSession, path: str, strict: bool = True) -> D
     return parse_lines(read_text_lines(spark, path, "stations"), "stations", strict).drop("line_id")
 
 
-def read_region_text(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """station, region_name from ``station[;region]`` lines."""
-    return parse_lines(read_text_lines(spark, path, "regions"), "regions", strict).drop("line_id")
+def read_region_text(spark: SparkSession, path: str, strict: bool = True, region_name: str | None = None) -> DataFrame:
+    """station, region_name from ``station[;region]`` lines.
+
+    ``region_name`` names the region of lines that hold a station id alone, as
+    in a file that lists one region's stations.
+    """
+    rows = parse_lines(read_text_lines(spark, path, "regions"), "regions", strict).drop("line_id")
+    return rows.withColumn("region_name", F.coalesce("region_name", F.lit(region_name)))

@@ -4,6 +4,7 @@ import os
 import pytest
 
 from stationwise.__main__ import available_jobs
+from stationwise.plans import climate, forecast, models
 from stationwise.sources import sinks, text
 from stationwise.sources.tables import read_temperature, register_views
 
@@ -84,3 +85,27 @@ def test_staging_folders_stay_out_of_tables(spark, scratch):
     spark.range(5).write.parquet(f"{table}/_staging-batch_id-1-deadbeef")
     df = spark.read.parquet(table)
     assert df.count() == 2 and str(df.schema["batch_id"].dataType) == "IntegerType()"
+
+
+def test_forecasts_and_regional_report_from_text_files(spark, scratch):
+    # Invented lines in the landed layouts; the region file is a bare list of station ids.
+    files = {
+        "temps": ["1;2012-07-04;06:00:00;10.0;G", "1;2012-07-04;12:00:00;20.0;G", "2;2012-07-05;12:00:00;22.0;Y"],
+        "stations": ["1;a;2.0;59.0;18.0;1950-01-01;;5.0", "2;b;2.0;60.0;18.0;1950-01-01;;5.0"],
+        "precipitation": ["1;2000-01-01;06:00:00;1.5;G", "1;2000-01-02;06:00:00;2.5;G", "2;2000-01-01;06:00:00;9.0;G"],
+        "region": ["1"],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("\n".join(lines))
+    temps = text.read_temperature_text(spark, f"{scratch}/temps")
+    stations = text.read_stations_text(spark, f"{scratch}/stations")
+    targets = spark.createDataFrame([(1, "p", 59.0, 18.0, dt.date(2013, 7, 4))],
+                                    "target_id long, place string, lat double, lon double, target_date date")
+    for kernel in ("sum", "product"):
+        found = {r.hour: r.prediction for r in forecast.kernel_forecast(temps, stations, targets, kernel).collect()}
+        assert found[8] == 10.0 and 10.0 < found[14] < 22.0 and 6 not in found
+    assert models.training_set(temps, stations, cutoff=None).count() == 3
+    region = text.read_region_text(spark, f"{scratch}/region", region_name="Here")
+    rows = climate.regional_monthly_precipitation(text.read_precipitation_text(spark, f"{scratch}/precipitation"), region, "Here")
+    assert [tuple(r)[:2] for r in rows.collect()] == [(2000, 1)] and 4.0 in tuple(rows.first())
