@@ -1,9 +1,9 @@
 """Exact sums and means of decimal measurements.
 
-Readings are stored as doubles with a fixed number of decimals. Summing them as
+Readings are stored as doubles with a few decimals. Summing them as
 doubles makes the result depend on the order of addition, which varies with
-partitioning. Instead each value is turned into an integer count of units of
-the last decimal (tenths of a degree, tenths of a millimetre), summed exactly
+partitioning. Instead each value is turned into an integer count of small
+units (thousandths of a degree or millimetre), summed exactly
 as a long, and divided once at the end. The double returned is the correctly
 rounded value of the exact decimal sum, identical to summing ``DECIMAL``
 values and converting, but the aggregation runs on primitive longs.
@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places of the stored measurements (one decimal: 12.3 degrees, 0.4 mm).
-MEASUREMENT_SCALE = 1
+# Decimal places that sums keep. Stations report one or two (12.3 degrees, 0.25 mm).
+MEASUREMENT_SCALE = 3
 
 
 def _c(col: str | Column) -> Column:

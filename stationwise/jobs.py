@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwise.config import state_folder
+from stationwise.config import fresh_folder, state_folder
 from stationwise.operators.sampling import sample_hash, sample_random
 from stationwise.plans import (
-    climate, forecast, indices, ingest, merge, models, precipitation, profiles, quality, reports, sketches,
+    climate, forecast, from_text, indices, ingest, merge, models, precipitation, profiles, quality, reports, sketches,
 )
 from stationwise.sources.landed import parse_lines, quarantine
 from stationwise.sources.sinks import write_single_file, write_text
@@ -202,6 +202,11 @@ def forecast_kernel_bandwidth_sweep(spark: SparkSession, tables_dir: str) -> Dat
     return forecast.bandwidth_sweep(*_forecast_inputs(spark, tables_dir))
 
 
+def choose_kernel_bandwidths(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Error of the kernel forecasts under 27 bandwidth settings against what stations nearby measured."""
+    return forecast.compare_bandwidths(*_forecast_inputs(spark, tables_dir), **options)
+
+
 def forecast_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled feature rows of every reading before 2013-07-04."""
     return models.training_set(read_temperature(spark, tables_dir), read_stations(spark, tables_dir))
@@ -286,6 +291,11 @@ def regional_monthly_mean_temperature(spark: SparkSession, tables_dir: str) -> D
                                                       read_region_stations(spark, tables_dir))
 
 
+def regional_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warming or cooling of each region in degrees per decade, whatever stations and hours come and go."""
+    return profiles.regional_temperature_trend(read_temperature(spark, tables_dir), read_region_stations(spark, tables_dir))
+
+
 # Data quality and clean views
 
 def distinct_temperature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,6 +412,18 @@ def ingest_landed_lines(spark: SparkSession, tables_dir: str, output_root: str |
     return ingest.ingest_lines(spark, read_raw_lines(spark, tables_dir), root)
 
 
+def forecast_from_text(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
+    """All four forecasts side by side straight from landed lines; also written as one text file per method."""
+    output = output or fresh_folder(spark, "forecast_from_text")
+    return from_text.forecast_from_lines(read_raw_lines(spark, tables_dir), read_targets(spark, tables_dir), output, **options)
+
+
+def climate_reports_from_text(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
+    """Six climate reports straight from landed lines, with all listed stations as the region; also written as text."""
+    output = output or fresh_folder(spark, "climate_reports_from_text")
+    return from_text.climate_reports_from_lines(read_raw_lines(spark, tables_dir), output, **options)
+
+
 # Maintained tables
 
 def incremental_merge_temperature(spark: SparkSession, tables_dir: str, table_dir: str | None = None,

@@ -92,6 +92,28 @@ def regional_monthly_mean_temperature(temps: DataFrame, region_stations: DataFra
             .agg(F.avg("avg_temp").alias("avg_temp"), F.count(F.lit(1)).alias("n_stations")))
 
 
+def regional_temperature_trend(temps: DataFrame, region_stations: DataFrame, scale: int = MEASUREMENT_SCALE) -> DataFrame:
+    """Warming (or cooling, if negative) of each region in degrees per decade.
+
+    Yearly means are only compared within one station, calendar month and hour,
+    so neither stations that open or close nor new observing hours shift the
+    trend. Every such series adds its sums of squares and products about its own
+    means; their ratio over a region is the common slope.
+    """
+    yearly = (with_value(temps, "temp").groupBy("station", month().alias("month"), obs_hour().alias("hour"), year().alias("year"))
+              .agg(exact_mean("temp", scale).alias("mean_temp")))
+    per_station = (yearly.groupBy("station", "month", "hour")
+                   .agg(F.regr_sxy("mean_temp", "year").alias("sxy"), F.regr_sxx("mean_temp", "year").alias("sxx"),
+                        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+                   .groupBy("station").agg(F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"),
+                                           F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")))
+    return (per_station.join(region_members(region_stations), "station").groupBy("region_name")
+            .agg(F.count(F.lit(1)).alias("n_stations"), F.min("first_year").alias("first_year"),
+                 F.max("last_year").alias("last_year"), F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"))
+            .where(F.col("sxx") > 0)
+            .select("region_name", "n_stations", "first_year", "last_year", (10 * F.col("sxy") / F.col("sxx")).alias("trend_per_decade")))
+
+
 _MEAN_SQL = "CAST(sum(CAST(temp AS DECIMAL(18,1))) AS DOUBLE) / count(temp)"
 
 READINGS_CALENDAR_COLUMNS_SQL = """
@@ -150,3 +172,15 @@ s AS (SELECT station, obs_date, max(temp) AS max_temp, min(temp) AS min_temp
 SELECT m.region_name, s.obs_date, max(s.max_temp) AS max_temp, min(s.min_temp) AS min_temp, count(*) AS n_stations
 FROM s JOIN m ON s.station = m.station GROUP BY 1, 2
 """
+
+REGIONAL_TEMPERATURE_TREND_SQL = f"""
+WITH c AS (SELECT station, CAST(year(obs_date) AS INTEGER) AS year, month(obs_date) AS month, substr(obs_time, 1, 2) AS hour,
+                  {_MEAN_SQL} AS v
+           FROM temperature_readings WHERE temp IS NOT NULL GROUP BY 1, 2, 3, 4),
+d AS (SELECT station, year, year - avg(year) OVER s AS dx, v - avg(v) OVER s AS dy
+      FROM c WINDOW s AS (PARTITION BY station, month, hour)),
+m AS (SELECT DISTINCT region_name, station FROM region_stations)
+SELECT region_name, count(DISTINCT d.station) AS n_stations, min(year) AS first_year, max(year) AS last_year,
+       10 * sum(dx * dy) / sum(dx * dx) AS trend_per_decade
+FROM d JOIN m ON d.station = m.station GROUP BY 1 HAVING sum(dx * dx) > 0
+"""
