@@ -4,6 +4,8 @@ Every job reads its tables from ``tables_dir`` (one ``<name>.parquet`` per
 table), builds its plan and returns the result as a DataFrame. Jobs whose
 result is a report also take an optional ``output`` folder and then write the
 rows there as headerless ``;``-separated text, failing if the folder exists.
+Further keyword arguments (``years``, ``threshold``, ``temp_band``, ``bandwidths``
+and so on) go to the function of :mod:`stationwise.plans` that makes the result.
 """
 
 from __future__ import annotations
@@ -38,24 +40,24 @@ def _forecast_file(df: DataFrame, output: str | None, order=None) -> DataFrame:
 
 # Yearly extremes
 
-def yearly_max_temperature(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def yearly_max_temperature(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """Highest temperature of each year 1950-2014 with every reading that reached it."""
-    return _report(climate.yearly_max_temperature(read_temperature(spark, tables_dir)), output)
+    return _report(climate.yearly_max_temperature(read_temperature(spark, tables_dir), **options), output)
 
 
-def yearly_min_temperature(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def yearly_min_temperature(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """Lowest temperature of each year 1950-2014 with every reading that reached it."""
-    return _report(climate.yearly_min_temperature(read_temperature(spark, tables_dir)), output)
+    return _report(climate.yearly_min_temperature(read_temperature(spark, tables_dir), **options), output)
 
 
-def yearly_max_temperature_one(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def yearly_max_temperature_one(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """One row per year 1950-2014: highest temperature and the smallest station id that read it."""
-    return _report(climate.yearly_max_temperature(read_temperature(spark, tables_dir), ties="one"), output)
+    return _report(climate.yearly_max_temperature(read_temperature(spark, tables_dir), ties="one", **options), output)
 
 
-def yearly_min_temperature_one(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def yearly_min_temperature_one(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """One row per year 1950-2014: lowest temperature and the smallest station id that read it."""
-    return _report(climate.yearly_min_temperature(read_temperature(spark, tables_dir), ties="one"), output)
+    return _report(climate.yearly_min_temperature(read_temperature(spark, tables_dir), ties="one", **options), output)
 
 
 def yearly_extremes_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,77 +67,84 @@ def yearly_extremes_all_years(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Monthly counts and means
 
-def monthly_warm_readings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def monthly_warm_readings(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """Readings above 10 degrees in each month of 1950-2014."""
-    return _report(climate.monthly_warm_readings(read_temperature(spark, tables_dir)), output)
+    return _report(climate.monthly_warm_readings(read_temperature(spark, tables_dir), **options), output)
 
 
-def monthly_warm_readings_inclusive(spark: SparkSession, tables_dir: str,
-                                    output: str | None = None) -> DataFrame:
+def monthly_warm_readings_inclusive(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """Readings of at least 10 degrees in each month of 1950-2014."""
-    return _report(climate.monthly_warm_readings(read_temperature(spark, tables_dir), inclusive=True), output)
+    return _report(climate.monthly_warm_readings(read_temperature(spark, tables_dir), inclusive=True, **options), output)
 
 
-def monthly_warm_stations(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def monthly_warm_stations(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """Distinct stations with a reading above 10 degrees in each month of 1950-2014."""
-    return _report(climate.monthly_warm_stations(read_temperature(spark, tables_dir)), output)
+    return _report(climate.monthly_warm_stations(read_temperature(spark, tables_dir), **options), output)
 
 
-def monthly_warm_stations_inclusive(spark: SparkSession, tables_dir: str,
-                                    output: str | None = None) -> DataFrame:
+def monthly_warm_stations_inclusive(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """Distinct stations with a reading of at least 10 degrees in each month of 1950-2014."""
-    return _report(climate.monthly_warm_stations(read_temperature(spark, tables_dir), inclusive=True), output)
+    return _report(climate.monthly_warm_stations(read_temperature(spark, tables_dir), inclusive=True, **options), output)
 
 
-def monthly_station_mean(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def monthly_station_mean(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """Mean temperature of each station in each month of 1960-2014, over raw readings."""
-    return _report(climate.monthly_station_mean(read_temperature(spark, tables_dir)), output)
+    return _report(climate.monthly_station_mean(read_temperature(spark, tables_dir), **options), output)
 
 
 # Station screens and regional precipitation
 
-def stations_in_bands(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stations_in_bands(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """Stations with maximum temperature in 25-30 and largest daily precipitation in 100-200, inclusive."""
     return _report(climate.stations_in_bands(read_temperature(spark, tables_dir),
-                                             read_precipitation(spark, tables_dir)), output)
+                                             read_precipitation(spark, tables_dir), **options), output)
 
 
-def stations_in_bands_exclusive(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stations_in_bands_exclusive(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
     """As stations_in_bands with open bands."""
     return _report(climate.stations_in_bands(read_temperature(spark, tables_dir),
-                                             read_precipitation(spark, tables_dir), inclusive=False), output)
+                                             read_precipitation(spark, tables_dir), inclusive=False, **options), output)
 
 
 def regional_monthly_precipitation(spark: SparkSession, tables_dir: str, output: str | None = None,
-                                   region_name: str = climate.DEFAULT_REGION) -> DataFrame:
+                                   region_name: str = climate.DEFAULT_REGION, **options) -> DataFrame:
     """Mean monthly precipitation over one region's reporting stations, 1993-2016."""
     return _report(climate.regional_monthly_precipitation(
-        read_precipitation(spark, tables_dir), read_region_stations(spark, tables_dir), region_name), output)
+        read_precipitation(spark, tables_dir), read_region_stations(spark, tables_dir), region_name, **options), output)
 
 
 def regional_monthly_precipitation_joined(spark: SparkSession, tables_dir: str, output: str | None = None,
-                                          region_name: str = climate.DEFAULT_REGION) -> DataFrame:
+                                          region_name: str = climate.DEFAULT_REGION, **options) -> DataFrame:
     """As regional_monthly_precipitation, a station listed k times entering the mean k times."""
     return _report(climate.regional_monthly_precipitation(
         read_precipitation(spark, tables_dir), read_region_stations(spark, tables_dir), region_name,
-        count_repeated_listings=True), output)
+        count_repeated_listings=True, **options), output)
 
 
 # Forecasts
 
-def _forecast_inputs(spark: SparkSession, tables_dir: str):
-    return (read_temperature(spark, tables_dir), read_stations(spark, tables_dir),
-            read_targets(spark, tables_dir))
+def _forecast_inputs(spark: SparkSession, tables_dir: str, place: tuple[float, float, str] | None = None):
+    """Readings, stations and targets; ``place`` (latitude, longitude, day) replaces the stored targets."""
+    if place is None:
+        targets = read_targets(spark, tables_dir)
+    else:
+        lat, lon, day = place
+        targets = spark.range(1, 2).select(
+            F.col("id").alias("target_id"), F.lit("place").alias("place"), F.lit(float(lat)).alias("lat"),
+            F.lit(float(lon)).alias("lon"), F.lit(day).cast("date").alias("target_date"))
+    return read_temperature(spark, tables_dir), read_stations(spark, tables_dir), targets
 
 
-def forecast_kernel_sum(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def forecast_kernel_sum(spark: SparkSession, tables_dir: str, output: str | None = None,
+                        place: tuple[float, float, str] | None = None, **options) -> DataFrame:
     """Each target's temperature at hours 24..4 as a kernel-weighted mean, the three kernels added."""
-    return _forecast_file(forecast.kernel_forecast(*_forecast_inputs(spark, tables_dir), kernel="sum"), output)
+    return _forecast_file(forecast.kernel_forecast(*_forecast_inputs(spark, tables_dir, place), kernel="sum", **options), output)
 
 
-def forecast_kernel_product(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def forecast_kernel_product(spark: SparkSession, tables_dir: str, output: str | None = None,
+                            place: tuple[float, float, str] | None = None, **options) -> DataFrame:
     """Each target's temperature at hours 24..4 as a kernel-weighted mean, the three kernels multiplied."""
-    return _forecast_file(forecast.kernel_forecast(*_forecast_inputs(spark, tables_dir), kernel="product"), output)
+    return _forecast_file(forecast.kernel_forecast(*_forecast_inputs(spark, tables_dir, place), kernel="product", **options), output)
 
 
 def _by_kernel(preds: DataFrame) -> DataFrame:
@@ -156,14 +165,16 @@ def forecast_kernels_sampled(spark: SparkSession, tables_dir: str, fraction: flo
     return _by_kernel(preds).orderBy("method", "target_id", F.desc("hour"))
 
 
-def forecast_decision_tree(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def forecast_decision_tree(spark: SparkSession, tables_dir: str, output: str | None = None,
+                           place: tuple[float, float, str] | None = None, **options) -> DataFrame:
     """Each target's temperature at hours 24..4 from a regression tree trained on earlier readings."""
-    return _forecast_file(models.tree_forecast(*_forecast_inputs(spark, tables_dir), method="decision_tree"), output)
+    return _forecast_file(models.tree_forecast(*_forecast_inputs(spark, tables_dir, place), method="decision_tree", **options), output)
 
 
-def forecast_random_forest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def forecast_random_forest(spark: SparkSession, tables_dir: str, output: str | None = None,
+                           place: tuple[float, float, str] | None = None, **options) -> DataFrame:
     """Each target's temperature at hours 24..4 from a five-tree regression forest."""
-    return _forecast_file(models.tree_forecast(*_forecast_inputs(spark, tables_dir), method="random_forest"), output)
+    return _forecast_file(models.tree_forecast(*_forecast_inputs(spark, tables_dir, place), method="random_forest", **options), output)
 
 
 def forecast_all_methods(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

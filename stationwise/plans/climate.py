@@ -58,12 +58,12 @@ def yearly_temperature_extreme(temps: DataFrame, which: str = "max",
     return sort_by_measure(out, "temp", ["year", "station"])
 
 
-def yearly_max_temperature(temps: DataFrame, years=DEFAULT_EXTREME_YEARS, ties: str = "all") -> DataFrame:
-    return yearly_temperature_extreme(temps, "max", years, ties)
+def yearly_max_temperature(temps: DataFrame, years=DEFAULT_EXTREME_YEARS, ties: str = "all", order: str = "value") -> DataFrame:
+    return yearly_temperature_extreme(temps, "max", years, ties, order)
 
 
-def yearly_min_temperature(temps: DataFrame, years=DEFAULT_EXTREME_YEARS, ties: str = "all") -> DataFrame:
-    return yearly_temperature_extreme(temps, "min", years, ties)
+def yearly_min_temperature(temps: DataFrame, years=DEFAULT_EXTREME_YEARS, ties: str = "all", order: str = "value") -> DataFrame:
+    return yearly_temperature_extreme(temps, "min", years, ties, order)
 
 
 def yearly_extremes(temps: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
