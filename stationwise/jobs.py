@@ -438,7 +438,7 @@ def climate_reports_from_text(spark: SparkSession, tables_dir: str, output: str
 # Maintained tables
 
 def incremental_merge_temperature(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
-                                  days_per_commit: int = 1, max_commits: int | None = None) -> DataFrame:
+                                  days_per_commit: int | None = None, max_commits: int | None = None) -> DataFrame:
     """Merge the temperature readings' landing days, oldest first, into a keyed current-readings
     table at ``table_dir`` (resuming after its last committed day) and return the table."""
     table_dir = table_dir or state_folder(spark, "current_temperature")

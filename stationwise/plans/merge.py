@@ -7,6 +7,10 @@ smallest quality flag (NULL lowest). Because that choice is a maximum under a
 fixed order, merging the landing days one at a time or several per commit
 gives the same table, and re-merging a day changes nothing.
 
+Each row carries the landing day that brought it (``merged_on``) and the one
+that replaced it (``replaced_on``), so the table can be read as it stood after
+any landing day, although one commit may merge many of them.
+
 The table is split by observation month. A commit rewrites only the months its
 landing days touch (a day's rows are mostly recent, plus a few late ones), each
 into a new version folder, and then records in one atomically created file the
@@ -22,8 +26,9 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from stationwise import schemas
 from stationwise.operators.dedup import latest_per_key, reading_version_order
@@ -31,6 +36,7 @@ from stationwise.sources.sinks import list_names, read_small_file, write_new_fil
 
 KEY = ["station", "obs_date", "obs_time"]
 COLUMNS = ["station", "obs_date", "obs_time", "temp", "quality", "ingested_at"]
+STORED = StructType([*schemas.TEMPERATURE, StructField("merged_on", DateType()), StructField("replaced_on", DateType())])
 
 
 def _commits(table_dir: str) -> str:
@@ -53,35 +59,41 @@ def _read_months(spark: SparkSession, table_dir: str, months: dict, only=None) -
     paths = [f"{table_dir.rstrip('/')}/{version}/month={m}" for m, version in sorted(months.items())
              if only is None or m in only]
     if not paths:
-        return spark.createDataFrame([], schemas.TEMPERATURE)
-    return spark.read.schema(schemas.TEMPERATURE).parquet(*paths)
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).parquet(*paths)
+
 
+def read_current_table(spark: SparkSession, table_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """The current-readings table after the last landing day merged, or as it stood after ``as_of``.
 
-def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed current-readings table (empty before the first commit)."""
+    It is empty before the first commit.
+    """
     commit = last_commit(spark, table_dir)
-    return _read_months(spark, table_dir, {} if commit is None else commit["months"])
+    rows = _read_months(spark, table_dir, {} if commit is None else commit["months"])
+    current = F.col("replaced_on").isNull()
+    if as_of is not None:
+        current = (F.col("merged_on") <= F.lit(as_of)) & (current | (F.col("replaced_on") > F.lit(as_of)))
+    return rows.where(current).select(*COLUMNS)
 
 
-def merge_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """The current table with a batch of landed rows merged in.
+def merge_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows with a batch of landed rows merged in, landing day by landing day.
 
-    Rows whose key the batch lacks pass unchanged. Adaptive execution broadcasts
-    the batch's keys when they turn out few.
+    Of a day's rows for one key the best stays; it replaces the one before it.
     """
-    keys = batch.select(*KEY).distinct()
-    touched = current.join(keys, KEY, "left_semi")
-    untouched = current.join(keys, KEY, "left_anti")
-    merged = latest_per_key(touched.unionByName(batch.select(*COLUMNS)), KEY, reading_version_order("temp"))
-    return untouched.unionByName(merged)
+    landed = batch.select(*COLUMNS, F.to_date("ingested_at").alias("merged_on"))
+    landed = latest_per_key(landed, [*KEY, "merged_on"], reading_version_order("temp"))
+    following = F.lead("merged_on").over(Window.partitionBy(*KEY).orderBy("merged_on"))
+    return stored.select(*COLUMNS, "merged_on").unionByName(landed).withColumn("replaced_on", following)
 
 
-def merge_landing_days(spark: SparkSession, readings: DataFrame, table_dir: str, days_per_commit: int = 1,
+def merge_landing_days(spark: SparkSession, readings: DataFrame, table_dir: str, days_per_commit: int | None = None,
                        max_commits: int | None = None) -> dict | None:
     """Merge every landing day not yet merged, in ascending order, into the table at ``table_dir``.
 
-    ``days_per_commit`` consecutive landing days are merged per commit (one by
-    default). ``max_commits`` stops after that many commits, as a scheduler
+    One commit merges all of them, or ``days_per_commit`` at a time, so that a
+    run which stops loses less. The table is the same either way, for every
+    landing day. ``max_commits`` stops after that many commits, as a scheduler
     window would. Returns the newest commit record.
     """
     table_dir = table_dir.rstrip("/")
@@ -95,6 +107,7 @@ def merge_landing_days(spark: SparkSession, readings: DataFrame, table_dir: str,
     seq = 0 if commit is None else commit["seq"]
     months = {} if commit is None else dict(commit["months"])
     done = 0
+    days_per_commit = days_per_commit or max(1, len(days))
     for start in range(0, len(days), days_per_commit):
         if max_commits is not None and done >= max_commits:
             break
@@ -103,7 +116,8 @@ def merge_landing_days(spark: SparkSession, readings: DataFrame, table_dir: str,
         # Observation months are a calendar too: at most twelve per year of data.
         touched = sorted(r[0] for r in batch.select(_month().alias("m")).distinct().collect())
         current = _read_months(spark, table_dir, months, only=set(touched))
-        merged = merge_batch(current, batch).withColumn("month", _month())
+        # Rebalanced, a month is a few files of a useful size, and a large one is written by several tasks.
+        merged = merge_batch(current, batch).withColumn("month", _month()).hint("rebalance", "month")
         seq += 1
         version = f"v{seq:010d}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").partitionBy("month").parquet(f"{table_dir}/{version}")

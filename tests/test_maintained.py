@@ -24,7 +24,7 @@ def test_merge_equals_latest_and_resumes(spark, scratch):
     ]
     readings = spark.createDataFrame(rows, T_SCHEMA)
     table = f"{scratch}/current"
-    merge.merge_landing_days(spark, readings, table, max_commits=2)
+    merge.merge_landing_days(spark, readings, table, days_per_commit=1, max_commits=2)
     assert merge.last_commit(spark, table)["last_day"] == "2000-01-03"
     merge.merge_landing_days(spark, readings, table)
     merge.merge_landing_days(spark, readings, table)
@@ -33,6 +33,12 @@ def test_merge_equals_latest_and_resumes(spark, scratch):
     assert {(r.station, r.obs_time): (r.temp, r.quality) for r in got} == {
         ("1", "06:00:00"): (1.5, "G"), ("1", "12:00:00"): (2.0, None),
         ("2", "06:00:00"): (-1.0, "G"), ("3", "00:00:00"): (5.0, "G")}
+    # However many days a commit merges, the table can be read as after each of them.
+    merge.merge_landing_days(spark, readings, f"{scratch}/at_once")
+    for day in ("2000-01-01", "2000-01-02", "2000-01-03", "2000-02-15", "2000-03-01"):
+        landed = quality.latest_readings(readings.where(f"CAST(ingested_at AS DATE) <= '{day}'")).collect()
+        for folder in (table, f"{scratch}/at_once"):
+            assert_rows_equal(merge.read_current_table(spark, folder, dt.date.fromisoformat(day)).collect(), landed)
 
 
 def test_merge_of_table_history(spark, scratch):
