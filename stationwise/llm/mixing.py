@@ -160,25 +160,33 @@ def mix(docs: DataFrame) -> DataFrame:
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
+def unbroken_runs(parts: str) -> Column:
+    """Join sorted parts, structs of ``skip`` and ``stop``, wherever one begins at the word at which the last one stops."""
+    begins = F.filter(parts, lambda p, i: ~F.get(parts, i - 1)["stop"].eqNullSafe(p["skip"]))
+    ends = F.filter(parts, lambda p, i: ~F.get(parts, i + 1)["skip"].eqNullSafe(p["stop"]))
+    return F.zip_with(begins, ends, lambda b, e: F.struct(b["skip"].alias("skip"), e["stop"].alias("stop")))
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them, with the columns of ``docs``.
 
-    A document has one row for each lap that takes any of it, holding the words
-    taken then with the white space after each; ``n_chars``, if there is one, is
-    counted anew.
+    Each row holds an unbroken run of a document's words with the white space
+    after each. A lap that leaves out blocks of a document thus has a row for
+    every stretch between them; ``n_chars``, if there is one, is counted anew.
     """
     placed, sources = plan_mix(docs)
     taken = (taken_parts(placed, mix_slots(sources)).groupBy("doc_id", "text_key", "lap")
-             .agg(F.array_sort(F.collect_list(F.struct("skip", "words"))).alias("taken_parts"))
-             .withColumnsRenamed({"doc_id": "taken_id", "text_key": "taken_key"}))
+             .agg(F.array_sort(F.collect_list(F.struct("skip", (F.col("skip") + F.col("words")).alias("stop")))).alias("taken_parts"))
+             .select(F.col("doc_id").alias("taken_id"), F.col("text_key").alias("taken_key"), unbroken_runs("taken_parts").alias("taken_runs")))
     words = F.regexp_extract_all(F.col("text"), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     # The text falls into words once; the outer transform gives them a name.
-    kept = F.transform(F.array(words), lambda w: F.array_join(F.transform("taken_parts", lambda p: F.array_join(
-        F.slice(w, p["skip"].cast("int") + 1, p["words"].cast("int")), "")), ""))[0]
+    kept = F.transform(F.array(words), lambda w: F.transform("taken_runs", lambda r: F.array_join(
+        F.slice(w, r["skip"].cast("int") + 1, (r["stop"] - r["skip"]).cast("int")), "")))[0]
     same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (text_key() == F.col("taken_key"))
     mixed = docs.dropDuplicates(["doc_id", "text"]).join(taken, same)
-    length = {"n_chars": F.length(kept).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return mixed.select([({"text": kept} | length).get(c, F.col(c)).alias(c) for c in docs.columns])
+    mixed = mixed.select(*[F.col(c) for c in docs.columns if c != "text"], F.explode(kept).alias("text"))
+    length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    return mixed.select([length.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,6 +146,15 @@ def test_mix_takes_what_the_targets_ask(documents):
     assert words == {r.doc_id: r.taken for r in found if r.taken}
 
 
+def test_mixed_texts_have_no_holes(documents):
+    rows = [(i, " ".join(f"d{i}w{n}" for n in range(700)), "ab"[i % 2]) for i in range(40)]
+    originals, docs = {r[0]: r[1] for r in rows}, documents(rows)
+    found = mixing.mixed_documents(docs).collect()
+    assert all(r.text in originals[r.doc_id] for r in found)
+    taken = {r.doc_id: r.taken for r in mixing.mix(docs).collect()}
+    assert {i: sum(len(r.text.split()) for r in found if r.doc_id == i) for i in taken} == taken
+
+
 def test_mix_of_odd_rows_and_of_nothing(documents, odd_rows):
     assert mixing.mix(documents(odd_rows)).count() == len({r[:2] for r in odd_rows})
     assert mixing.mixed_documents(documents(odd_rows)).filter("text = ''").count() == 0
