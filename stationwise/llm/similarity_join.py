@@ -106,12 +106,80 @@ def dealt(members: DataFrame, turn: int) -> DataFrame:
     return members.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.col("parts")))
 
 
+def rare_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``hash``: the shingles by which each text can meet every similar one.
+
+    Of two similar sets, each shares at least ``percent`` of its own elements.
+    So a set that shares fewer with all others is out, and two similar ones have
+    a shingle in common even when each leaves aside the most frequent ones, up
+    to one fewer than it has to share.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), width) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([s.sum() for s in sets], pa.uint64()).view(pa.int64()),
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "set_key", "hashes"])
+
+    sets = staged(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+                  .mapInArrow(hashed, "doc_id long, set_key long, hashes array<long>"), "family_shingles")
+    hashes = sets.select("doc_id", "set_key", F.size("hashes").alias("n_shingles"), F.explode("hashes").alias("hash"))
+    shared = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1")
+    least = F.ceil(F.col("n_shingles") * percent / 100).cast("int")
+    return (hashes.join(shared, "hash").groupBy("doc_id", "set_key", "n_shingles")
+            .agg(F.array_sort(F.collect_set(F.struct("documents", "hash"))).alias("found"))
+            .filter(F.size("found") >= least)
+            .select("doc_id", "n_shingles", F.explode(F.slice("found", F.lit(1), F.size("found") - least + 1)).alias("found"))
+            .select("doc_id", "n_shingles", "found.hash").distinct())
+
+
+def remaining_visits(docs: DataFrame, large: DataFrame, width: int, percent: int) -> DataFrame:
+    """Trees of bounded size in which all links between the known groups of large families can be found.
+
+    ``large`` holds ``family``, ``doc_id`` and ``joined``; the result adds
+    ``part`` and has a row per visit. Documents meet by their rare shingles. Those
+    that few have are dealt to trees by hash. Documents with one that fills more
+    than a tree are dealt to piles, and each two piles share a tree, except two
+    from the family's largest group: a missing link has an end outside of it.
+    """
+    rare = staged(rare_shingles(docs.join(large.select("doc_id"), "doc_id", "left_semi"), width, percent)
+                  .join(large.select("doc_id", "family", "joined"), "doc_id"), "rare_shingles")
+    meeting = (rare.groupBy("family", "hash")
+               .agg(F.sum("n_shingles").alias("held"), F.min("joined").alias("low"), F.max("joined").alias("high"))
+               .filter("low != high").select("family", "hash", "held"))
+    met = staged(rare.join(meeting, ["family", "hash"]), "shared_shingles")
+    few, many = met.filter(F.col("held") <= TREE_SHINGLES), met.filter(F.col("held") > TREE_SHINGLES)
+    trees = max(1, -(-(few.agg(F.sum("n_shingles")).first()[0] or 0) // TREE_SHINGLES))
+    # These trees take documents of all families.
+    by_hash = few.select(F.lit(None).cast("long").alias("family"), F.pmod("hash", F.lit(trees)).alias("part"), "doc_id", "joined")
+
+    members = many.groupBy("family", "doc_id", "joined").agg(F.max("n_shingles").alias("n_shingles"))
+    groups = large.groupBy("family", "joined").count()
+    largest = groups.groupBy("family").agg(F.max(F.struct("count", "joined"))["joined"].alias("largest"))
+    members = staged(members.join(largest, "family").withColumn("inside", F.col("joined") == F.col("largest")), "frequent_members")
+    # Two piles fill a tree.
+    inner, outer = (F.ceil(2 * F.sum(F.when(where, F.col("n_shingles")).otherwise(0)) / TREE_SHINGLES)
+                    for where in (F.col("inside"), ~F.col("inside")))
+    piles = members.groupBy("family").agg(inner.alias("inner"), outer.alias("outer"))
+    turn = F.xxhash64("doc_id", F.lit(2))
+    own = F.when(F.col("inside"), F.col("outer") + F.pmod(turn, F.col("inner"))).otherwise(F.pmod(turn, F.col("outer")))
+    last = F.when(F.col("inside"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    pairs = (members.join(piles, "family").withColumn("own", own)
+             .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+             # A pile meets itself in the trees that it shares with others.
+             .filter("own != met OR outer + inner = 1"))
+    part = F.least("own", "met") * (F.col("outer") + F.col("inner")) + F.greatest("own", "met")
+    return by_hash.union(pairs.select("family", part.alias("part"), "doc_id", "joined")).distinct()
+
+
 def join_families(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``component`` for the members that are linked, except for components' smallest ids.
 
     A family that fits one tree is joined there completely. A larger one is
-    dealt to several trees twice, which leaves few documents outside its largest
-    component. Those then visit all of its trees: a missing link has an end among them.
+    dealt to several trees twice, which joins most of its near copies. What is
+    still missing are links between the groups known then, and those are looked
+    for where documents share a rare shingle.
     """
 
     # Most documents are in no family. A table of at most MARKS remainders, small
@@ -130,11 +198,7 @@ def join_families(docs: DataFrame, members: DataFrame, width: int, percent: int)
     known = connected_components(links).withColumnRenamed("node", "doc_id")
     large = staged(large.join(known, "doc_id", "left")
                    .withColumn("joined", F.coalesce("component", "doc_id")).drop("component"), "known_groups")
-    largest = (large.groupBy("family", "joined").count().groupBy("family")
-               .agg(F.max(F.struct("count", "joined"))["joined"].alias("largest")))
-    parts = F.when(F.col("joined") == F.col("largest"), F.array("part")).otherwise(
-        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    visits = dealt(large, 2).join(largest, "family").withColumn("part", F.explode(parts))
+    visits = staged(remaining_visits(docs, large, width, percent), "tree_visits")
     return connected_components(links.union(join(visits, "tree_links"))).filter("node != component")
 
 

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stationwise.llm import exact_dedup, mixing, packing, similarity_join, token_counts, tokens
 from stationwise.llm.components import connected_components
@@ -79,6 +80,26 @@ def test_similarity_join_matches_brute_force(documents, monkeypatch, tree_shingl
     assert found == brute_components(rows)
 
 
+def test_large_families_stay_in_small_trees(documents, monkeypatch):
+    rows = []
+    for first, common in ((0, 40), (1000, 80)):  # texts that share a passage, but are not similar, and two near copies
+        passage = [f"p{first}_{i}" for i in range(common)]
+        rows += [(first + d, " ".join(passage + [f"u{first + d}_{i}" for i in range(100 - common)])) for d in range(150)]
+        rows += [(first + 500 + d, f"{rows[-1 - 9 * d][1]} again") for d in range(2)]
+    largest, join = [], similarity_join.join_in_trees
+
+    def measured(blocks, width, percent):
+        held = blocks.groupBy("family", "part").agg(F.sum(F.size(F.split("text", " "))).alias("held"))
+        largest.append(held.agg(F.max("held")).first()[0] or 0)
+        return join(blocks, width, percent)
+
+    monkeypatch.setattr(similarity_join, "TREE_SHINGLES", 3000)
+    monkeypatch.setattr(similarity_join, "join_in_trees", measured)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity_join.similarity_components(documents(rows)).collect()}
+    assert found == brute_components(rows)
+    assert len(largest) == 3 and max(largest) < 2 * 3000
+
+
 def test_similarity_join_of_odd_rows(documents, odd_rows):
     found = similarity_join.similarity_components(documents(odd_rows)).collect()
     assert len(found) == len(odd_rows)
