@@ -16,7 +16,9 @@ class SmallWorld:
 
     A vector reaches each higher layer with a chance of 1 in ``links``. In a
     layer it keeps at most twice ``links`` neighbours, chosen so that none is
-    nearer to another neighbour than to the vector itself.
+    nearer to another neighbour than to the vector itself. Groups of vectors
+    whose products with each other are zero get no links between them, so what
+    no path from the first vector leads to is compared with every query.
     """
 
     def __init__(self, vectors: np.ndarray, links: int = 16, beam: int = 96, seed: int = 5):
@@ -28,6 +30,18 @@ class SmallWorld:
         self.layers: list[np.ndarray] = []  # top layer first
         for level in range(height.max(), -1, -1):
             self._add_layer(self.order[:int((height >= level).sum())])
+        self.apart = self._unreached()
+
+    def _unreached(self) -> np.ndarray:
+        """The vectors to which no links of the bottom layer lead from the first vector."""
+        reached = np.zeros(len(self.vectors) + 1, bool)
+        reached[-1] = True  # stands for empty places
+        fresh = self.order[:1]
+        while len(fresh):
+            reached[fresh] = True
+            near = np.unique(self.layers[-1][fresh])
+            fresh = near[~reached[near]]
+        return np.flatnonzero(~reached)
 
     def _add_layer(self, members: np.ndarray) -> None:
         neighbours = np.full((len(self.vectors), 2 * self.links), -1, np.int32)
@@ -114,10 +128,23 @@ class SmallWorld:
     def _search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         start = np.tile(self.order[:1], (len(queries), 1))
         for neighbours in self.layers[:-1]:
-            start = self._walk(neighbours, queries, start, 4)[0]
+            start = np.hstack([self._walk(neighbours, queries, start[:, :4], 4)[0], start[:, -1:]])
         return self._walk(self.layers[-1], queries, start, beam)
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """Ids of the ``beam`` vectors found nearest to each query, best first, -1 where there are fewer."""
         queries = np.asarray(queries, np.float32)
-        return np.vstack([np.empty((0, beam), int)] + [self._search(queries[i:i + 256], beam)[0] for i in range(0, len(queries), 256)])
+        return np.vstack([np.empty((0, beam), int)] + [self._nearest(queries[i:i + 256], beam) for i in range(0, len(queries), 256)])
+
+    def _nearest(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        if len(self.vectors) <= beam:  # all of them are asked for
+            ids, near, apart = np.full((len(queries), beam), -1), np.full((len(queries), beam), -np.inf), np.arange(len(self.vectors))
+        else:
+            (ids, near), apart = self._search(queries, beam), self.apart
+        if not len(apart):
+            return ids
+        twice = np.isin(ids, apart)  # a higher layer may have led to some of them
+        ids, near = np.where(twice, -1, ids), np.where(twice, -np.inf, near)
+        ids = np.hstack([ids, np.tile(apart, (len(queries), 1))])
+        near = np.hstack([near, queries @ self.vectors[apart].T])
+        return np.take_along_axis(ids, np.argsort(-near, axis=1, kind="stable")[:, :beam], 1)

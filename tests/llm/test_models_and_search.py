@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from stationwise.llm import licenses, neighbours, quality, toxicity, warc
+from stationwise.llm.small_world import SmallWorld
 
 WORDS = "river stone morning letter garden window silver market season bridge valley number answer summer forest".split()
 
@@ -140,6 +141,18 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("groups, width", [(12, 1), (600, 1), (40, 8)])
+def test_vectors_without_common_components_are_found(groups, width):
+    draw = np.random.default_rng(7)
+    vectors = np.zeros((groups * (1 if width == 1 else 30), groups * width), np.float32)
+    for i, v in enumerate(vectors):  # each group has components of its own
+        v[i % groups * width:(i % groups + 1) * width] = 1 if width == 1 else draw.uniform(0.1, 1, width)
+    found = SmallWorld(vectors).search(vectors, 64)
+    exact = np.sort(vectors @ vectors.T, axis=1)[:, ::-1][:, :10]
+    assert np.take_along_axis(vectors @ vectors.T, found[:, :10], 1) == pytest.approx(exact, abs=1e-5)
+    assert all(len(set(f[f >= 0])) == min(64, len(vectors)) for f in found)
+
+
 def test_pipeline(spark, documents, scratch, odd_rows):
     draw = random.Random(6)
     made = [(i, junk(draw) if i % 4 == 0 else prose(draw) + "\n" + prose(draw), f"s{i % 3}") for i in range(100, 400)]
