@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,46 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), SPACES, "").cast("binary"), 256)
 
 
+def index_buckets(spark: SparkSession, folder: str, buckets: int | None = None) -> int:
+    """How many buckets the index in ``folder`` has; a new one gets ``buckets``, or the session's shuffle partitions.
+
+    The number is kept with the index, since with another one digests would be
+    looked for in the wrong files. Raises ValueError if the index has another
+    number than asked for, or holds digests but no number and none is given.
+    """
+    kept = f"{folder}/_buckets"  # Spark passes over names like this when it reads the index
+    try:
+        stored = spark.read.schema("buckets int").parquet(kept).first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    if stored:
+        if buckets not in (None, stored.buckets):
+            raise ValueError(f"the index in {folder} has {stored.buckets} buckets, not {buckets}")
+        return stored.buckets
+    if buckets is None:
+        if _holds_digests(spark, folder):
+            raise ValueError(f"the index in {folder} does not say how many buckets it has; pass the number it was written with")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.range(1).select(F.lit(buckets).alias("buckets")).coalesce(1).write.mode("append").parquet(kept)
+    return buckets
+
+
+def _holds_digests(spark: SparkSession, folder: str) -> bool:
+    try:
+        return not spark.read.schema(INDEX_COLUMNS).parquet(folder).isEmpty()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def open_index(spark: SparkSession, folder: str, buckets: int) -> str:
     """Name under which this session reads and appends to the digest index in ``folder``.
 
-    The folder may hold an index from an earlier session; it must have been
-    written with the same number of buckets.
+    The folder may hold an index from an earlier session; ``buckets`` is what
+    :func:`index_buckets` says.
     """
     name = f"digest_index_{uuid.uuid4().hex}"
     spark.sql(f"CREATE TABLE {name} ({INDEX_COLUMNS}) USING parquet "
@@ -67,12 +103,12 @@ def deduplicate(docs: DataFrame, index_folder: str | None = None, buckets: int |
     """Decide for every document whether it stays; see :func:`add_new_texts`.
 
     ``index_folder`` is a shared folder whose index persists between batches;
-    without it the batch is compared with itself only. ``buckets`` defaults to
-    the session's shuffle partitions.
+    without it the batch is compared with itself only. ``buckets`` is for a new
+    index; see :func:`index_buckets`.
     """
     spark = docs.sparkSession
     folder = index_folder or fresh_folder(spark, "digest_index")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = index_buckets(spark, folder, buckets)
     return add_new_texts(docs, open_index(spark, folder, buckets), buckets)
 
 

@@ -38,6 +38,20 @@ def test_exact_dedup_remembers_earlier_batches(documents, scratch):
     assert {r.doc_id: (r.keep_id, r.kept) for r in again.collect()} == {1: (1, True), 3: (1, False), 4: (4, True)}
 
 
+def test_exact_dedup_remembers_under_other_shuffle_partitions(spark, documents, scratch):
+    folder, texts = f"{scratch}/index", [(i, f"text {i}") for i in range(60)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions, expected in ((5, 60), (12, 0), (3, 0)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            again = documents([(i + 100 * partitions, t) for i, t in texts])
+            assert exact_dedup.keep_distinct(again, folder).count() == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with pytest.raises(ValueError):
+        exact_dedup.deduplicate(documents(texts), folder, buckets=7)
+
+
 def brute_components(rows, percent=75):
     sets, parent = {}, {}
     for doc_id, text, *_ in rows:
