@@ -1,16 +1,21 @@
 """Licence notices in documents: templates retrieved by MinHash bands, verified by exact containment.
 
-A text is read in overlapping windows as long as the templates. A window and a
+Words are compared by their letters and digits alone, so punctuation and the
+marks of source comments don't matter. A text is read in overlapping windows, a
+little longer than the templates to leave room for added words. A window and a
 template meet if they agree in one of ``BANDS`` minima of random hashes over
 their word shingles. Windows that hold at least three quarters of a template
-agree in each minimum with a chance of 0.6 or more, so fewer than one in 10**6
-is missed; a window that equals the template never is.
+agree in each minimum with a chance of 0.55 or more, so fewer than one in 10**6
+is missed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stationwise.llm.common import read_table, texts
 from stationwise.llm.shingles import scramble, shingle_hashes, word_hashes
 
-BANDS = 16
+BANDS = 18
 WIDTH = 5
 PERCENT = 75
 STRETCH_WORDS = 100_000  # texts are scanned together up to about so many words
+MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+WIDE_MARKS = re.compile(rb"\xe2\x80[\x90-\xbf]|\xc2[\xa9\xab\xb7\xbb]")  # dashes, quotes, bullets and the copyright sign in UTF-8
+WORDS = re.compile(rb"[^ \t-\r]+")
 FOUND = "doc_id long, license string, first_word long, words long, containment double"
 
 # Standard notices that declare a text's or program's licence, by SPDX identifier where there is one.
@@ -46,15 +54,28 @@ NOTICES = (
 )
 
 
+def without_marks(text: bytes) -> bytes:
+    return WIDE_MARKS.sub(b"", text.translate(None, MARKS))
+
+
+def places(text: bytes) -> np.ndarray:
+    """Which words of a text, counted by white space, have letters or digits."""
+    return np.fromiter((i for i, w in enumerate(WORDS.finditer(text)) if without_marks(w[0])), np.int64)
+
+
 @dataclass
 class Template:
     name: str
     words: int
     shingles: np.ndarray
 
+    @property
+    def window(self) -> int:
+        return self.words + self.words // 10
+
     @classmethod
     def of(cls, name: str, text: str) -> Template:
-        words = word_hashes(text.encode())
+        words = word_hashes(without_marks(text.encode()))
         return cls(name, len(words), np.unique(shingle_hashes(words, WIDTH)))
 
 
@@ -68,7 +89,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def candidate_windows(words: np.ndarray, templates: list[Template]) -> Iterator[tuple[Template, np.ndarray]]:
-    """Starts of windows, as long as a template, that agree with it in at least one band."""
+    """Starts of a template's windows that agree with it in at least one band."""
     for template in (t for t in templates if t.words <= WIDTH):
         # A single shingle agrees or doesn't; there is nothing to take a minimum of.
         yield template, np.flatnonzero(shingle_hashes(words, template.words) == template.shingles[0])
@@ -76,10 +97,10 @@ def candidate_windows(words: np.ndarray, templates: list[Template]) -> Iterator[
     shingles, starts = shingle_hashes(words, WIDTH), [[] for _ in longer]
     for salt in scramble(np.arange(1, BANDS + 1, dtype=np.uint64)):
         salted = scramble(shingles ^ salt)
-        minima = {n: _sliding_minimum(salted, n - WIDTH + 1) for n in {t.words for t in longer} if len(words) >= n}
+        minima = {n: _sliding_minimum(salted, n - WIDTH + 1) for n in {t.window for t in longer} if len(words) >= n}
         for template, found in zip(longer, starts):
-            if template.words in minima:
-                found.append(np.flatnonzero(minima[template.words] == scramble(template.shingles ^ salt).min()))
+            if template.window in minima:
+                found.append(np.flatnonzero(minima[template.window] == scramble(template.shingles ^ salt).min()))
     for template, found in zip(longer, starts):
         if found:
             yield template, np.unique(np.concatenate(found))
@@ -90,17 +111,22 @@ def notices_in(documents: list[np.ndarray], templates: list[Template]) -> list[t
 
     Where windows of one licence overlap, the one that holds most of its template stays, then the longest, then the first.
     """
-    words = np.concatenate([*documents, np.empty(0, np.uint64)])
+    # Windows may begin anywhere in the last text, too.
+    words = np.concatenate([*documents, np.zeros(max((t.window for t in templates), default=0), np.uint64)])
     ends = np.cumsum([len(d) for d in documents])
-    found = []
+    found = set()
     for template, starts in candidate_windows(words, templates):
         home = np.searchsorted(ends, starts, "right")
-        inside = starts + template.words <= ends[np.minimum(home, len(ends) - 1)]
+        inside = home < len(ends)
         for document, start in zip(home[inside].tolist(), starts[inside].tolist()):
-            window = shingle_hashes(words[start:start + template.words], WIDTH)
-            share = float(np.isin(template.shingles, window).mean())
+            end, width = int(ends[document]), min(WIDTH, template.words)
+            window = shingle_hashes(words[start:min(start + template.window, end)], width)
+            held = np.isin(window, template.shingles)
+            share = len(np.unique(window[held])) / len(template.shingles)
             if 100 * share >= PERCENT:
-                found.append((document, template.name, start - int(ends[document]) + len(documents[document]), template.words, share))
+                # The notice goes from the first to the last shingle that is the template's.
+                first, last = np.flatnonzero(held)[[0, -1]].tolist()
+                found.add((document, template.name, start + first - end + len(documents[document]), last - first + width, share))
     kept: dict[tuple[int, str], list[tuple[int, str, int, int, float]]] = {}
     for notice in sorted(found, key=lambda f: (-f[4], -f[3], f[2])):
         same = kept.setdefault(notice[:2], [])
@@ -113,8 +139,9 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     """One row per notice found: ``doc_id``, ``license``, its place in words and how much of the template it holds.
 
     ``notices`` are pairs of a name and a text, few enough to be in every task.
-    A notice of fewer than five words must occur word for word. Letter case of A
-    to Z and white space don't matter. A missing or empty text has no notices.
+    A notice of at most five words must occur word for word. Letter case of A to
+    Z, punctuation and white space don't matter. Places and lengths count all
+    words between white space. A missing or empty text has no notices.
     """
     templates = [t for t in (Template.of(n, t) for n, t in notices) if t.words]
 
@@ -122,10 +149,13 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
         for batch in batches:
             ids, rows, documents = batch.column("doc_id").to_pylist(), [], []
             for number, text in enumerate(batch.column("text")):
-                documents.append(word_hashes(text.as_py()))
+                documents.append(word_hashes(without_marks(text.as_py())))
                 if number + 1 == len(ids) or sum(map(len, documents)) >= STRETCH_WORDS:
                     first = number + 1 - len(documents)
-                    rows += [(ids[first + n], *notice) for n, *notice in notices_in(documents, templates)]
+                    for n, notices in groupby(notices_in(documents, templates), itemgetter(0)):
+                        at = places(batch.column("text")[first + n].as_py())
+                        rows += [(ids[first + n], name, int(at[start]), int(at[start + words - 1] - at[start]) + 1, share)
+                                 for _, name, start, words, share in notices]
                     documents = []
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], t) for i, t in

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -100,6 +101,21 @@ def test_license_notices(documents, odd_rows):
     assert licenses.license_notices(documents(odd_rows)).count() == licenses.license_notices(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("mark", ["#", "//", " *", ""])
+def test_license_notices_in_source_comments(documents, mark):
+    code = "x = 1\ny = 2\n"
+    rows = [(i, code * (i % 2) + "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, 70)) + "\n" + code * (i % 3))
+            for i, (_, text) in enumerate(licenses.NOTICES)]
+    rows += [(100, f"{mark} (c) All rights reserved"), (101, "\n".join(f"{mark} {line}" for line in textwrap.wrap(
+        licenses.NOTICES[3][1].replace("free of charge", "entirely free of any charge"), 70)))]
+    found = {(r.doc_id, r.license): r for r in licenses.license_notices(documents(rows)).collect()}
+    assert set(found) == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} | {(100, "all-rights-reserved"), (101, "MIT")}
+    for i, text in rows[:-2]:
+        notice = found[i, licenses.NOTICES[i][0]]
+        assert notice.containment == 1 and notice.first_word == 6 * (i % 2) + bool(mark)
+        assert notice.words == len(text.split()) - 6 * (i % 2 + i % 3) - bool(mark)
+
+
 def test_archives_round_trip(spark, scratch):
     copied = "<p>é " + "x" * 2000
     made = [(1, "http://a/1", copied), (2, "http://a/\r\n2 b", copied), (3, None, copied), (4, "http://b", "short"),
