@@ -5,7 +5,7 @@ import pytest
 from stationwise import jobs
 from stationwise.plans import indices, precipitation, profiles, quality
 
-from conftest import assert_matches_sql, duck_rows, tables_dir
+from helpers import assert_matches_sql, duck_rows, tables_dir
 
 CASES = [
     (jobs.daily_precipitation_totals, precipitation.DAILY_PRECIPITATION_TOTALS_SQL),

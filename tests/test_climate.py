@@ -5,7 +5,7 @@ import pytest
 from stationwise import jobs
 from stationwise.plans import climate
 
-from conftest import assert_matches_sql, assert_rows_equal, tables_dir
+from helpers import assert_matches_sql, assert_rows_equal, tables_dir
 
 CASES = [
     (jobs.yearly_max_temperature, climate.YEARLY_MAX_TEMPERATURE_SQL, False),

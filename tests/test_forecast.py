@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stationwise import jobs
 from stationwise.plans import forecast, models
 
-from conftest import assert_matches_sql, assert_rows_equal, duck_rows, tables_dir
+from helpers import assert_matches_sql, assert_rows_equal, duck_rows, tables_dir
 
 SQL_CASES = [
     (jobs.forecast_kernel_sum, forecast.FORECAST_KERNEL_SUM_SQL, 1e-6),

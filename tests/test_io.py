@@ -8,7 +8,7 @@ from stationwise.plans import climate, forecast, models
 from stationwise.sources import sinks, text
 from stationwise.sources.tables import read_temperature, register_views
 
-from conftest import tables_dir
+from helpers import tables_dir
 
 
 def test_write_text_round_trip_and_refuses_existing(spark, scratch):

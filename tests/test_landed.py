@@ -4,7 +4,7 @@ from stationwise import jobs
 from stationwise.plans import ingest
 from stationwise.sources import landed
 
-from conftest import assert_matches_sql, duck_rows, tables_dir
+from helpers import assert_matches_sql, duck_rows, tables_dir
 
 CASES = [
     (jobs.parse_temperature_lines, landed.PARSE_TEMPERATURE_LINES_SQL),

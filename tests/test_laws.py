@@ -6,7 +6,7 @@ import pytest
 
 from stationwise import jobs
 
-from conftest import assert_rows_equal, duck_rows, tables_dir
+from helpers import assert_rows_equal, duck_rows, tables_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -4,7 +4,7 @@ from stationwise import jobs
 from stationwise.plans import merge, quality, reports
 from stationwise.sources.tables import read_precipitation, read_region_stations, read_temperature
 
-from conftest import assert_rows_equal, tables_dir
+from helpers import assert_rows_equal, tables_dir
 
 T_SCHEMA = "station string, obs_date date, obs_time string, temp double, quality string, ingested_at timestamp_ntz"
 

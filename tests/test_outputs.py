@@ -8,7 +8,7 @@ import pytest
 from stationwise import jobs
 from stationwise.__main__ import available_jobs, main, parameter
 
-from conftest import assert_rows_equal, tables_dir
+from helpers import assert_rows_equal, tables_dir
 
 REPORTS = sorted(name for name, fn in available_jobs().items()
                  if "output" in inspect.signature(fn).parameters and not name.endswith("_from_text") and "tree" not in name

@@ -4,7 +4,7 @@ import pytest
 
 from stationwise import jobs
 
-from conftest import tables_dir
+from helpers import tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 

@@ -3,7 +3,7 @@ import os
 
 from stationwise.streaming import jobs as stream
 
-from conftest import assert_rows_equal
+from helpers import assert_rows_equal
 
 P_SCHEMA = "station string, obs_date date, obs_time string, prec double, quality string, ingested_at timestamp_ntz"
 T_SCHEMA = "station string, obs_date date, obs_time string, temp double, quality string, ingested_at timestamp_ntz"

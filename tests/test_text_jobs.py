@@ -9,7 +9,7 @@ import pytest
 from stationwise import jobs
 from stationwise.plans import forecast, from_text, profiles
 
-from conftest import assert_matches_sql, assert_rows_equal, tables_dir
+from helpers import assert_matches_sql, assert_rows_equal, tables_dir
 
 TARGET = "target_id long, place string, lat double, lon double, target_date date"
 READING = "station string, obs_date date, obs_time string, temp double"
