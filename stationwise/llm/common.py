@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationwise.config import fresh_folder
@@ -36,3 +36,19 @@ def texts(docs: DataFrame) -> DataFrame:
 def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Cross-validation fold of a row: CRC-32 of its id as text, modulo ``folds``."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds, F.lit(0))
+
+
+def numbered(rows: DataFrame, *order: Column, name: str = "place") -> DataFrame:
+    """``rows`` with their place in the given order, counted from 0, in a column ``name``.
+
+    Each task sorts a range of the rows and counts its own; the places where the
+    ranges begin are added afterwards, so no task sees all rows.
+    """
+    ranges = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+              .select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row")))
+    ranges = staged(ranges, "ordered_rows")
+    first, before = F.shiftleft(F.col("_range").cast("long"), 33), Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy("_range").count()  # one row per range
+              .select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
+    return (ranges.join(F.broadcast(starts), "_range")
+            .select(*rows.columns, (F.col("_start") + F.col("_row") - first).alias(name)))
