@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stationwise.llm.common import staged
 
 GROUP_ANCHORS = 4096
-SHARD_ROWS = 1 << 20
+SHARD_ROWS = 4096, 1 << 20  # at least, where there are tasks enough, and at most
 BOUNDS = 1 << 21  # anchors times rows whose bounds are held at a time
 VECTOR = "vec_id long, label long, vector array<double>"
 TREE = f"group long, step int, parent int, edge double, {VECTOR}"
@@ -152,8 +152,9 @@ def search(rows: DataFrame, trees: DataFrame, groups: int, same_label: bool, mos
     reads the rows once, batch by batch, and keeps only the best. ``trees`` have the
     scores of their ``positives`` where other labels are searched.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(ceil(tasks / groups), ceil(rows.count() / SHARD_ROWS))
+    tasks, (least, most_rows) = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), SHARD_ROWS
+    count = max(1, rows.count())
+    shards = max(min(ceil(tasks / groups), ceil(count / least)), ceil(count / most_rows))
     width, every = F.size("vector").cast("long") * groups, lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     anchors = trees.withColumn("shard", every(shards)).select("group", "shard", "step", "parent", "edge", "positives", "vec_id", "label", "vector")
     dealt = (rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).withColumn("number", every(groups))
