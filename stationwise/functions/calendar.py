@@ -64,3 +64,8 @@ def in_years(years: tuple[int, int] | None, col: str = "obs_date") -> Column:
 def midnight_after(col: str, days: int) -> Column:
     """Midnight starting the day ``days`` after the date in ``col``, as a timestamp without zone."""
     return F.date_add(F.col(col), days).cast("timestamp_ntz")
+
+
+def observed_at(date: str = "obs_date", time: str = "obs_time") -> Column:
+    """The moment of an observation, from its date and ``HH:MM:SS`` text."""
+    return F.concat_ws(" ", F.col(date).cast("string"), F.col(time)).cast("timestamp_ntz")

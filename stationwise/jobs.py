@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from stationwise.config import fresh_folder, state_folder
 from stationwise.operators.sampling import sample_hash, sample_random
 from stationwise.plans import (
-    climate, forecast, from_text, indices, ingest, merge, models, precipitation, profiles, quality, reports, sketches,
+    climate, events, forecast, from_text, indices, ingest, merge, models, neighbours, precipitation, profiles, quality, reports,
+    return_levels, sketches, sql,
 )
 from stationwise.sources.landed import parse_lines, quarantine
-from stationwise.sources.sinks import write_single_file, write_text
+from stationwise.sources.sinks import stage_table, write_single_file, write_text
 from stationwise.sources.tables import (
     read_precipitation, read_raw_lines, read_region_stations, read_stations, read_targets, read_temperature,
 )
@@ -123,16 +124,19 @@ def regional_monthly_precipitation_joined(spark: SparkSession, tables_dir: str,
 
 # Forecasts
 
-def _forecast_inputs(spark: SparkSession, tables_dir: str, place: tuple[float, float, str] | None = None):
-    """Readings, stations and targets; ``place`` (latitude, longitude, day) replaces the stored targets."""
+def _targets(spark: SparkSession, tables_dir: str, place: tuple[float, float, str] | None) -> DataFrame:
+    """The stored forecast targets, or ``place`` (latitude, longitude, day) as the only one."""
     if place is None:
-        targets = read_targets(spark, tables_dir)
-    else:
-        lat, lon, day = place
-        targets = spark.range(1, 2).select(
-            F.col("id").alias("target_id"), F.lit("place").alias("place"), F.lit(float(lat)).alias("lat"),
-            F.lit(float(lon)).alias("lon"), F.lit(day).cast("date").alias("target_date"))
-    return read_temperature(spark, tables_dir), read_stations(spark, tables_dir), targets
+        return read_targets(spark, tables_dir)
+    lat, lon, day = place
+    return spark.range(1, 2).select(
+        F.col("id").alias("target_id"), F.lit("place").alias("place"), F.lit(float(lat)).alias("lat"),
+        F.lit(float(lon)).alias("lon"), F.lit(day).cast("date").alias("target_date"))
+
+
+def _forecast_inputs(spark: SparkSession, tables_dir: str, place: tuple[float, float, str] | None = None):
+    """Readings, stations and targets; see :func:`_targets` for ``place``."""
+    return read_temperature(spark, tables_dir), read_stations(spark, tables_dir), _targets(spark, tables_dir, place)
 
 
 def forecast_kernel_sum(spark: SparkSession, tables_dir: str, output: str | None = None,
@@ -423,10 +427,11 @@ def ingest_landed_lines(spark: SparkSession, tables_dir: str, output_root: str |
     return ingest.ingest_lines(spark, read_raw_lines(spark, tables_dir), root)
 
 
-def forecast_from_text(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
+def forecast_from_text(spark: SparkSession, tables_dir: str, output: str | None = None,
+                       place: tuple[float, float, str] | None = None, **options) -> DataFrame:
     """All four forecasts side by side straight from landed lines; also written as one text file per method."""
     output = output or fresh_folder(spark, "forecast_from_text")
-    return from_text.forecast_from_lines(read_raw_lines(spark, tables_dir), read_targets(spark, tables_dir), output, **options)
+    return from_text.forecast_from_lines(read_raw_lines(spark, tables_dir), _targets(spark, tables_dir, place), output, **options)
 
 
 def climate_reports_from_text(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
@@ -502,3 +507,54 @@ def station_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_mean_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station months whose mean temperature changed after first publication."""
     return quality.monthly_mean_revisions(read_temperature(spark, tables_dir))
+
+
+# Events, neighbours and extremes to plan for
+
+def rain_or_snow(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Each measured precipitation as rain or snow, by the latest temperature at its station."""
+    return events.rain_or_snow(read_precipitation(spark, tables_dir), read_temperature(spark, tables_dir), **options)
+
+
+def rain_events(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Spells of precipitation per station with start, end, total and peak, parted by six dry hours."""
+    return events.rain_events(read_precipitation(spark, tables_dir), **options)
+
+
+def fill_missing_temperatures(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
+    """An estimate for every missing temperature, from the station and its neighbours that day.
+
+    All readings, with the estimates in place and marked, are written to
+    ``output`` as Parquet, or to a new folder under the session's checkpoint folder.
+    """
+    temps = read_temperature(spark, tables_dir)
+    found = neighbours.estimate_missing_temperatures(temps, read_stations(spark, tables_dir), **options)
+    found, _ = stage_table(found, "estimated_temperatures")
+    output = output or fresh_folder(spark, "filled_temperature_readings")
+    neighbours.with_estimates(temps, found).write.mode("errorifexists").parquet(output)
+    return found
+
+
+def station_breaks(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The year in which each station's temperature level shifted against its neighbours."""
+    return neighbours.station_breaks(read_temperature(spark, tables_dir), read_stations(spark, tables_dir), **options)
+
+
+def temperature_anomaly_map(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Monthly temperature anomalies on a grid of half a degree over all stations."""
+    return neighbours.temperature_anomaly_map(read_temperature(spark, tables_dir), read_stations(spark, tables_dir), **options)
+
+
+def precipitation_return_levels(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Daily precipitation that each station must expect once in 10, 50 and 100 years."""
+    return return_levels.precipitation_return_levels(read_precipitation(spark, tables_dir), **options)
+
+
+def regional_drought_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How dry or wet each region's last three months were against the same months of other years."""
+    return precipitation.regional_drought_index(read_precipitation(spark, tables_dir), read_region_stations(spark, tables_dir))
+
+
+def query_with_sql(spark: SparkSession, tables_dir: str, statement: str = sql.STOCK_OF_REGIONS_SQL) -> DataFrame:
+    """The rows of a SQL statement over the tables by name; by default, each region's stations and measurements."""
+    return sql.query(spark, tables_dir, statement)

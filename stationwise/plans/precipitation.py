@@ -9,8 +9,12 @@ task, and the joins only see small aggregated tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from statistics import NormalDist
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from stationwise.functions.calendar import month, year
 from stationwise.functions.exact import MEASUREMENT_SCALE, exact_unit_sum
@@ -66,6 +70,33 @@ def regional_yearly_precipitation(precip: DataFrame, region_stations: DataFrame)
         "region_name", "year", "avg_prec", "n_stations")
 
 
+@F.pandas_udf(DoubleType())
+def _normal_quantile(share: pd.Series) -> pd.Series:
+    """The value that a standard normal variable stays below with the given probability."""
+    return share.map(NormalDist().inv_cdf)
+
+
+def regional_drought_index(precip: DataFrame, region_stations: DataFrame, months: int = 3) -> DataFrame:
+    """How dry or wet each region's last ``months`` months were against the same months of other years.
+
+    ``prec_3m`` adds up the region's monthly amounts, means over its reporting
+    stations; where a month is missing there is no row. Its rank among all years
+    becomes the value at which a standard normal variable is as rare, so -1 is a
+    dry spell expected about every sixth year and -2 one in forty.
+    """
+    amounts = regions_precipitation(precip, region_stations, None).withColumn("month_number", F.col("year") * 12 + F.col("month"))
+    last = Window.partitionBy("region_name").orderBy("month_number").rangeBetween(1 - months, 0)
+    sums = (amounts.select("region_name", "year", "month", F.round(F.sum("avg_prec").over(last), 6).alias("prec_3m"),
+                           F.count(F.lit(1)).over(last).alias("found"))
+            .where(F.col("found") == months))
+    season = Window.partitionBy("region_name", "month")
+    alike = Window.partitionBy("region_name", "month", "prec_3m")
+    rank = F.rank().over(season.orderBy("prec_3m")) + (F.count(F.lit(1)).over(alike) - 1) / 2
+    return (sums.withColumn("n_years", F.count(F.lit(1)).over(season)).withColumn("rank", rank)
+            .select("region_name", "year", "month", "prec_3m", "n_years",
+                    _normal_quantile((F.col("rank") - 0.44) / (F.col("n_years") + 0.12)).alias("drought_index")))
+
+
 def station_precipitation_climatology(precip: DataFrame, scale: int = MEASUREMENT_SCALE) -> DataFrame:
     """Each station's mean monthly total per calendar month, over the years it reported that month."""
     totals = monthly_totals(precip, scale=scale, in_units=True)

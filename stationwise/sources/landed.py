@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Landed file names and the kind of line each carries.
 SOURCE_FILES = {
@@ -131,6 +132,19 @@ def parse_lines(raw: DataFrame, kind: str, strict: bool = False, classified: boo
     return df.select("line_id", f(1).alias("station"), f(2).alias("region_name"))
 
 
+def parse_rows(raw: DataFrame, kind: str, schema: StructType) -> DataFrame:
+    """The valid lines of one kind as rows of the stored table with ``schema``, whose columns come in the order of the fields.
+
+    Readings have five fields; when they landed is unknown (NULL). A field
+    that is absent or not of its column's type is NULL too.
+    """
+    lines = classify_lines(raw).where((F.col("source_file") == KIND_FILES[kind]) & F.col("reason").isNull())
+    fields = 5 if kind in ("temperature", "precipitation") else len(schema)
+    return lines.select(*[
+        (F.lit(None).cast(c.dataType) if i > fields else _field(i) if c.dataType == StringType()
+         else F.trim(_field(i)).try_cast(c.dataType)).alias(c.name) for i, c in enumerate(schema, 1)])
+
+
 def quarantine(raw: DataFrame, classified: bool = False) -> DataFrame:
     """Every line that fails its file's format, with the first failing rule and the line as stored."""
     df = raw if classified else classify_lines(raw)
