@@ -18,6 +18,7 @@ SHARD_SLOTS = 4096
 RUN_DOCUMENTS = 5_000
 SHUFFLE_ROUNDS = 24
 STRETCH = 8_192
+KEY = ["doc_id", "text_key", "source"]
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
@@ -40,8 +41,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
     level = ((F.sum("source_size").over(everyone) * share - F.coalesce(F.sum(limit).over(earlier), F.lit(0)))
              / F.sum("weight").over(rest))
     stops = level * F.col("weight") >= limit
-    # The first source that doesn't stop sets the level for itself and all after it.
-    settled = F.first(F.when(~stops, level), ignorenulls=True).over(everyone)
+    # The first source that doesn't stop sets the level for itself and all after it; it is the highest among those.
+    settled = F.max(F.when(~stops, level)).over(everyone)
     return (sizes.withColumn("weight", weight).withColumn("level", settled)
             .select(*sizes.columns, F.least(limit.cast("double"), F.coalesce(
                 F.col("level") * F.col("weight"), limit.cast("double"))).alias("target")))
@@ -63,14 +64,21 @@ def shuffled(index: Column, size: Column, *keys: Column) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``source`` and ``size`` in words; a row repeated with id and text counts once."""
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(), "source",
-                        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
-            .groupBy("doc_id", "text_key").agg(F.min("source").alias("source"), F.max("size").alias("size")))
+    """One row per document with its ``KEY`` and its ``size`` in words; ``copy`` numbers rows that share the key."""
+    sizes = docs.select(*row_key(), F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
+    return (sizes.groupBy(*KEY).agg(F.max("size").alias("size"), F.count(F.lit(1)).alias("copies"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
 
 
-def text_key() -> Column:
-    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+def row_key() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.col("source")]
+
+
+def joined_by_key(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, which may be missing, and keep those of ``rows``."""
+    others = others.withColumnsRenamed({k: f"other_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"other_{k}")) for k in keys]
+    return rows.join(others, same, how).drop(*(f"other_{k}" for k in keys))
 
 
 def laid_end_to_end(docs: DataFrame) -> DataFrame:
@@ -80,11 +88,11 @@ def laid_end_to_end(docs: DataFrame) -> DataFrame:
     within runs of about ``RUN_DOCUMENTS`` documents and the runs' totals are added up.
     """
     runs = F.ceil(F.col("source_docs") / RUN_DOCUMENTS)
-    docs = docs.withColumn("run", F.pmod(F.xxhash64("doc_id", "text_key"), runs))
+    docs = docs.withColumn("run", F.pmod(F.xxhash64("doc_id", "text_key", "copy"), runs))
     earlier = Window.partitionBy("source_key").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     before = (docs.groupBy("source_key", "run").agg(F.sum("size").alias("run_size"))
               .select("source_key", "run", F.coalesce(F.sum("run_size").over(earlier), F.lit(0)).alias("run_start")))
-    within = (Window.partitionBy("source_key", "run").orderBy("doc_id", "text_key")
+    within = (Window.partitionBy("source_key", "run").orderBy("doc_id", "text_key", "copy")
               .rowsBetween(Window.unboundedPreceding, -1))
     return (docs.withColumn("in_run", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(before, ["source_key", "run"])
@@ -100,7 +108,7 @@ def mix_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: i
     the source had used all its blocks before.
     """
     order = Window.orderBy("source_key")
-    counted = (sources.withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+    counted = (sources.filter("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / block_words))
                .withColumn("slots", F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long"))
                .filter("slots > 0")
                .withColumn("first_slot", F.sum("slots").over(order) - F.col("slots"))
@@ -126,8 +134,7 @@ def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_docs"))
     key = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     sources = staged(source_targets(totals).withColumn("source_key", key), "source_targets")
-    named = sources.withColumnRenamed("source", "named")
-    placed = rows.join(named, F.col("source").eqNullSafe(F.col("named"))).drop("named")
+    placed = joined_by_key(rows, sources, ["source"])
     return staged(laid_end_to_end(placed), "document_places"), sources
 
 
@@ -141,23 +148,27 @@ def taken_parts(placed: DataFrame, slots: DataFrame, block_words: int = BLOCK_WO
     parts = placed.filter("size > 0").withColumn("block", F.explode(covered))
     start = F.greatest(first, F.col("block") * block_words)
     stop = F.least(end, (F.col("block") + 1) * block_words)
-    return (parts.select("doc_id", "text_key", "source_key", "block", (start - first).alias("skip"), (stop - start).alias("words"))
+    return (parts.select(*KEY, "copy", "source_key", "block", (start - first).alias("skip"), (stop - start).alias("words"))
             .join(slots, ["source_key", "block"]))
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """How many words the mix takes of every document.
-
-    Needs ``doc_id``, ``text`` and ``source``; other columns are ignored. A
-    missing text has no words, documents without a source form one of their
-    own, and rows that repeat both id and text count once.
+    """What the mix takes of every document: its words ``taken`` and the ``places`` where they stand.
+
+    A place is a ``shard`` and ``slot`` of the mix with the number of ``words``
+    that it takes after the document's first ``skip``. Needs ``doc_id``,
+    ``text`` and ``source``; other columns are ignored. A missing or blank text
+    has no words, and nothing is taken of it or of a source without any.
+    Documents without a source form one of their own. A repeated row is a
+    document like any other.
     """
     placed, sources = plan_mix(docs)
-    taken = (taken_parts(placed, mix_slots(sources)).groupBy("doc_id", "text_key")
-             .agg(F.sum("words").alias("taken")).withColumnsRenamed({"doc_id": "taken_id", "text_key": "taken_key"}))
-    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.col("text_key") == F.col("taken_key"))
-    return (placed.join(taken, same, "left")
-            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+    places = F.sort_array(F.collect_list(F.struct("shard", "slot", "skip", "words"))).alias("places")
+    taken = taken_parts(placed, mix_slots(sources)).groupBy(*KEY, "copy").agg(F.sum("words").alias("taken"), places)
+    nothing = F.array().cast(taken.schema["places"].dataType)
+    return joined_by_key(placed, taken, [*KEY, "copy"], "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source",
+        F.coalesce("places", nothing).alias("places"))
 
 
 def unbroken_runs(parts: str) -> Column:
@@ -173,20 +184,24 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     Each row holds an unbroken run of a document's words with the white space
     after each. A lap that leaves out blocks of a document thus has a row for
     every stretch between them; ``n_chars``, if there is one, is counted anew.
+    Documents without words have no row. Missing values and repeated rows are
+    as in :func:`mix`; what repeats id, text and source shares other columns too.
     """
     placed, sources = plan_mix(docs)
-    taken = (taken_parts(placed, mix_slots(sources)).groupBy("doc_id", "text_key", "lap")
-             .agg(F.array_sort(F.collect_list(F.struct("skip", (F.col("skip") + F.col("words")).alias("stop")))).alias("taken_parts"))
-             .select(F.col("doc_id").alias("taken_id"), F.col("text_key").alias("taken_key"), unbroken_runs("taken_parts").alias("taken_runs")))
-    words = F.regexp_extract_all(F.col("text"), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    taken = (taken_parts(placed, mix_slots(sources)).groupBy(*KEY, "copy", "lap")
+             .agg(F.array_sort(F.collect_list(F.struct("skip", (F.col("skip") + F.col("words")).alias("stop")))).alias("parts"))
+             .select(*KEY, unbroken_runs("parts").alias("runs")))
+    words = F.regexp_extract_all(F.col("row.text"), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     # The text falls into words once; the outer transform gives them a name.
-    kept = F.transform(F.array(words), lambda w: F.transform("taken_runs", lambda r: F.array_join(
+    kept = F.transform(F.array(words), lambda w: F.transform("runs", lambda r: F.array_join(
         F.slice(w, r["skip"].cast("int") + 1, (r["stop"] - r["skip"]).cast("int")), "")))[0]
-    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & (text_key() == F.col("taken_key"))
-    mixed = docs.dropDuplicates(["doc_id", "text"]).join(taken, same)
-    mixed = mixed.select(*[F.col(c) for c in docs.columns if c != "text"], F.explode(kept).alias("text"))
-    length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return mixed.select([length.get(c, F.col(c)).alias(c) for c in docs.columns])
+    # Within a struct, the documents' columns can't clash with those of the mix.
+    rows = docs.select(*row_key(), F.struct("*").alias("row")).dropDuplicates(KEY)
+    mixed = joined_by_key(rows, taken, KEY).select("row", F.explode(kept).alias("text"))
+    anew = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        anew["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select([anew.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,7 +171,7 @@ def test_mix_takes_what_the_targets_ask(documents):
     for source in ("a", "b", "c", None):
         own = [r for r in found if r.source == source]
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=2 * mixing.BLOCK_WORDS)
-    assert sorted(map(tuple, found), key=lambda r: r[0]) == sorted(map(tuple, mixing.mix(docs).collect()), key=lambda r: r[0])
+    assert sorted(found, key=lambda r: r[0]) == sorted(mixing.mix(docs).collect(), key=lambda r: r[0])
     texts = mixing.mixed_documents(docs)
     assert texts.columns == docs.columns
     words = {}
@@ -190,9 +190,29 @@ def test_mixed_texts_have_no_holes(documents):
     assert {i: sum(len(r.text.split()) for r in found if r.doc_id == i) for i in taken} == taken
 
 
+def test_mix_fills_its_shards(documents, monkeypatch):
+    """Every slot is filled once, by neighbouring words of one source, and the words taken are those in the slots."""
+    monkeypatch.setattr(mixing.mix_slots, "__defaults__", (mixing.BLOCK_WORDS, 20))
+    found = mixing.mix(documents([(i, "w " * (i % 90), "abc"[i % 3]) for i in range(600)])).collect()
+    slots = {}
+    for row in found:
+        assert row.taken == sum(p.words for p in row.places)
+        for p in row.places:
+            assert p.skip + p.words <= row.size
+            slots.setdefault((p.shard, p.slot), []).append((row.source, p.words))
+    assert sorted(slots) == [(i // 20, i % 20) for i in range(len(slots))] and len(slots) > 300
+    assert all(len({source for source, _ in parts}) == 1 and sum(n for _, n in parts) <= mixing.BLOCK_WORDS for parts in slots.values())
+    shares = [sum(slots[k][0][0] == "a" for k in slots if k[0] == shard) / 20 for shard in range(len(slots) // 20)]
+    assert len(set(shares)) > 3 and np.mean(shares) == pytest.approx(0.5, abs=0.2)
+
+
 def test_mix_of_odd_rows_and_of_nothing(documents, odd_rows):
-    assert mixing.mix(documents(odd_rows)).count() == len({r[:2] for r in odd_rows})
-    assert mixing.mixed_documents(documents(odd_rows)).filter("text = ''").count() == 0
+    rows = odd_rows + [(30, None, "blank"), (31, " ", "blank"), (32, "a b c", "twice"), (32, "a b c", "twice")]
+    found = mixing.mix(documents(rows)).collect()
+    assert len(found) == len(rows)
+    assert [r.taken for r in found if r.source == "blank"] == [0, 0]
+    assert [r.source_size for r in found if r.source == "twice"] == [6, 6]
+    assert mixing.mixed_documents(documents(rows)).filter("text = ''").count() == 0
     assert mixing.mix(documents([])).count() == mixing.mixed_documents(documents([])).count() == 0
 
 
