@@ -109,15 +109,26 @@ def deduplicate(docs: DataFrame, index_folder: str | None = None, buckets: int |
     spark = docs.sparkSession
     folder = index_folder or fresh_folder(spark, "digest_index")
     buckets = index_buckets(spark, folder, buckets)
-    return add_new_texts(docs, open_index(spark, folder, buckets), buckets)
+    index = open_index(spark, folder, buckets)
+    decided = add_new_texts(docs, index, buckets)
+    # All that the result needs is written down. The index stays in its folder; only its name goes.
+    spark.sql(f"DROP TABLE {index}")
+    return decided
 
 
 def keep_distinct(docs: DataFrame, index_folder: str | None = None) -> DataFrame:
-    """The documents that stay, with all their columns; of fully repeated rows one stays."""
-    kept = (deduplicate(docs, index_folder).filter("kept")
-            .select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")).distinct())
-    same = (F.col("doc_id").eqNullSafe(F.col("kept_id"))) & (text_digest(F.col("text")) == F.col("kept_text"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    """The documents that stay, with all their columns: one row for each text.
+
+    Of rows with the same ``doc_id`` whose texts differ in white space only, the longest stays.
+    """
+    kept = deduplicate(docs, index_folder).filter("kept").select(
+        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")).distinct()
+    # Within a struct, the documents' columns can't clash with those of the decision.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("text_sha256"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_sha256") == F.col("kept_text"))
+    text = F.coalesce("row.text", F.lit(""))
+    longest = F.min_by("row", F.struct(-F.length(text), F.xxhash64(text))).alias("row")
+    return rows.join(kept, same, "left_semi").groupBy("text_sha256").agg(longest).select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

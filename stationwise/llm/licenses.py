@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwise.llm.common import read_table, texts
+from stationwise.llm.license_texts import NOTICES, Notice
 from stationwise.llm.shingles import scramble, shingle_hashes, word_hashes
 
 BANDS = 18
@@ -33,26 +34,6 @@ WIDE_MARKS = re.compile(rb"\xe2\x80[\x90-\xbf]|\xc2[\xa9\xab\xb7\xbb]")  # dashe
 WORDS = re.compile(rb"[^ \t-\r]+")
 FOUND = "doc_id long, license string, first_word long, words long, containment double"
 
-# Standard notices that declare a text's or program's licence, by SPDX identifier where there is one.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-                   "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            'documentation files (the "Software"), to deal in the Software without restriction'),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("all-rights-reserved", "All rights reserved."),
-)
-
 
 def without_marks(text: bytes) -> bytes:
     return WIDE_MARKS.sub(b"", text.translate(None, MARKS))
@@ -65,18 +46,19 @@ def places(text: bytes) -> np.ndarray:
 
 @dataclass
 class Template:
-    name: str
+    name: str | None
     words: int
     shingles: np.ndarray
+    telling: np.ndarray
 
     @property
     def window(self) -> int:
         return self.words + self.words // 10
 
     @classmethod
-    def of(cls, name: str, text: str) -> Template:
-        words = word_hashes(without_marks(text.encode()))
-        return cls(name, len(words), np.unique(shingle_hashes(words, WIDTH)))
+    def of(cls, notice: Notice) -> Template:
+        words, telling = (word_hashes(without_marks(text.encode())) for text in (notice.text, notice.telling))
+        return cls(notice.name, len(words), np.unique(shingle_hashes(words, WIDTH)), telling)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -109,7 +91,8 @@ def candidate_windows(words: np.ndarray, templates: list[Template]) -> Iterator[
 def notices_in(documents: list[np.ndarray], templates: list[Template]) -> list[tuple[int, str, int, int, float]]:
     """Number of the document, name, first word, words and containment of each notice in texts given by their word hashes.
 
-    Where windows of one licence overlap, the one that holds most of its template stays, then the longest, then the first.
+    Where windows overlap, also those of different licences, the one that shares most with its template stays, then
+    the longest, then the first. So a text is named after its own licence, not after one that reads much like it.
     """
     # Windows may begin anywhere in the last text, too.
     words = np.concatenate([*documents, np.zeros(max((t.window for t in templates), default=0), np.uint64)])
@@ -122,28 +105,31 @@ def notices_in(documents: list[np.ndarray], templates: list[Template]) -> list[t
             end, width = int(ends[document]), min(WIDTH, template.words)
             window = shingle_hashes(words[start:min(start + template.window, end)], width)
             held = np.isin(window, template.shingles)
-            share = len(np.unique(window[held])) / len(template.shingles)
-            if 100 * share >= PERCENT:
+            shared = len(np.unique(window[held]))
+            if 100 * shared >= PERCENT * len(template.shingles):
                 # The notice goes from the first to the last shingle that is the template's.
                 first, last = np.flatnonzero(held)[[0, -1]].tolist()
-                found.add((document, template.name, start + first - end + len(documents[document]), last - first + width, share))
-    kept: dict[tuple[int, str], list[tuple[int, str, int, int, float]]] = {}
-    for notice in sorted(found, key=lambda f: (-f[4], -f[3], f[2])):
-        same = kept.setdefault(notice[:2], [])
-        if all(notice[2] >= k[2] + k[3] or k[2] >= notice[2] + notice[3] for k in same):
-            same.append(notice)
-    return sorted(n for notices in kept.values() for n in notices)
-
-
-def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+                if np.isin(template.telling, words[start + first:start + last + width]).all():
+                    found.add((-shared, -(last - first + width), start + first - end + len(documents[document]), document,
+                               template.name or "", shared / len(template.shingles)))
+    kept: dict[int, list[tuple[int, str, int, int, float]]] = {}
+    for _, length, first, document, name, share in sorted(found):
+        others = kept.setdefault(document, [])
+        if all(first >= k[2] + k[3] or k[2] >= first - length for k in others):
+            others.append((document, name, first, -length, share))
+    return sorted(n for notices in kept.values() for n in notices if n[1])
+
+
+def license_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """One row per notice found: ``doc_id``, ``license``, its place in words and how much of the template it holds.
 
-    ``notices`` are pairs of a name and a text, few enough to be in every task.
+    ``notices`` are few enough to be in every task.
     A notice of at most five words must occur word for word. Letter case of A to
     Z, punctuation and white space don't matter. Places and lengths count all
-    words between white space. A missing or empty text has no notices.
+    words between white space, so a word broken at the end of a line is two. A
+    missing or empty text has no notices.
     """
-    templates = [t for t in (Template.of(n, t) for n, t in notices) if t.words]
+    templates = [t for t in map(Template.of, notices) if t.words]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

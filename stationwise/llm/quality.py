@@ -172,14 +172,27 @@ def learned_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
                        .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("label")))
 
 
+def rated(docs: DataFrame, labels: DataFrame):
+    """Column with the quality score of ``docs``, learned from ``labels``; an empty table needs no labels."""
+    return F.lit(None).cast("double") if docs.isEmpty() else quality_score(docs, learned_quality(docs, labels))
+
+
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents that score at least ``least``, with all their columns."""
-    return docs.filter(quality_score(docs, learned_quality(docs, labels)) >= least)
+    """The documents that score at least ``least``, with all their columns.
+
+    A missing text scores like an empty one, and repeated rows score alike.
+    """
+    return docs.filter(rated(docs, labels) >= least)
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality score of every document, learned from the labelled ones outside the held-out fold."""
+    """The quality score of every document, learned from the labelled ones outside the held-out fold.
+
+    A missing text scores like an empty one, and repeated rows score alike. An
+    empty table gives an empty result; documents without any labels to learn
+    from are an error.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    model = learned_quality(docs, read_table(spark, tables_dir, "labels"))
-    scored = docs.select("doc_id", (fold() == 0).alias("held_out"), quality_score(docs, model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    score = rated(docs, read_table(spark, tables_dir, "labels"))
+    return (docs.select("doc_id", (fold() == 0).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

@@ -232,9 +232,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Documents without an id stay; of fully repeated rows one stays.
     """
-    others = (similarity_components(docs).filter("component_id != doc_id")
-              .select(F.col("doc_id").alias("similar_id")).distinct())
-    return docs.join(others, F.col("doc_id") == F.col("similar_id"), "left_anti").dropDuplicates(["doc_id", "text"])
+    others = similarity_components(docs).filter("component_id != doc_id").select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    return rows.join(others, "doc_id", "left_anti").select("row.*").dropDuplicates(["doc_id", "text"])
 
 
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

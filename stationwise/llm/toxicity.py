@@ -109,24 +109,22 @@ def choose_groups(labelled: DataFrame, most: int = MAX_GROUPS) -> list[str]:
     return [r["letters"] for r in counts.filter(seen > 2).orderBy(telling.desc(), "letters").limit(most).collect()]
 
 
-def fit_weights(features: list[list[int]], labels: np.ndarray, pairs: list[tuple[list[int], list[int]]], n: int,
-                fairness: float, ridge: float = 2e-4, steps: int = 600) -> tuple[np.ndarray, float]:
-    """Minimise the log loss, in which both labels weigh the same, plus ``fairness`` times the pairs' mean squared difference."""
+def fit_weights(column: np.ndarray, counts: np.ndarray, labels: np.ndarray, touched: np.ndarray, swaps: np.ndarray, n_swaps: int,
+                n: int, fairness: float, ridge: float = 2e-4, steps: int = 600) -> tuple[np.ndarray, float]:
+    """Minimise the log loss, in which both labels weigh the same, plus ``fairness`` times the swaps' mean squared difference.
 
-    def sparse(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.array([i for r in rows for i in r], int)
-
-    (row, column), (row_a, column_a), (row_b, column_b) = sparse(features), *(sparse([p[i] for p in pairs]) for i in (0, 1))
+    ``column`` holds the features of one text after the other, ``counts`` of
+    each. ``swaps`` adds up the products of what changes in the ``touched``
+    features when a sentence names another group.
+    """
+    row = np.repeat(np.arange(len(counts)), counts)
     share = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
     weights, constant, m, v = np.zeros(n), 0.0, np.zeros(n + 1), np.zeros(n + 1)
     for step in range(1, steps + 1):
         logits = constant + np.bincount(row, weights[column], len(labels))
         error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels) * share
         slope = np.bincount(column, error[row], n) + ridge * weights
-        if pairs:
-            apart = (np.bincount(row_a, weights[column_a], len(pairs)) - np.bincount(row_b, weights[column_b], len(pairs)))
-            apart *= 2 * fairness / len(pairs)
-            slope += np.bincount(column_a, apart[row_a], n) - np.bincount(column_b, apart[row_b], n)
+        slope[touched] += 2 * fairness / max(1, n_swaps) * (swaps @ weights[touched])
         slope = np.append(slope, error.sum())
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2  # Adam
         change = 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
@@ -134,11 +132,37 @@ def fit_weights(features: list[list[int]], labels: np.ndarray, pairs: list[tuple
     return weights, constant
 
 
+def swap_products(labelled: DataFrame, vocabulary: Vocabulary, touched: np.ndarray) -> tuple[np.ndarray, int]:
+    """How the ``touched`` features change together over all swapped sentences, and how many of these change at all.
+
+    Each partition adds up its sentences, so what is sent depends on the list of
+    groups alone, not on the texts.
+    """
+    place = {number: i for i, number in enumerate(touched.tolist())}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, n = np.zeros((len(place), len(place))), 0
+        for batch in batches:
+            for text in batch.column("text"):
+                changes = [(set(vocabulary.features(a)), set(vocabulary.features(b))) for a, b in swapped_sentences(text.as_py())]
+                for before, after in changes:
+                    here = [place[f] for f in (*(before - after), *(after - before))]
+                    signs = np.repeat([1.0, -1.0], [len(before - after), len(after - before)])
+                    products[np.ix_(here, here)] += np.outer(signs, signs)
+                    n += bool(here)
+        yield pa.RecordBatch.from_arrays([pa.array([products.tobytes()], pa.binary()), pa.array([n], pa.int64())], ["products", "n"])
+
+    parts = labelled.select("text").coalesce(32).mapInArrow(add_up, "products binary, n long").collect()
+    total = sum((np.frombuffer(p["products"]) for p in parts), np.zeros(len(place) ** 2))
+    return total.reshape(len(place), -1), sum(p["n"] for p in parts)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fairness: float = 1.0, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit to ``labels`` (``doc_id``, ``label`` 0 or 1), of which about ``max_labelled`` are used, chosen by a hash.
 
-    What reaches the driver is at most ``MAX_GROUPS`` numbers for each of those
-    texts. Raises ValueError unless both labels occur.
+    What reaches the driver is at most ``MAX_GROUPS`` small numbers for each of
+    those texts, and sums of fixed size for the sentences that name groups.
+    Raises ValueError unless both labels occur.
     """
     total = labels.count()
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * max_labelled / max(1, total))
@@ -146,22 +170,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fairness: float = 1.0, max_
     if labelled.agg(F.countDistinct("label")).first()[0] < 2:
         raise ValueError("the labelled documents need to show both labels")
     vocabulary = Vocabulary({g: i for i, g in enumerate(choose_groups(labelled))})
+    named = {group for line in IDENTITY_TERMS for term in line for group in letter_groups(term)}
+    touched = np.array(sorted(vocabulary.numbers[g] for g in named if g in vocabulary.numbers), int)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = pa.list_(pa.int32())
         for batch in batches:
-            whole = [t.as_py() for t in batch.column("text")]
-            pairs = [[(vocabulary.features(a), vocabulary.features(b)) for a, b in swapped_sentences(t)] for t in whole]
-            pairs = [[p for p in found if p[0] != p[1]] for found in pairs]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array([vocabulary.features(t) for t in whole], numbers),
-                 *(pa.array([[p[i] for p in found] for found in pairs], pa.list_(numbers)) for i in (0, 1))],
-                ["label", "features", "sentences", "swapped"])
-
-    rows = labelled.mapInArrow(
-        encode, "label double, features array<int>, sentences array<array<int>>, swapped array<array<int>>").toArrow().to_pydict()
-    pairs = [p for a, b in zip(rows["sentences"], rows["swapped"]) for p in zip(a, b)]
-    weights, constant = fit_weights(rows["features"], np.array(rows["label"]), pairs, len(vocabulary.numbers), fairness)
+            found = [np.array(vocabulary.features(t.as_py()), np.uint16).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "features"])
+
+    rows = labelled.mapInArrow(encode, "label double, features binary").toArrow()
+    features = rows.column("features").to_pylist()
+    swaps, n_swaps = swap_products(labelled, vocabulary, touched)
+    weights, constant = fit_weights(np.frombuffer(b"".join(features), np.uint16).astype(int), np.array([len(f) // 2 for f in features]),
+                                    rows.column("label").to_numpy(), touched, swaps, n_swaps, len(vocabulary.numbers), fairness)
     return ToxicityModel(vocabulary, weights, constant)
 
 
@@ -178,9 +199,15 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel):
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The toxicity score of every document, learned from the labelled ones outside the held-out fold."""
+    """The toxicity score of every document, learned from the labelled ones outside the held-out fold.
+
+    A missing text scores like an empty one, and repeated rows score alike. An
+    empty table gives an empty result; documents without any labels to learn
+    from are an error.
+    """
     docs = read_table(spark, tables_dir, "documents")
     labels = (read_table(spark, tables_dir, "labels").filter((fold() != 0) & F.col("toxic").isNotNull())
               .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("double").alias("label")))
-    scored = docs.select("doc_id", (fold() == 0).alias("held_out"), toxicity_score(docs, fit_toxicity(docs, labels)).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    score = F.lit(None).cast("double") if docs.isEmpty() else toxicity_score(docs, fit_toxicity(docs, labels))
+    return (docs.select("doc_id", (fold() == 0).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

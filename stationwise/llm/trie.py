@@ -99,19 +99,70 @@ class PrefixTree:
         return np.flatnonzero((shared >= 0) & ((100 + self.percent) * shared >= self.percent * (size + self.sizes)))
 
 
+def meeting_blocks(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Numbers of the sets that may be similar to others, in blocks between which no two sets can be.
+
+    A set shares at least ``percent`` of its elements with any similar one. So
+    one that shares fewer with all others is out, and similar sets have an
+    element in common even when each leaves aside its most frequent ones, up to
+    one fewer than it has to share.
+    """
+    sizes = np.array([len(s) for s in sets])
+    _, element, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    element, owner = element.ravel(), np.repeat(np.arange(len(sets)), sizes)
+    shared = counts[element] > 1
+    element, owner = element[shared], owner[shared]
+    order = np.lexsort((element, counts[element], owner))
+    element, owner = element[order], owner[order]
+    held = np.bincount(owner, minlength=len(sets))
+    turn = np.arange(len(owner)) - np.repeat(np.cumsum(held) - held, held)
+    meets = turn <= (held + sizes * percent // -100)[owner]  # the rarest ones: held - least + 1, none if that is not positive
+    element, owner = element[meets], owner[meets]
+    block, before = np.arange(len(sets)), None
+    while before is None or (block != before).any():
+        before = block
+        lowest = np.full(len(counts), len(sets))
+        np.minimum.at(lowest, element, block[owner])
+        block = block.copy()
+        np.minimum.at(block, owner, lowest[element])
+        block = block[block]
+    order = np.argsort(block, kind="stable")
+    blocks = np.split(order, np.flatnonzero(np.diff(block[order])) + 1)
+    return [b for b in blocks if len(b) > 1]
+
+
 def join_groups(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> np.ndarray:
     """Merge ``groups`` (a label per set) wherever two of their sets are similar; returns the new labels.
 
+    Each block of sets that may be similar has a tree of its own, so texts that
+    are merely chained by common phrases don't all search each other.
+    """
+    groups = np.unique(groups, return_inverse=True)[1]
+    leader = np.arange(groups.max() + 1)
+
+    def lead(group: int) -> int:
+        while leader[group] != group:
+            leader[group] = group = leader[leader[group]]
+        return group
+
+    for block in meeting_blocks(sets, percent):
+        for old, new in set(zip(groups[block].tolist(), _join_block([sets[i] for i in block], groups[block], percent).tolist())):
+            leader[lead(old)] = lead(new)
+    return np.unique([lead(g) for g in groups.tolist()], return_inverse=True)[1]
+
+
+def _join_block(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> np.ndarray:
+    """The groups of a block's sets after one search of its tree.
+
     Only sets outside the largest group are probed, as a link between two groups
     always has an end in one of those; near copies thus join after few probes.
     """
-    tree = PrefixTree(sets, percent)
-    groups = np.unique(groups, return_inverse=True)[1]
-    probed = np.zeros(len(sets), bool)
+    groups, probed, tree = groups.copy(), np.zeros(len(sets), bool), None
     while True:
         waiting = np.flatnonzero(~probed & (groups != np.bincount(groups).argmax()))
         if not len(waiting):
             return groups
+        tree = tree or PrefixTree(sets, percent)
         probe = waiting[0]
         probed[probe] = True
         joined = np.unique(groups[np.append(tree.similar(probe), probe)])

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwise.config import fresh_folder
@@ -30,26 +30,31 @@ INDEX = ("page_id long, url string, record_type string, refers_to long, payload_
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
 
 
+def large_digest(payload: Column, least_bytes: int) -> Column:
+    """SHA-1 of a payload that is worth a revisit record; NULL for smaller ones."""
+    return F.when(F.length(payload) >= least_bytes, F.sha1(payload))
+
+
 def record_roles(pages: DataFrame, least_bytes: int = LEAST_REVISIT) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages that repeat another page's payload of ``least_bytes`` or more."""
+    """``page_id``, ``digest`` and ``refers_to`` of payloads of ``least_bytes`` or more that repeat another page's."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    large = staged(pages.select("page_id", payload.alias("payload")).filter(F.length("payload") >= least_bytes)
-                   .select("page_id", F.sha1("payload").alias("payload_digest")), "payload_digests")
-    repeated = (large.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-                .filter("n > 1").drop("n"))
-    return large.join(repeated, "payload_digest").filter("page_id != refers_to").select("page_id", "refers_to").distinct()
+    large = staged(pages.select("page_id", large_digest(payload, least_bytes).alias("digest")).filter("digest IS NOT NULL"), "payload_digests")
+    repeated = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    return large.join(repeated, "digest").filter("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _record(page_id: int | None, url: str, refers_to: int | None, payload: bytes, digest: str) -> bytes:
-    """A WARC 1.1 record; a revisit has the headers alone and names the record that holds the payload."""
+    """A WARC 1.1 record of an HTTP response; a revisit has no payload and names the record that holds it."""
     kind = "response" if refers_to is None else "revisit"
-    body = b"" if kind == "revisit" else payload
     # A URL is one header line, so control characters in it are written as escapes.
     address = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url)
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Target-URI: {address}",
-            "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: text/html; charset=utf-8"]
+    answer = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {len(payload)}", "", ""]
+    body = "\r\n".join(answer).encode() + (payload if kind == "response" else b"")
+    # A page may be archived with several payloads, so the digest is part of a record's name.
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}:{digest}>", f"WARC-Target-URI: {address}",
+            "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response"]
     if kind == "revisit":
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+        head += [f"WARC-Refers-To: <urn:page:{refers_to}:{digest}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return "\r\n".join([*head, f"Content-Length: {len(body)}", "", ""]).encode() + body + b"\r\n\r\n"
 
@@ -60,7 +65,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     ``folder`` is a URI that every executor can write to. Each record is a gzip
     member of its own, so it can be read alone. A missing html is an empty
     payload, a missing url an empty address. Rows that repeat a page are written
-    as often as they occur. Other columns are ignored.
+    as often as they occur, each with its own payload; one without a page_id is
+    never a revisit. Other columns are ignored.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +93,11 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
         if out is not None:
             out.close()
 
-    roles = record_roles(pages).withColumnRenamed("page_id", "revisit_id")
-    rows = (pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"),
-                         F.coalesce("html", F.lit("")).cast("binary").alias("html"))
-            .join(roles, F.col("page_id") == F.col("revisit_id"), "left").drop("revisit_id"))
+    html = F.coalesce("html", F.lit("")).cast("binary")
+    roles = record_roles(pages).withColumnsRenamed({"page_id": "revisit_id", "digest": "revisit_digest"})
+    rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), large_digest(html, LEAST_REVISIT).alias("digest"))
+    rows = (rows.join(roles, (F.col("page_id") == F.col("revisit_id")) & (F.col("digest") == F.col("revisit_digest")), "left")
+            .select("page_id", "url", "html", "refers_to"))
     return staged(rows.mapInArrow(write, INDEX), "archive_index")
 
 
@@ -103,10 +110,10 @@ RECORD_SCHEMA = pa.schema([(n, _KINDS[k]) for n, k in (c.split() for c in RECORD
 def _parse(member: bytes) -> dict:
     head, _, rest = zlib.decompress(member, 31).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    number = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
+    number = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+):\w+>", fields.get(name, ""))) else None
     return {"page_id": number("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
             "refers_to": number("WARC-Refers-To"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "payload": rest[:int(fields["Content-Length"])]}
+            "payload": rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]}
 
 
 def read_records(selected: DataFrame, folder: str) -> DataFrame:
@@ -150,14 +157,11 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "web_archives")
     folder = folder if re.match(r"\w+:", folder) else f"file://{folder}"
     index = write_archives(read_table(spark, tables_dir, "pages"), folder)
+    measured = F.when(F.col("record_type") == "response", F.sha1("payload")).otherwise(F.col("payload_digest"))
     records = staged(read_records(index, folder).select(
         "page_id", "url", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
-        F.when(F.col("record_type") == "response", F.sha1("payload")).alias("payload_digest")), "archive_records")
-    originals = (records.filter("record_type = 'response'")
-                 .select(F.col("page_id").alias("original"), F.col("payload_bytes").alias("original_bytes"),
-                         F.col("payload_digest").alias("original_digest")).distinct())
+        measured.alias("payload_digest")), "archive_records")
     whole = records.filter("record_type = 'response'")
-    again = (records.filter("record_type = 'revisit'").join(originals, F.col("refers_to") == F.col("original"))
-             .select("page_id", "url", "record_type", "refers_to", F.col("original_bytes").alias("payload_bytes"),
-                     F.col("original_digest").alias("payload_digest")))
+    originals = whole.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()
+    again = records.filter("record_type = 'revisit'").drop("payload_bytes").join(originals, ["refers_to", "payload_digest"])
     return whole.unionByName(again).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

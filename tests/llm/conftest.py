@@ -1,7 +1,8 @@
 import pytest
 
 COLUMNS = ("doc_id long, text string, lang string, source string, n_chars long, size int, rank int, mark int, family int, "
-           "text_key int, keep_id int, target double, copy int, label int, score double")
+           "text_key int, keep_id int, target double, copy int, label int, score double, kept_id int, similar_id int, taken_id int, "
+           "row int, runs int, places int, other_doc_id int, text_sha256 int, component_id int")
 
 
 @pytest.fixture
@@ -9,7 +10,7 @@ def documents(spark):
     """Makes documents from (doc_id, text) or (doc_id, text, source), with more columns named like inner ones."""
 
     def make(rows):
-        filled = [(r[0], r[1], "en", r[2] if len(r) > 2 else "web", len(r[1] or ""), *range(1, 7), 0.5, 1, 1, 0.5) for r in rows]
+        filled = [(r[0], r[1], "en", r[2] if len(r) > 2 else "web", len(r[1] or ""), *range(1, 7), 0.5, 1, 1, 0.5, *range(1, 10)) for r in rows]
         return spark.createDataFrame(filled, COLUMNS).repartition(3)
 
     return make

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationwise.llm import exact_dedup, mixing, packing, similarity_join, token_counts, tokens
 from stationwise.llm.components import connected_components
-from stationwise.llm.trie import join_groups
+from stationwise.llm.trie import join_groups, meeting_blocks
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -30,6 +30,14 @@ def test_exact_dedup_matches_brute_force(documents, odd_rows):
     assert len(rows) == len({(r[0], r[1]) for r in odd_rows})
 
 
+def test_one_row_of_each_text_stays(spark, documents):
+    rows = [(1, "a b"), (1, "a  b"), (1, "a b"), (2, "ab"), (None, "c"), (None, " c"), (3, None), (4, " ")]
+    kept = exact_dedup.keep_distinct(documents(rows))
+    assert kept.columns == documents(rows).columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, "a  b"), (None, " c"), (4, " ")], key=str)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("digest_index")]
+
+
 def test_exact_dedup_remembers_earlier_batches(documents, scratch):
     folder = f"{scratch}/index"
     first = exact_dedup.deduplicate(documents([(1, "a b"), (2, "c")]), folder, buckets=4)
@@ -139,6 +147,18 @@ def test_prefix_tree_joins_like_all_pairs():
         assert same(groups) == same(expected)
 
 
+def test_chained_sets_are_not_all_searched():
+    """Each set shares elements with the next ones, few are similar; blocks stay small and every link is found."""
+    sets = [np.arange(7 * i, 7 * i + 10, dtype=np.uint64) for i in range(20_000)]
+    copies = range(50, 20_000, 97)
+    for i in copies:
+        sets[i] = np.sort(np.append(sets[i - 50][:9], np.uint64(10 ** 9 + i)))
+    assert max(map(len, meeting_blocks(sets, 75))) <= 4
+    groups = join_groups(sets, np.arange(len(sets)), 75)
+    assert len(np.unique(groups)) == len(sets) - len(copies)
+    assert all(groups[i] == groups[i - 50] for i in copies)
+
+
 def test_connected_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 103), (103, 101), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
