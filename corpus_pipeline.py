@@ -3,6 +3,11 @@
 Each stage takes the session, the documents that the stage before kept and the
 folder of tables, and returns a DataFrame. :func:`run` writes every stage's
 documents to the shared checkpoint folder and reads them back for the next one.
+
+Every stage keeps the columns of the documents. Missing values, blank and
+repeated rows are treated as the operators say; of rows with one text a single
+one comes through, and blank texts leave with the mix. An empty table gives no
+pieces.
 """
 
 from __future__ import annotations
@@ -34,8 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and give every piece its place in a training sequence."""
-    return packing.pack(packing.token_pieces(docs, packing.word_tokenizer()))
+    """Tokenize the mix and give every piece its place in a training sequence.
+
+    A piece is named by its ``sequence_id`` and ``offset``; ``ids`` are its
+    tokens, and :func:`stationwise.llm.packing.sequence_ids` joins them to whole
+    sequences. ``doc_id`` tells whose words they are.
+    """
+    return packing.pack(packing.token_pieces(docs, packing.word_tokenizer(), keep_ids=True))
 
 
 STAGES = [
