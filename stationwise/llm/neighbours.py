@@ -36,7 +36,7 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 def search_shards(rows: DataFrame, shards: int, k: int, beam: int) -> DataFrame:
     """Search every shard's graph for the shard's queries.
 
-    ``rows`` holds ``shard``, ``embedding``, ``ids`` (the vectors that are equal
+    ``rows`` holds ``shard`` and its ``number``, ``embedding``, ``ids`` (the vectors that are equal
     to it) and ``query_id``, missing for the vectors to search. A task builds a
     shard's graph from its vectors, then answers the queries batch by batch.
     """
@@ -73,8 +73,9 @@ def search_shards(rows: DataFrame, shards: int, k: int, beam: int) -> DataFrame:
                 [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                 ["query_id", "vec_id", "score"])
 
-    return (rows.repartition(shards, "shard").sortWithinPartitions("shard", F.col("query_id").asc_nulls_first())
-            .mapInArrow(search, FOUND))
+    # By number, no task gets two large graphs while another has none.
+    return (rows.repartitionById(shards, F.col("number").cast("int")).drop("number")
+            .sortWithinPartitions("shard", F.col("query_id").asc_nulls_first()).mapInArrow(search, FOUND))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = BEAM) -> DataFrame:
@@ -92,12 +93,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = BEA
                       .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct_vectors")
     sizes = (distinct.groupBy(F.size("embedding").alias("width")).agg(F.ceil(F.count(F.lit(1)) / SHARD_VECTORS).alias("shards")))
     width = F.size("embedding").alias("width")
-    shard = F.xxhash64("width", F.pmod(F.xxhash64("ids"), F.col("shards")))
-    base = (distinct.select("*", width).join(F.broadcast(sizes), "width")
-            .select(shard.alias("shard"), "embedding", "ids", F.lit(None).cast("long").alias("query_id")))
+    base = (distinct.select("*", width).join(F.broadcast(sizes), "width").withColumn("number", F.pmod(F.xxhash64("ids"), F.col("shards")))
+            .select(F.xxhash64("width", "number").alias("shard"), "number", "embedding", "ids", F.lit(None).cast("long").alias("query_id")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))
     asked = (usable_vectors(queries).select("*", width).join(F.broadcast(sizes), "width").withColumn("number", every)
-             .select(F.xxhash64("width", "number").alias("shard"), "embedding",
+             .select(F.xxhash64("width", "number").alias("shard"), "number", "embedding",
                      F.lit(None).cast("array<long>").alias("ids"), F.col("vec_id").alias("query_id")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     total = sizes.agg(F.sum("shards")).first()[0] or 1

@@ -228,7 +228,9 @@ def test_responses_hold_http_messages():
     assert rest.startswith(b"HTTP/1.1 200 OK\r\n") and rest.endswith(b"\r\n\r\n<p>\r\n\r\n\r\n\r\n")
 
 
-def test_nearest_neighbours(spark):
+@pytest.mark.parametrize("shard_vectors", [8192, 500])
+def test_nearest_neighbours(spark, monkeypatch, shard_vectors):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", shard_vectors)
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(3000, 24)).astype(np.float32) * draw.uniform(0.5, 2, (3000, 1)).astype(np.float32)
     vectors[500:1500] = vectors[7]
