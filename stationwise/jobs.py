@@ -521,17 +521,17 @@ def rain_events(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     return events.rain_events(read_precipitation(spark, tables_dir), **options)
 
 
-def fill_missing_temperatures(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
+def fill_missing_temperatures(spark: SparkSession, tables_dir: str, table_dir: str | None = None, **options) -> DataFrame:
     """An estimate for every missing temperature, from the station and its neighbours that day.
 
     All readings, with the estimates in place and marked, are written to
-    ``output`` as Parquet, or to a new folder under the session's checkpoint folder.
+    ``table_dir`` as Parquet, or to a new folder under the session's checkpoint folder.
     """
     temps = read_temperature(spark, tables_dir)
     found = neighbours.estimate_missing_temperatures(temps, read_stations(spark, tables_dir), **options)
     found, _ = stage_table(found, "estimated_temperatures")
-    output = output or fresh_folder(spark, "filled_temperature_readings")
-    neighbours.with_estimates(temps, found).write.mode("errorifexists").parquet(output)
+    table_dir = table_dir or fresh_folder(spark, "filled_temperature_readings")
+    neighbours.with_estimates(temps, found).write.mode("errorifexists").parquet(table_dir)
     return found
 
 

@@ -89,7 +89,7 @@ def test_estimates_beat_the_monthly_mean(spark):
 
 
 def test_filled_readings_are_marked(spark, scratch):
-    found = jobs.fill_missing_temperatures(spark, tables_dir("odd"), output=f"{scratch}/filled")
+    found = jobs.fill_missing_temperatures(spark, tables_dir("odd"), table_dir=f"{scratch}/filled")
     filled = spark.read.parquet(f"{scratch}/filled")
     before = read_temperature(spark, tables_dir("odd"))
     assert filled.count() == before.count() and filled.columns == [*before.columns, "estimated"]
