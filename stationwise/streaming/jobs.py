@@ -10,13 +10,13 @@ job's current result as a batch DataFrame.
 
 State stays bounded: aggregations are keyed by small domains (year and
 temperature value, month and station, station), closed days are evicted by a
-watermark, and de-duplication forgets rows once the landing clock has passed
-them.
+watermark, de-duplication forgets rows once the landing clock has passed
+them, and of each station's active periods only the open one is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -241,6 +241,94 @@ def read_distinct_precipitation(spark: SparkSession, state_dir: str) -> DataFram
     return spark.read.schema(schemas.PRECIPITATION).parquet(_paths(state_dir)["rows"])
 
 
+# Stations that fell silent
+
+_CALENDAR_CYCLE_MICROS = 146_097 * 24 * 3600 * 1_000_000  # 400 years
+
+
+def _instant(column: str) -> F.Column:
+    """A landing time for watermarks, which need zoned times and start in 1970.
+
+    Times are read as UTC, so their distances don't depend on the session's time
+    zone, and moved by 400 years, so rows from before 1970 don't count as late.
+    """
+    utc = F.concat(F.col(column).cast("string"), F.lit("Z")).cast("timestamp")
+    return F.timestamp_micros(F.unix_micros(utc) + F.lit(_CALENDAR_CYCLE_MICROS))
+
+
+def start_silent_stations(spark: SparkSession, temperature_dir: str, precipitation_dir: str, state_dir: str,
+                          silent_after_days: int = 7, late_after_days: int = LATE_AFTER_DAYS,
+                          disorder: str = "1 millisecond", files_per_batch: int = 1, trigger=None) -> StreamingQuery:
+    """Report a station once nothing current has landed from it for ``silent_after_days``.
+
+    A reading of either kind is a sign of life if it lands before midnight
+    starting the eighth day after its observation day, whether or not it has a
+    value. Signs of life no further apart than the allowed silence make one
+    active period: a session window on landing time. A period closes, and is
+    written once, when the landing clock has passed its end, so no later row of
+    the station is needed. State holds each station's open period alone.
+
+    Each input has a clock of its own and the slower one counts, as signs of
+    life may still be on their way there. ``disorder`` is how far a file may
+    reach back behind earlier files of its input. Old data, rows without a
+    station or observation date included, move the clocks and nothing else.
+    """
+    def landed(source_dir, schema):
+        return (read_landed(spark, source_dir, schema, files_per_batch)
+                .select("station", "ingested_at", _instant("ingested_at").alias("landed"),
+                        F.coalesce(F.col("station").isNotNull()
+                                   & (F.col("ingested_at") < midnight_after("obs_date", late_after_days)),
+                                   F.lit(False)).alias("current"))
+                .withWatermark("landed", disorder))
+
+    rows = landed(temperature_dir, schemas.TEMPERATURE).union(landed(precipitation_dir, schemas.PRECIPITATION))
+    # Hours, as a day of a session window has 23 or 25 of them when clocks change.
+    periods = (rows.groupBy(F.session_window("landed", f"{24 * silent_after_days} hours"), "station", "current")
+               .agg(F.min("ingested_at").alias("first_heard_at"), F.max("ingested_at").alias("last_heard_at"))
+               .select("station", "current", "first_heard_at", "last_heard_at",
+                       F.col("session_window.end").alias("silent_at")))
+    p = _paths(state_dir)
+    # A busy station's rows become one period per task before they are shuffled.
+    merge_early = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(merge_early)
+    spark.conf.set(merge_early, "true")
+    try:
+        return (periods.writeStream.queryName("silent_stations").format("parquet")
+                .option("path", p["rows"]).option("checkpointLocation", p["checkpoint"])
+                .outputMode("append").trigger(**(trigger or AVAILABLE_NOW)).start())
+    finally:
+        spark.conf.set(merge_early, before)
+
+
+def _active_periods(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Closed and open active periods; one that closes during the read counts as closed."""
+    p = _paths(state_dir)
+    schema = ("station string, current boolean, first_heard_at timestamp_ntz, last_heard_at timestamp_ntz, "
+              "silent_at timestamp")
+    none = spark.createDataFrame([], schema)
+    still_open = none
+    if list_names(spark, f"{p['checkpoint']}/commits"):
+        state = spark.read.format("statestore").load(p["checkpoint"])
+        still_open = state.select("key.station", "key.current", F.col("value.min").alias("first_heard_at"),
+                                  F.col("value.max").alias("last_heard_at"),
+                                  F.col("value.session_window.end").alias("silent_at"))
+    closed = spark.read.schema(schema).parquet(p["rows"]) if list_names(spark, p["rows"]) else none
+    same = (still_open["station"].eqNullSafe(closed["station"]) & (still_open["current"] == closed["current"])
+            & (still_open["first_heard_at"] == closed["first_heard_at"]))
+    return closed.unionByName(still_open.join(closed, same, "left_anti"))
+
+
+def read_silent_stations(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every silence so far: since when, and when the station was heard again (null: not yet)."""
+    periods = _active_periods(spark, state_dir)
+    clock = periods.agg(F.max(_instant("last_heard_at"))).scalar()
+    following = Window.partitionBy("station").orderBy("first_heard_at")
+    return (periods.where("current")
+            .withColumn("back_at", F.lead("first_heard_at").over(following))
+            .where(F.col("back_at").isNotNull() | (F.col("silent_at") < clock))
+            .select("station", "last_heard_at", "back_at"))
+
+
 # Changelog keys and schemas of the update-mode jobs, for reading and compaction.
 CHANGELOGS = {
     "yearly_max_temperature": (["year", "temp"], "year int, temp double, n bigint, station string"),

@@ -88,3 +88,36 @@ def test_compacted_changelog_reads_the_same(spark, scratch):
     stream.run_to_end(stream.start_yearly_max_temperature(spark, src, state))
     got = {r.year: (r.max_temp, r.n_at_max, r.station) for r in stream.read_yearly_max_temperature(spark, state).collect()}
     assert got == {1999: (25.0, 2, "A"), 1998: (30.0, 1, "C")}
+
+
+def test_silent_stations_are_reported_before_they_are_heard_again(spark, scratch):
+    # Invented readings around 1960: landing times before 1970 are the usual case for old stations.
+    def row(station, landed, observed=None, value=1.0):
+        return (station, observed or landed.date(), "06:00:00", value, "G", landed)
+
+    start = _ts(dt.date(1960, 3, 1))
+    week, second = dt.timedelta(days=7), dt.timedelta(seconds=1)
+    temperatures = [[row("A", start), row("B", start), row("B", start), row("C", start)],
+                    [row("B", start + week, value=None),                          # exactly seven days later: no silence
+                     row("A", start + week + second, dt.date(1960, 2, 1)),        # old data are no sign of life
+                     row(None, start + week + second)]]
+    precipitation = [[row("C", start + week / 2)], [row("D", start + week + second)]]
+    t_dir, p_dir = f"{scratch}/t", f"{scratch}/p"
+    _land(spark, t_dir, temperatures, T_SCHEMA)
+    _land(spark, p_dir, precipitation, P_SCHEMA)
+    state = f"{scratch}/state"
+    stream.run_to_end(stream.start_silent_stations(spark, t_dir, p_dir, state))
+    assert_rows_equal(stream.read_silent_stations(spark, state).collect(), [("A", start, None)])
+    written = spark.read.parquet(f"{state}/rows").where("current").collect()
+    assert [(r.station, r.last_heard_at) for r in written] == [("A", start)]
+
+    # The next run goes on from there: A is back at once, the others have fallen silent since.
+    back = start + 3 * week
+    for folder, schema in ((t_dir, T_SCHEMA), (p_dir, P_SCHEMA)):
+        _land(spark, f"{folder}-more", [[row("A", back)]], schema)
+        os.rename(f"{folder}-more/landing-000.parquet", f"{folder}/landing-009.parquet")
+    for _ in range(2):  # a run without new files changes nothing
+        stream.run_to_end(stream.start_silent_stations(spark, t_dir, p_dir, state))
+        assert_rows_equal(stream.read_silent_stations(spark, state).collect(),
+                          [("A", start, back), ("B", start + week, None), ("C", start + week / 2, None),
+                           ("D", start + week + second, None)])
