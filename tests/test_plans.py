@@ -38,6 +38,15 @@ def test_kernel_forecast_scans_readings_once(spark):
     assert "BroadcastNestedLoopJoin" in text
 
 
+def shuffles_by_target_and_station(text: str) -> bool:
+    return any("hashpartitioning(target_id" in line and "station#" in line for line in text.splitlines())
+
+
+def test_bandwidths_are_compared_without_shuffling_pairs_of_reading_and_target(spark):
+    text = plan(jobs.choose_kernel_bandwidths(spark, tables_dir("sf0.01")))
+    assert "hashpartitioning(station" in text and not shuffles_by_target_and_station(text)
+
+
 def test_sum_forecast_pairs_no_reading_with_a_target(spark):
     text = plan(jobs.forecast_kernel_sum(spark, tables_dir("sf0.01")))
     below = text[text.index("BroadcastNestedLoopJoin"):].splitlines()[1]
