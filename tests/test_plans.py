@@ -42,7 +42,7 @@ def shuffles_by_target_and_station(text: str) -> bool:
     return any("hashpartitioning(target_id" in line and "station#" in line for line in text.splitlines())
 
 
-@pytest.mark.parametrize("name", ["choose_kernel_bandwidths", "forecast_kernel_bandwidth_sweep"])
+@pytest.mark.parametrize("name", ["choose_kernel_bandwidths", "forecast_kernel_bandwidth_sweep", "forecast_kernel_product"])
 def test_kernels_shuffle_no_pairs_of_reading_and_target(spark, name):
     text = plan(getattr(jobs, name)(spark, tables_dir("sf0.01")))
     assert "hashpartitioning(station" in text and not shuffles_by_target_and_station(text)
