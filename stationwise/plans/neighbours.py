@@ -7,15 +7,17 @@ each other. Readings are added up per station before neighbours are joined.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwise.functions.calendar import month, obs_hour, year
 from stationwise.functions.exact import MEASUREMENT_SCALE, exact_sum
-from stationwise.functions.geo import gaussian
+from stationwise.functions.geo import EARTH_RADIUS_KM, gaussian
 from stationwise.operators.filters import with_value
 from stationwise.operators.joins import lookup_join, station_coordinates
-from stationwise.operators.nearby import pairs_within
+from stationwise.operators.nearby import blocks_within, near_readings, pairs_within
 from stationwise.plans.profiles import monthly_temperature_anomaly
 from stationwise.sources.sinks import stage_table
 
@@ -29,13 +31,6 @@ def _against_usual(temps: DataFrame, *keys, scale: int = MEASUREMENT_SCALE) -> D
             .withColumn("anomaly", F.col("total") - F.col("n") * F.col("usual")).drop("total"))
 
 
-def neighbours(stations: DataFrame, km: float) -> DataFrame:
-    """``station``, ``other`` and ``distance_km`` of every two registered stations at most ``km`` apart."""
-    places = station_coordinates(stations)
-    return (pairs_within(places, places, km).where("left.station != right.station")
-            .select("left.station", F.col("right.station").alias("other"), "distance_km"))
-
-
 def estimate_missing_temperatures(temps: DataFrame, stations: DataFrame, within_km: float = 100.0, h_km: float = 100.0,
                                   h_hours: float = 2.0) -> DataFrame:
     """An estimate for every station, day and time at which all readings lack a temperature.
@@ -50,17 +45,14 @@ def estimate_missing_temperatures(temps: DataFrame, stations: DataFrame, within_
     missing = temps.groupBy("station", "obs_date", "obs_time").agg(F.count("temp").alias("n")).where("n = 0")
     # All times within an hour have the same estimate.
     slots = missing.groupBy("station", "obs_date", obs_hour().alias("at")).agg(F.collect_list("obs_time").alias("times"))
-    near = neighbours(stations, within_km).groupBy("station").agg(F.collect_list(F.struct("other", "distance_km")).alias("near"))
-    itself = F.array(F.struct(F.col("station").alias("other"), F.lit(0.0).alias("distance_km")))
-    asked = (lookup_join(slots.drop("times"), near, how="left", bound=stations)
-             .withColumn("near", F.explode(F.concat(itself, F.coalesce("near", F.array().cast(near.schema["near"].dataType)))))
-             .select("station", "obs_date", "at", "near.*"))
-    days = (known.groupBy(F.col("station").alias("other"), "obs_date")
-            .agg(F.collect_list(F.struct("hour", "n", "anomaly")).alias("hours")))
-    heard = asked.join(days, ["other", "obs_date"]).select("station", "obs_date", "at", "distance_km", F.explode("hours").alias("h"))
-    weight = gaussian("distance_km", h_km) * gaussian(F.col("at") - F.col("h.hour"), h_hours)
+    places = station_coordinates(stations)
+    asked, readings = [lookup_join(rows, places, how="left", bound=stations)
+                       for rows in (slots.drop("times"), known.select("station", "obs_date", "hour", "n", "anomaly"))]
+    heard = near_readings(asked, readings, "obs_date", within_km).select("asked.station", "asked.obs_date", "asked.at", "distance_km", "reading")
+    weight = gaussian("distance_km", h_km) * gaussian(F.col("at") - F.col("reading.hour"), h_hours)
     sums = heard.groupBy("station", "obs_date", "at").agg(
-        F.sum(weight * F.col("h.anomaly")).alias("anomaly"), F.sum(weight * F.col("h.n")).alias("weight"), F.sum("h.n").alias("n_readings"))
+        F.sum(weight * F.col("reading.anomaly")).alias("anomaly"), F.sum(weight * F.col("reading.n")).alias("weight"),
+        F.sum("reading.n").alias("n_readings"))
     level = usual.withColumnRenamed("hour", "at")
     return (slots.join(sums, ["station", "obs_date", "at"], "left").withColumn("month", month())
             .join(level, ["station", "month", "at"], "left")
@@ -77,6 +69,37 @@ def with_estimates(temps: DataFrame, estimates: DataFrame) -> DataFrame:
     return with_value(temps, "temp").withColumn("estimated", F.lit(False)).unionByName(filled)
 
 
+def _by_year(rows: pd.DataFrame, first: int, n_years: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row per station and a column per year: the values (0 where there is none), and 1 where there is one."""
+    values, known = np.zeros((len(rows), n_years)), np.zeros((len(rows), n_years))
+    at = np.repeat(np.arange(len(rows)), rows["years"].map(len)), np.concatenate(rows["years"].to_list()) - first
+    values[at], known[at] = np.concatenate(rows["values"].to_list()), 1.0
+    return values, known
+
+
+def _differences(within_km: float):
+    """For two blocks of stations: per left station and year, the summed differences ``e`` to right ones nearby, and their number."""
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"station": [], "year": [], "e": [], "n": []})
+        years = np.concatenate([*left["years"], *right["years"]])
+        first, n_years = years.min(), int(np.ptp(years)) + 1
+        (a, in_a), (b, in_b) = _by_year(left, first, n_years), _by_year(right, first, n_years)
+        (lat_a, lon_a), (lat_b, lon_b) = [np.radians(side[["lat", "lon"]].to_numpy()).T for side in (left, right)]
+        h = (np.sin((lat_b - lat_a[:, None]) / 2) ** 2
+             + np.cos(lat_a)[:, None] * np.cos(lat_b) * np.sin((lon_b - lon_a[:, None]) / 2) ** 2)
+        common = in_a @ in_b.T
+        near = ((2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1.0))) <= within_km) & (common > 0)
+                & (left["station"].to_numpy()[:, None] != right["station"].to_numpy()))
+        usual = np.where(near, (a @ in_b.T - in_a @ b.T) / np.maximum(common, 1.0), 0.0)
+        n = in_a * (near.astype(float) @ in_b)
+        e = a * n - in_a * (near.astype(float) @ b + usual @ in_b)
+        row, year = np.nonzero(n)
+        return pd.DataFrame({"station": left["station"].to_numpy()[row], "year": year + first, "e": e[row, year], "n": n[row, year]})
+
+    return compare
+
+
 def station_breaks(temps: DataFrame, stations: DataFrame, within_km: float = 200.0, least_years: int = 10) -> DataFrame:
     """The year in which each station's level most likely shifted against its neighbours, and by how much.
 
@@ -89,12 +112,14 @@ def station_breaks(temps: DataFrame, stations: DataFrame, within_km: float = 200
     yearly = (_against_usual(temps, year().alias("year")).groupBy("station", "year")
               .agg((F.sum("anomaly") / F.sum("n")).alias("value")))
     yearly, _ = stage_table(yearly, "yearly_anomalies")
-    others = yearly.withColumnsRenamed({"station": "other", "value": "other_value"})
-    pair = Window.partitionBy("station", "other")
-    difference = F.col("value") - F.col("other_value")
-    compared = (yearly.join(neighbours(stations, within_km), "station").join(others, ["other", "year"])
-                .withColumn("e", difference - F.avg(difference).over(pair))
-                .groupBy("station", "year").agg(F.avg("e").alias("d")))
+    records = (yearly.groupBy("station").agg(F.collect_list(F.struct("year", "value")).alias("r"))
+               .select("station", F.col("r.year").alias("years"), F.col("r.value").alias("values"))
+               .join(station_coordinates(stations), "station"))
+    # Pairs of stations grow with the square of their number, so they are compared as matrices, block by block.
+    left, right = blocks_within(records, within_km, "station")
+    compared = (left.groupBy("pair").cogroup(right.groupBy("pair"))
+                .applyInPandas(_differences(within_km), "station string, year int, e double, n double")
+                .groupBy("station", "year").agg((F.sum("e") / F.sum("n")).alias("d")))
     whole, so_far = Window.partitionBy("station"), Window.partitionBy("station").orderBy("year")
     upto = so_far.rowsBetween(Window.unboundedPreceding, 0)
     k, n = F.col("k"), F.col("n_years")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, assert_rows_equal, duck_rows, tables_dir
 from stationwise import jobs
-from stationwise.operators.nearby import pairs_within
+from stationwise.operators.nearby import blocks_within, near_readings, pairs_within
 from stationwise.plans import events, neighbours, precipitation, return_levels
 from stationwise.sources.tables import read_precipitation, read_region_stations, read_temperature
 
@@ -172,3 +172,13 @@ def test_drought_index(spark):
         rank = sum(v < value for v in others) + (sum(v == value for v in others) + 1) / 2
         expected.append((region, at // 12, at % 12 + 1, value, len(others), NormalDist().inv_cdf((rank - 0.44) / (len(others) + 0.12))))
     assert_rows_equal(precipitation.regional_drought_index(precip, regions).collect(), expected, rel=1e-6)
+
+
+def test_places_nearby_meet_once_in_blocks(spark):
+    # Made-up places, closer together than the blocks are wide.
+    places = spark.createDataFrame([(f"s{i}", 58 + i % 7 * 0.6, 14 + i // 7 * 0.9) for i in range(40)], "station string, lat double, lon double")
+    left, right = blocks_within(places, 150.0, "station", rows=3)
+    met = left.select("pair", F.col("station").alias("a")).join(right.select("pair", F.col("station").alias("b")), "pair").select("a", "b").collect()
+    near = pairs_within(places, places, 150.0).select("left.station", F.col("right.station").alias("b")).collect()
+    assert len(met) == len(set(met)) and {tuple(r) for r in near} <= {tuple(r) for r in met}
+    assert max(r[1] for r in left.groupBy("pair").count().collect()) < 12
