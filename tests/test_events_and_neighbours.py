@@ -182,3 +182,12 @@ def test_places_nearby_meet_once_in_blocks(spark):
     near = pairs_within(places, places, 150.0).select("left.station", F.col("right.station").alias("b")).collect()
     assert len(met) == len(set(met)) and {tuple(r) for r in near} <= {tuple(r) for r in met}
     assert max(r[1] for r in left.groupBy("pair").count().collect()) < 12
+
+
+def test_readings_nearby_are_found_by_day_and_place(spark):
+    # Made-up stations: b is 11 km from a, c is far away, and d has no place.
+    asked = spark.createDataFrame([("a", 1, 60.0, 15.0), ("d", 1, None, None)], "station string, day int, lat double, lon double")
+    readings = spark.createDataFrame([("a", 1, 60.0, 15.0), ("b", 1, 60.1, 15.0), ("b", 2, 60.1, 15.0), ("c", 1, 50.0, 15.0), ("d", 1, None, None)],
+                                     "station string, day int, lat double, lon double")
+    found = near_readings(asked, readings, "day", 100.0).select("asked.station", F.col("reading.station").alias("other"), F.round("distance_km").alias("km"))
+    assert sorted(map(tuple, found.collect())) == [("a", "a", 0.0), ("a", "b", 11.0), ("d", "d", 0.0)]
