@@ -15,6 +15,21 @@ from stationwise.functions.calendar import month, year
 from stationwise.functions.exact import MEASUREMENT_SCALE, exact_sum, exact_unit_sum, units_to_value
 
 
+# Rows that a task holds at a time where groups are nearly as many as rows.
+PART_ROWS = 1_000_000
+
+
+def deal_groups(df: DataFrame, keys: list[str], rows: DataFrame) -> DataFrame:
+    """``df`` dealt to tasks by ``keys``, about ``PART_ROWS`` rows to each, so that a task's memory doesn't grow with the table.
+
+    For groupings by ``keys`` and more of tables with few rows to a group: partial sums begun where the
+    rows lie would spare no shuffling and hold a group for each row of a large file. ``rows`` is the
+    stored table with at least as many rows, which is quick to count.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // PART_ROWS))
+    return df.repartition(parts, *keys)
+
+
 def group_count(df: DataFrame, keys: list[str], alias: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stationwise.functions.calendar import add_calendar_columns, month, obs_hour, year
 from stationwise.functions.exact import MEASUREMENT_SCALE, exact_mean
+from stationwise.operators.aggregates import deal_groups
 from stationwise.operators.filters import with_value
 from stationwise.operators.joins import region_members
 
@@ -100,8 +101,8 @@ def regional_temperature_trend(temps: DataFrame, region_stations: DataFrame, sca
     trend. Every such series adds its sums of squares and products about its own
     means; their ratio over a region is the common slope.
     """
-    yearly = (with_value(temps, "temp").groupBy("station", month().alias("month"), obs_hour().alias("hour"), year().alias("year"))
-              .agg(exact_mean("temp", scale).alias("mean_temp")))
+    readings = with_value(temps, "temp").select("station", month().alias("month"), obs_hour().alias("hour"), year().alias("year"), "temp")
+    yearly = deal_groups(readings, ["station", "month", "hour"], temps).groupBy("station", "month", "hour", "year").agg(exact_mean("temp", scale).alias("mean_temp"))
     per_station = (yearly.groupBy("station", "month", "hour")
                    .agg(F.regr_sxy("mean_temp", "year").alias("sxy"), F.regr_sxx("mean_temp", "year").alias("sxx"),
                         F.min("year").alias("first_year"), F.max("year").alias("last_year"))

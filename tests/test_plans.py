@@ -75,3 +75,8 @@ def test_yearly_extreme_joins_back_by_broadcast(spark):
 def test_region_members_broadcast_before_aggregating(spark):
     text = plan(jobs.regional_monthly_precipitation(spark, tables_dir("sf0.01")))
     assert "LeftSemi" in text and "BroadcastExchange" in text
+
+
+def test_trend_deals_series_before_adding_up(spark):
+    text = plan(jobs.regional_temperature_trend(spark, tables_dir("sf0.01")))
+    assert "partial_sum" not in text[text.index("REPARTITION_BY_NUM"):]
