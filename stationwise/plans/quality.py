@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stationwise.functions.calendar import midnight_after, month, obs_hour, year
 from stationwise.functions.exact import exact_mean
+from stationwise.operators.aggregates import deal_groups
 from stationwise.operators.dedup import distinct_rows, latest_per_key, reading_version_order
 from stationwise.operators.joins import lookup_join
 
@@ -23,7 +24,7 @@ LATE_AFTER_DAYS = 8
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Readings with exact repeated rows removed (all columns compared, NULL equal to NULL)."""
-    return distinct_rows(readings)
+    return distinct_rows(deal_groups(readings, READING_KEY, readings))
 
 
 def latest_readings(readings: DataFrame, value: str = "temp") -> DataFrame:

@@ -80,3 +80,8 @@ def test_region_members_broadcast_before_aggregating(spark):
 def test_trend_deals_series_before_adding_up(spark):
     text = plan(jobs.regional_temperature_trend(spark, tables_dir("sf0.01")))
     assert "partial_sum" not in text[text.index("REPARTITION_BY_NUM"):]
+
+
+def test_distinct_readings_are_dealt_before_comparing(spark):
+    text = plan(jobs.distinct_temperature_readings(spark, tables_dir("sf0.01")))
+    assert "HashAggregate" not in text[text.index("REPARTITION_BY_NUM"):]
