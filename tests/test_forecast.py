@@ -280,3 +280,10 @@ def test_edge_fixture_forecast_values(spark):
                 24: (18.816751, 13.990143)}
     for hour, (s, p) in expected.items():
         assert round(sums[hour], 6) == s and round(prods[hour], 6) == p, hour
+
+
+def test_forest_of_a_single_reading_predicts_it(spark):
+    temps, stations, targets = _fixture(spark)
+    one = temps.where("station = '100' AND obs_time = '12:00:00'")
+    found = models.tree_forecast(one, stations, targets, method="random_forest").collect()
+    assert len(found) == 22 and {r.prediction for r in found} == {27.0}
