@@ -287,3 +287,29 @@ def test_forest_of_a_single_reading_predicts_it(spark):
     one = temps.where("station = '100' AND obs_time = '12:00:00'")
     found = models.tree_forecast(one, stations, targets, method="random_forest").collect()
     assert len(found) == 22 and {r.prediction for r in found} == {27.0}
+
+
+def test_fits_without_room_for_each_other_run_one_by_one(spark, monkeypatch):
+    temps, stations, targets = _fixture(spark)
+    more = targets.union(spark.createDataFrame([(3, "r", 60.0, 17.0, dt.date(2013, 7, 5)),
+                                                (4, "s", 58.0, 16.0, dt.date(2013, 7, 6))], targets.schema))
+    real, running, seen = models.regressor, [], []
+
+    class Watched:
+        def __init__(self, *options):
+            self.estimator = real(*options)
+
+        def fit(self, rows):
+            running.append(self)
+            seen.append(len(running))
+            try:
+                return self.estimator.fit(rows)
+            finally:
+                running.remove(self)
+
+    monkeypatch.setattr(models, "regressor", Watched)
+    assert models.fits_at_once(spark, 1000, 5, 4) == 4
+    monkeypatch.setattr(models, "free_cache_bytes", lambda session: 100)
+    found = models.tree_forecasts(temps, stations, more)
+    assert seen == [1] * 6
+    assert {m: df.count() for m, df in found.items()} == {"decision_tree": 44, "random_forest": 44}
