@@ -313,3 +313,6 @@ def test_fits_without_room_for_each_other_run_one_by_one(spark, monkeypatch):
     found = models.tree_forecasts(temps, stations, more)
     assert seen == [1] * 6
     assert {m: df.count() for m, df in found.items()} == {"decision_tree": 44, "random_forest": 44}
+    seen.clear()
+    assert models.holdout_error(temps, stations, dt.date(2013, 7, 4), dt.date(2013, 7, 5)).count() == 3
+    assert seen == [1, 1]
